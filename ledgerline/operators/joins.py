@@ -86,17 +86,17 @@ def join_by(
     pairs = _key_pairs(on)
     lkeys = [a for a, _ in pairs]
     rkeys = [b for _, b in pairs]
-    l = left.alias("__l")
-    r = right.select(
-        *[F.col(quoted(c)).alias(f"__rk{rkeys.index(c)}") if c in rkeys else F.col(quoted(c)) for c in right.columns]
-    )
+    lname = {c: f"__l{i}" for i, c in enumerate(left.columns)}
+    rname = {c: f"__r{i}" for i, c in enumerate(right.columns)}
+    l = left.select(*[F.col(quoted(c)).alias(lname[c]) for c in left.columns])
+    r = right.select(*[F.col(quoted(c)).alias(rname[c]) for c in right.columns])
     if how in ("left_anti", "left_semi"):
-        r = r.select(*[f"__rk{i}" for i in range(len(pairs))])
+        r = r.select(*[rname[k] for k in rkeys])
     clash = (set(left.columns) - set(lkeys)) & (set(right.columns) - set(rkeys))
 
     conds = []
-    for i, a in enumerate(lkeys):
-        lc, rc = l[quoted(a)], r[f"__rk{i}"]
+    for a, b in pairs:
+        lc, rc = F.col(lname[a]), F.col(rname[b])
         conds.append(lc.eqNullSafe(rc) if null_safe else lc == rc)
     cond = conds[0]
     for c in conds[1:]:
@@ -116,27 +116,26 @@ def join_by(
 
     joined = l.join(r, cond, how)
     if how in ("left_anti", "left_semi"):
-        return joined.select(*[l[quoted(c)] for c in left.columns])
+        return joined.select(*[F.col(lname[c]).alias(c) for c in left.columns])
 
     out: list[Column] = []
     for c in left.columns:
         if c in lkeys:
-            i = lkeys.index(c)
+            rk = F.col(rname[rkeys[lkeys.index(c)]])
             if how == "right":
-                out.append(r[f"__rk{i}"].alias(c))
+                out.append(rk.alias(c))
             elif how == "full":
-                out.append(F.coalesce(l[quoted(c)], r[f"__rk{i}"]).alias(c))
+                out.append(F.coalesce(F.col(lname[c]), rk).alias(c))
             else:
-                out.append(l[quoted(c)].alias(c))
+                out.append(F.col(lname[c]).alias(c))
         elif c in clash:
-            out.append(l[quoted(c)].alias(c + suffixes[0]))
+            out.append(F.col(lname[c]).alias(c + suffixes[0]))
         else:
-            out.append(l[quoted(c)].alias(c))
+            out.append(F.col(lname[c]).alias(c))
     for c in right.columns:
         if c in rkeys:
             continue
-        name = c + suffixes[1] if c in clash else c
-        out.append(r[quoted(c)].alias(name))
+        out.append(F.col(rname[c]).alias(c + suffixes[1] if c in clash else c))
     return joined.select(*out)
 
 
