@@ -45,9 +45,15 @@ def long_rows(
     return drop_empty_amounts(unpivot_years(df, prefix, keep))
 
 
-def row_amount_sum(df: DataFrame, prefix: str = YEAR_PREFIX) -> F.Column:
-    """Sum across a row's year columns of the present values (0 when none)."""
-    terms = [F.when(is_present(col(y)), col(y).cast("double")).otherwise(0.0) for y in year_columns(df, prefix)]
+def row_amount_sum(df: DataFrame, prefix: str = YEAR_PREFIX, exact_scale: int | None = None) -> F.Column:
+    """Sum across a row's year columns of the present values (0 when none).
+
+    With ``exact_scale`` the values are added as decimals with that many
+    places, so the sum is exact and independent of evaluation order.
+    """
+    kind = "double" if exact_scale is None else f"decimal(38,{exact_scale})"
+    zero = F.lit(0).cast(kind)
+    terms = [F.when(is_present(col(y)), col(y).cast(kind)).otherwise(zero) for y in year_columns(df, prefix)]
     total = terms[0]
     for t in terms[1:]:
         total = total + t
