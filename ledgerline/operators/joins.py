@@ -8,11 +8,17 @@ Conventions (shared by every join in the library):
 * Other columns present on both sides get the suffixes ``_x`` and ``_y``.
 * Duplicate keys multiply rows, as in any relational join.
 
-A side is broadcast only after its size has been measured and found below
-a limit (``spark.ledgerline.broadcastMaxBytes``, 64 MiB by default); beyond
-that the join shuffles, and where the large side may hold a hot key the
-fallback is a salted shuffle join, so that no task receives a third of
-the rows.
+Broadcasting is always behind a size check. By default the choice is
+Spark's: a side whose estimated size is under
+``spark.sql.autoBroadcastJoinThreshold`` is broadcast, and with adaptive
+execution a shuffle join is turned into a broadcast join once the actual
+size of the shuffled side is known; beyond that the join stays a
+shuffle join, with skewed partitions split by adaptive execution. Where a
+per-key summary meets a table that may hold a hot key
+(``attach_small``), the summary is measured here instead, and a salted
+shuffle join replaces the broadcast when it is larger than
+``spark.ledgerline.broadcastMaxBytes`` (64 MiB by default), so that no
+task receives a third of the rows.
 """
 
 from __future__ import annotations
@@ -73,15 +79,17 @@ def join_by(
     how: str = "left",
     null_safe: bool = True,
     suffixes: tuple[str, str] = ("_x", "_y"),
-    broadcast: str | bool = "auto",
+    broadcast: str | bool | None = None,
 ) -> DataFrame:
     """Join on key columns with the library's conventions (see module doc).
 
     ``on`` lists key names shared by both sides, or ``(left_name,
     right_name)`` pairs. ``how`` is one of ``left``, ``inner``, ``right``,
-    ``full``, ``left_anti`` or ``left_semi``. ``broadcast`` is ``"auto"``
-    (measure the side that can be broadcast for this join type and
-    broadcast it when small), ``True`` or ``False``.
+    ``full``, ``left_anti`` or ``left_semi``. ``broadcast``: ``None`` leaves
+    the choice to Spark's size checks, ``"measure"`` measures the side that
+    can be broadcast for this join type and hints it when small, ``True``
+    hints it for a side already measured by the caller, ``False`` never
+    hints.
     """
     pairs = _key_pairs(on)
     lkeys = [a for a, _ in pairs]
@@ -107,7 +115,7 @@ def join_by(
         small_side = "right"
     elif how == "right":
         small_side = "left"
-    if broadcast == "auto" and small_side is not None:
+    if broadcast == "measure" and small_side is not None:
         broadcast = fits_broadcast(right if small_side == "right" else left)
     if broadcast is True and small_side == "right":
         r = F.broadcast(r)

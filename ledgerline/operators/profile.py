@@ -102,7 +102,11 @@ def value_extremes(df: DataFrame, k: int = 5) -> DataFrame:
 
 
 def _bucket_of(bounds: dict[str, list[float]]):
-    """Pandas UDF giving each value the index of its range among sorted bounds (binary search)."""
+    """Pandas UDF giving each value the index of its range among sorted bounds (binary search).
+
+    Only columns with more distinct values than fit one ordered window
+    partition are split; the bounds are at most 1023 per column.
+    """
     arrays = {k: np.asarray(v, dtype="float64") for k, v in bounds.items()}
 
     @F.pandas_udf("int")
@@ -117,7 +121,7 @@ def _bucket_of(bounds: dict[str, list[float]]):
     return bucket
 
 
-def numeric_profile(df: DataFrame, columns: list[str] | None = None, ranges: int = 512) -> DataFrame:
+def numeric_profile(df: DataFrame, columns: list[str] | None = None, values_per_range: int = 200_000) -> DataFrame:
     """Per numeric column: count, mean, seven exact quantiles, Gini mean difference, information index.
 
     Quantiles interpolate between order statistics: with ``h = (n-1)p`` the
@@ -138,11 +142,22 @@ def numeric_profile(df: DataFrame, columns: list[str] | None = None, ranges: int
     ).filter(col("x").isNotNull() & ~F.isnan("x"))
     counts = cells.groupBy("column", "x").agg(F.count(F.lit(1)).alias("f")).persist()
 
-    edges = counts.groupBy("column").agg(
-        F.percentile_approx("x", [i / ranges for i in range(1, ranges)], 10 * ranges).alias("edges")
-    )
-    bounds = {r["column"]: sorted(set(r["edges"])) for r in edges.collect()}
-    ranged = counts.withColumn("r", _bucket_of(bounds)(col("column"), col("x")))
+    distinct = counts.groupBy("column").agg(F.count(F.lit(1)).alias("d")).collect()
+    ranges = {r["column"]: min(1024, -(-r["d"] // values_per_range)) for r in distinct}
+    split = {c: k for c, k in ranges.items() if k > 1}
+    if split:
+        edges = counts.join(F.broadcast(spark.createDataFrame(list(split.items()), "column string, k int")), "column")
+        edges = edges.groupBy("column").agg(
+            F.percentile_approx("x", [i / 1024 for i in range(1, 1024)], 10240).alias("edges")
+        )
+        bounds = {}
+        for r in edges.collect():
+            k, cuts = split[r["column"]], r["edges"]
+            step = 1024 / k
+            bounds[r["column"]] = sorted({cuts[int(round(i * step)) - 1] for i in range(1, k)})
+        ranged = counts.withColumn("r", _bucket_of(bounds)(col("column"), col("x")))
+    else:
+        ranged = counts.withColumn("r", F.lit(0))
     per_range = ranged.groupBy("column", "r").agg(F.sum("f").alias("rf"))
     offsets = per_range.withColumn(
         "offset",

@@ -61,7 +61,7 @@ def build_long_table(sheet: DataFrame, repair_district: bool = True, drop_null_i
 
 
 def order_long(df: DataFrame) -> DataFrame:
-    return df.orderBy(*[F.asc_nulls_last(c) for c in LONG_ORDER])
+    return df.orderBy(*[F.asc_nulls_last(c) for c in LONG_ORDER if c in df.columns])
 
 
 def _export_ordered(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:

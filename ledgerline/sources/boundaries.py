@@ -129,7 +129,7 @@ def set_inventory(files: DataFrame, dbf: DataFrame, shp: DataFrame) -> DataFrame
     present = files.groupBy("layer").agg(
         *[F.max(F.col("ext") == e).alias(f"has_{e}") for e in SIDECARS]
     )
-    enc = _texts(files, "cpg", "cpg").select("layer", F.trim("cpg").alias("encoding"))
+    enc = _texts(files, "cpg", "cpg").select("layer", F.regexp_replace("cpg", r"^\s+|\s+$", "").alias("encoding"))
     dbf_stats = dbf.groupBy("layer").agg(
         F.max("n_records").alias("n_records"),
         F.count_if((F.col("kind") == "record") & F.col("deleted")).alias("n_deleted"),
