@@ -6,7 +6,8 @@ candidate are matched against all candidates, but only within a band of
 name lengths: the edit distance is at least the difference in length, so
 a best match found at distance ``d`` inside a band of half-width ``w >= d``
 is exact. Queries whose best distance exceeds the band are retried with
-the band widened to that distance, which settles them exactly.
+the band widened to that distance, which settles them exactly. Each
+round is checkpointed, so the plan stays the size of one round.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql.window import Window
 
 from ledgerline.operators.columns import col
 from ledgerline.operators.joins import join_by
+from ledgerline.session import reliable_checkpoint
 
 INITIAL_BAND = 3
 
@@ -40,10 +42,11 @@ def nearest_in_block(queries: DataFrame, candidates: DataFrame, qid: list[str])
 
 def nearest_anywhere(queries: DataFrame, candidates: DataFrame, qid: list[str]) -> DataFrame:
     """Best candidate among all, compared only within widening bands of name length."""
-    cands = candidates.withColumn("len", F.length("cand_name")).persist()
-    pending = queries.withColumn("band", F.lit(INITIAL_BAND))
+    cands = reliable_checkpoint(candidates.withColumn("len", F.length("cand_name")))
+    pending = reliable_checkpoint(queries.filter(col("name").isNotNull()).withColumn("band", F.lit(INITIAL_BAND)))
     settled = None
-    if cands.isEmpty() or queries.isEmpty():
+    longest = cands.agg(F.max("len")).first()[0] or 0
+    if cands.isEmpty() or pending.isEmpty():
         pending = pending.limit(0)
     while True:
         keyed = pending.withColumn(
@@ -51,15 +54,16 @@ def nearest_anywhere(queries: DataFrame, candidates: DataFrame, qid: list[str])
         )
         pairs = join_by(keyed, cands.drop("block"), ["len"], "inner", null_safe=False)
         pairs = pairs.withColumn("distance", F.levenshtein("name", "cand_name")).drop("len")
-        best = _best(pairs, qid).persist()
+        best = reliable_checkpoint(_best(pairs, qid))
         exact = best.filter(col("distance") <= col("band")).drop("band")
         settled = exact if settled is None else settled.unionByName(exact)
         found = best.select(*qid, col("distance").alias("need"))
-        retry = join_by(pending, found, qid, "left", null_safe=False)
-        retry = retry.filter(col("need").isNull() | (col("need") > col("band")))
-        retry = retry.withColumn(
+        retry = join_by(pending, found, qid, "left")
+        covered = col("band") >= F.lit(longest) + F.length("name")
+        retry = retry.filter((col("need").isNull() & ~covered) | (col("need") > col("band")))
+        retry = reliable_checkpoint(retry.withColumn(
             "band", F.coalesce(col("need"), col("band") * 4 + F.length("name")).cast("int")
-        ).drop("need").persist()
+        ).drop("need"))
         if retry.isEmpty():
             return settled
         pending = retry
