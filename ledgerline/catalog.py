@@ -27,6 +27,7 @@ JOBS = {
     "tec_variation": summaries.tec_variation,
     "start_date_frequency": summaries.start_date_frequency,
     "place_group_count": summaries.place_group_count,
+    "mechanism_descriptor_consistency": summaries.mechanism_descriptor_consistency,
     # Place audits and enrichment.
     "district_crosswalk": geography.district_crosswalk,
     "province_crosswalk": geography.province_crosswalk,
@@ -69,6 +70,7 @@ JOBS = {
     # Analytics.
     "alias_clusters": analytics.alias_clusters,
     "district_name_recode": analytics.district_name_recode,
+    "province_name_recode": analytics.province_name_recode,
     "approx_amount_quantiles": analytics.approx_amount_quantiles,
     "approx_distinct_places": analytics.approx_distinct_places,
     "approx_top_districts": analytics.approx_top_districts,

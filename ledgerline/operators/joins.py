@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from ledgerline.operators.columns import quoted
+from ledgerline.session import reliable_checkpoint
 
 BROADCAST_LIMIT_CONF = "spark.ledgerline.broadcastMaxBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -157,14 +158,16 @@ def attach_small(
 ) -> DataFrame:
     """Left-join a per-key summary ``small`` onto a large table ``big``.
 
-    ``small`` is persisted and measured. When it fits the broadcast limit
+    ``small`` is checkpointed to the shared folder (computed once, kept off
+    executor memory, safe from executor loss) and measured. When it fits the
+    broadcast limit
     it is broadcast, so ``big`` never shuffles. Otherwise ``big`` is salted
     by a deterministic hash of ``salt_by`` (columns that tell its rows
     apart) and ``small`` is replicated once per salt value, so a key
     holding a large share of ``big`` spreads over ``buckets`` tasks.
     Deterministic salts keep retried tasks consistent after executor loss.
     """
-    small = small.persist()
+    small = reliable_checkpoint(small)
     if fits_broadcast(small):
         return join_by(big, small, list(keys), "left", null_safe=null_safe, broadcast=True)
     salt = "__salt"

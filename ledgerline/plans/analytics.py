@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import tables
-from ledgerline.functions.values import BAD_DISTRICT, LEVELS, normalize_name
+from ledgerline.functions.values import BAD_DISTRICT, LEVELS, NATIONWIDE, normalize_name
 from ledgerline.operators import learn, sketches
 from ledgerline.operators.anomaly import score_amounts
 from ledgerline.operators.columns import col, year_columns
 from ledgerline.operators.graph import name_code_components
 from ledgerline.operators.joins import join_by
-from ledgerline.operators.matching import nearest
+from ledgerline.operators.matching import nearest, nearest_anywhere
 from ledgerline.operators.profile import QUANTILE_NAMES, QUANTILES
 from ledgerline.plans.portfolio import long_amounts
 
@@ -62,6 +62,25 @@ def district_name_recode(spark: SparkSession, tables_dir: str) -> DataFrame:
                        col("distance").cast("int").alias("distance"))
 
 
+def province_name_recode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each sheet province name matching no province feature exactly, the nearest feature.
+
+    Names are compared normalized (trimmed, white space collapsed, upper
+    case), so a title-case or padded spelling gets distance 0; an older name
+    gets the closest current one. Ties go to the smaller feature id.
+    """
+    layer = tables.load(spark, tables_dir, tables.PROVINCE_LAYER).select("OBJECTID", "PROVINSI", "Region")
+    names = _sheet(spark, tables_dir).filter(col("Province").isNotNull() & (col("Province") != F.lit(NATIONWIDE)))
+    names = names.select("Province").distinct()
+    unmatched = join_by(names, layer.select("PROVINSI"), [("Province", "PROVINSI")], "left_anti", null_safe=False)
+    queries = unmatched.select("Province", normalize_name(col("Province")).alias("name"))
+    cands = layer.filter(col("PROVINSI").isNotNull()).select(
+        normalize_name(col("PROVINSI")).alias("cand_name"), col("OBJECTID").alias("code"), "PROVINSI", "Region")
+    best = nearest_anywhere(queries, cands, ["Province"])
+    return best.select("Province", col("code").alias("OBJECTID"), "PROVINSI", "Region",
+                       col("distance").cast("int").alias("distance"))
+
+
 def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quantiles of each year column in one pass, rank error within 0.01 n."""
     sheet = _sheet(spark, tables_dir)

@@ -174,3 +174,19 @@ def place_group_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of distinct (Province, District) pairs among rows with a mechanism, nulls included."""
     sheet = _sheet(spark, tables_dir).filter(col("IM").isNotNull())
     return count_groups(sheet, ["Province", "District"])
+
+
+def mechanism_descriptor_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mechanisms whose name, partner or sector differs between their sheet rows.
+
+    These descriptors should be fixed per mechanism; a mechanism carrying
+    several splits partner and sector summaries between them.
+    """
+    sheet = _sheet(spark, tables_dir).filter(col("IM").isNotNull())
+    out = sheet.groupBy("IM").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("Mechanism_Name").alias("n_names"),
+        F.count_distinct("Partner").alias("n_partners"),
+        F.count_distinct("Sector").alias("n_sectors"),
+    )
+    return out.filter((col("n_names") > 1) | (col("n_partners") > 1) | (col("n_sectors") > 1))
