@@ -32,12 +32,17 @@ def group_total(
     in which partitions are combined, and agreement within the tolerance
     comes out the same on every run and partitioning.
     """
-    exact = F.sum(col(value).cast(f"decimal(38,{scale})")).cast("double")
-    totals = df.groupBy(col(key)).agg(F.coalesce(exact, F.lit(0.0)).alias(out))
+    totals = key_totals(df, key, value, out, scale)
     salt = [c for c in salt_by if c in df.columns] or [value]
     return attach_small(df, totals, [key], salt_by=salt)
 
 
+def key_totals(df: DataFrame, key: str = "IM", value: str = "amount", out: str = "total_amt", scale: int = 6) -> DataFrame:
+    """One row per key with the exact sum of ``value`` (0 when all are missing)."""
+    exact = F.sum(col(value).cast(f"decimal(38,{scale})")).cast("double")
+    return df.groupBy(col(key)).agg(F.coalesce(exact, F.lit(0.0)).alias(out))
+
+
 def add_reconciliation(
     df: DataFrame,
     declared: str = "TEC",

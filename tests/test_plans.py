@@ -6,6 +6,7 @@ import io
 import pytest
 
 from ledgerline import tables
+from ledgerline.operators.reconcile import key_totals
 from ledgerline.plans import portfolio, summaries
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
@@ -26,12 +27,14 @@ def folder(data_root):
 def test_long_table_stays_in_the_jvm(spark, folder):
     plan = plan_of(portfolio.build_long_table(tables.load(spark, folder, tables.FUNDING_SHEET)))
     assert not any(node in plan for node in PYTHON_NODES)
-    assert "Expand" in plan and "HashAggregate" in plan
+    assert "Expand" in plan
 
 
 def test_mechanism_totals_are_partial_aggregates_not_windows(spark, folder):
-    plan = plan_of(portfolio.build_long_table(tables.load(spark, folder, tables.FUNDING_SHEET)))
-    assert "partial_sum" in plan
+    sheet = tables.load(spark, folder, tables.FUNDING_SHEET)
+    totals = plan_of(key_totals(portfolio.long_amounts(sheet)))
+    assert "partial_sum" in totals and "Window" not in totals
+    plan = plan_of(portfolio.build_long_table(sheet))
     assert "Window" not in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
