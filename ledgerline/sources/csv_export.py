@@ -11,6 +11,7 @@ and replaced as a whole.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -52,10 +53,14 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 
 def export_named(tables: Mapping[str, DataFrame], folder: str) -> dict[str, str]:
-    """Write each table to ``<folder>/<name>.csv``; returns the paths by name."""
-    paths = {}
-    for name, df in tables.items():
-        path = f"{folder.rstrip('/')}/{name}.csv"
-        export_csv(df, path)
-        paths[name] = path
+    """Write each table to ``<folder>/<name>.csv``; returns the paths by name.
+
+    The writes are submitted together as concurrent Spark jobs, so the
+    scheduler can fill the cores left idle by one dataset with tasks of
+    another.
+    """
+    paths = {name: f"{folder.rstrip('/')}/{name}.csv" for name in tables}
+    with ThreadPoolExecutor(max_workers=max(1, len(paths))) as pool:
+        for done in [pool.submit(export_csv, df, paths[name]) for name, df in tables.items()]:
+            done.result()
     return paths

@@ -12,9 +12,29 @@ LEGACY_DISTRICT_LAYER = "legacy_district_layer"
 BOUNDARY_FILES = "boundary_files"
 
 
+# Fact tables and raw listings: large, read by scans that feed heavy per-row work.
+SPREAD = {FUNDING_SHEET, WORKBOOK_FILES, BOUNDARY_FILES}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core of the session.
+
+    A small table stored as one Parquet row group scans in a single task,
+    leaving every core but one idle for the work before the first shuffle.
+    Such inputs are redistributed round robin (a cheap shuffle at that
+    size); a large table already has more splits than cores and is left
+    as it is, so at scale this adds nothing to the plan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in SPREAD else df
 
 
 def load_spatial(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
