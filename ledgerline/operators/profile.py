@@ -38,50 +38,63 @@ NUMERIC_TYPES = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleTy
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def column_profile(df: DataFrame) -> DataFrame:
-    """Per column: name, type, 1-based position, present, missing and distinct counts.
+def _value_cells(df: DataFrame) -> DataFrame:
+    """``(column, num, whole, text)`` per present cell.
 
-    Missing means null, or NaN for floating-point columns; distinct counts
-    cover present values only.
+    Numbers go to ``num`` (integral ones also exactly to ``whole``), text
+    and timestamps to ``text``. One narrow row per cell lets every column
+    be counted in one shuffle keyed by (column, value).
     """
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, f in enumerate(fields):
-        present = ~is_missing(col(f.name), f.dataType)
-        aggs.append(F.count_if(present).alias(f"p{i}"))
-        aggs.append(F.count_distinct(F.when(present, col(f.name))).alias(f"d{i}"))
-    totals = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(f.name).alias("column"),
-            F.lit(f.dataType.simpleString()).alias("type"),
-            F.lit(i + 1).alias("position"),
-            F.col(f"p{i}").alias("n_present"),
-            (F.col("rows") - F.col(f"p{i}")).alias("n_missing"),
-            F.col(f"d{i}").alias("n_distinct"),
-        )
-        for i, f in enumerate(fields)
-    ]
-    return totals.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-
-
-def _value_cells(df: DataFrame) -> DataFrame:
-    """``(column, num, text)`` per present cell: numbers in ``num``, text and times in ``text``."""
     cells = []
     for f in df.schema.fields:
         c = col(f.name)
+        num = F.lit(None).cast("double")
+        whole = F.lit(None).cast("long")
+        text = F.lit(None).cast("string")
         if isinstance(f.dataType, NUMERIC_TYPES):
-            num, text = c.cast("double"), F.lit(None).cast("string")
+            num = c.cast("double")
+            if isinstance(f.dataType, (ByteType, ShortType, IntegerType, LongType)):
+                whole = c.cast("long")
         elif isinstance(f.dataType, (TimestampNTZType, TimestampType)):
-            num, text = F.lit(None).cast("double"), F.date_format(c, TIMESTAMP_TEXT)
+            text = F.date_format(c, TIMESTAMP_TEXT)
         else:
-            num, text = F.lit(None).cast("double"), c.cast("string")
+            text = c.cast("string")
         present = ~is_missing(c, f.dataType)
-        cells.append(F.when(present, F.struct(F.lit(f.name).alias("column"), num.alias("num"), text.alias("text"))))
+        value = F.struct(F.lit(f.name).alias("column"), num.alias("num"), whole.alias("whole"), text.alias("text"))
+        cells.append(F.when(present, value))
     exploded = df.select(F.explode(F.array_compact(F.array(*cells))).alias("cell"))
     return exploded.select("cell.*")
 
 
+def value_counts(df: DataFrame) -> DataFrame:
+    """Rows per distinct present value of every column: ``(column, num, whole, text, freq)``."""
+    return _value_cells(df).groupBy("column", "num", "whole", "text").agg(F.count(F.lit(1)).alias("freq"))
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """Per column: name, type, 1-based position, present, missing and distinct counts.
+
+    Missing means null, or NaN for floating-point columns; distinct counts
+    cover present values only. The value counts take one shuffle keyed by
+    (column, value), whatever the number of columns.
+    """
+    spark = df.sparkSession
+    rows = df.count()
+    fields = df.schema.fields
+    meta = spark.createDataFrame(
+        [(f.name, f.dataType.simpleString(), i + 1) for i, f in enumerate(fields)], "column string, type string, position int"
+    )
+    stats = value_counts(df).groupBy("column").agg(
+        F.sum("freq").alias("n_present"), F.count(F.lit(1)).alias("n_distinct")
+    )
+    out = meta.join(F.broadcast(stats), "column", "left")
+    present = F.coalesce(col("n_present"), F.lit(0)).cast("long")
+    return out.select(
+        "column", "type", "position", present.alias("n_present"),
+        (F.lit(rows) - present).alias("n_missing"), F.coalesce(col("n_distinct"), F.lit(0)).alias("n_distinct"),
+    )
+
+
 def value_extremes(df: DataFrame, k: int = 5) -> DataFrame:
     """Per column, its ``k`` lowest and ``k`` highest distinct values with their frequencies.
 
@@ -89,9 +102,9 @@ def value_extremes(df: DataFrame, k: int = 5) -> DataFrame:
     points, timestamps by time. The per-column top-k is a filtered
     ``row_number``, which Spark limits inside each task before the shuffle.
     """
-    counts = _value_cells(df).groupBy("column", "num", "text").agg(F.count(F.lit(1)).alias("freq"))
-    low = Window.partitionBy("column").orderBy(F.asc("num"), F.asc("text"))
-    high = Window.partitionBy("column").orderBy(F.desc("num"), F.desc("text"))
+    counts = value_counts(df)
+    low = Window.partitionBy("column").orderBy(F.asc("num"), F.asc("whole"), F.asc("text"))
+    high = Window.partitionBy("column").orderBy(F.desc("num"), F.desc("whole"), F.desc("text"))
     lowest = counts.withColumn("rank", F.row_number().over(low)).filter(col("rank") <= k)
     highest = counts.withColumn("rank", F.row_number().over(high)).filter(col("rank") <= k)
     sides = lowest.withColumn("side", F.lit("lowest")).unionByName(highest.withColumn("side", F.lit("highest")))
