@@ -31,6 +31,7 @@ from pyspark.sql.window import Window
 
 from ledgerline.functions.values import is_missing
 from ledgerline.operators.columns import col
+from ledgerline.session import reliable_checkpoint
 
 QUANTILES = (0.05, 0.10, 0.25, 0.50, 0.75, 0.90, 0.95)
 QUANTILE_NAMES = ("p05", "p10", "p25", "p50", "p75", "p90", "p95")
@@ -153,7 +154,7 @@ def numeric_profile(df: DataFrame, columns: list[str] | None = None, values_per_
     cells = df.select(*[col(c).cast("double").alias(c) for c in columns]).unpivot(
         [], [col(c) for c in columns], "column", "x"
     ).filter(col("x").isNotNull() & ~F.isnan("x"))
-    counts = cells.groupBy("column", "x").agg(F.count(F.lit(1)).alias("f")).persist()
+    counts = reliable_checkpoint(cells.groupBy("column", "x").agg(F.count(F.lit(1)).alias("f")))
 
     distinct = counts.groupBy("column").agg(F.count(F.lit(1)).alias("d")).collect()
     ranges = {r["column"]: min(1024, -(-r["d"] // values_per_range)) for r in distinct}
@@ -177,9 +178,9 @@ def numeric_profile(df: DataFrame, columns: list[str] | None = None, values_per_
         F.sum("rf").over(Window.partitionBy("column").orderBy("r").rowsBetween(Window.unboundedPreceding, -1)),
     ).select("column", "r", F.coalesce(col("offset"), F.lit(0)).alias("offset"))
     inside = Window.partitionBy("column", "r").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = ranged.join(F.broadcast(offsets), ["column", "r"]).withColumn(
+    ranked = reliable_checkpoint(ranged.join(F.broadcast(offsets), ["column", "r"]).withColumn(
         "c", col("offset") + F.sum("f").over(inside) - col("f")
-    ).persist()
+    ))
 
     sums = ranked.groupBy("column").agg(
         F.sum("f").alias("n"),

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.columns import col
+from ledgerline.session import reliable_checkpoint
 
 
 def approx_quantiles(df: DataFrame, columns: list[str], probs, names, accuracy: int = 10000) -> DataFrame:
@@ -83,7 +84,7 @@ def heavy_hitters(df: DataFrame, key: str, threshold: float = 0.01, error: float
         _misra_gries(key, k), "key bigint, count bigint, rows bigint"
     )
     merged = summaries.groupBy("key").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
-    merged = merged.persist()
+    merged = reliable_checkpoint(merged)
     total = merged.filter(col("key").isNull()).agg(F.sum("rows")).first()[0] or 0
     cutoff = (threshold - error / 2) * total
     counts = merged.filter(col("key").isNotNull() & (col("count") >= F.lit(cutoff)))
