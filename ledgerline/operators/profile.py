@@ -88,7 +88,7 @@ def column_profile(df: DataFrame) -> DataFrame:
     stats = value_counts(df).groupBy("column").agg(
         F.sum("freq").alias("n_present"), F.count(F.lit(1)).alias("n_distinct")
     )
-    out = meta.join(F.broadcast(stats), "column", "left")
+    out = meta.join(F.broadcast(stats), "column", "left")  # one row per column
     present = F.coalesce(col("n_present"), F.lit(0)).cast("long")
     return out.select(
         "column", "type", "position", present.alias("n_present"),
@@ -178,6 +178,7 @@ def numeric_profile(df: DataFrame, columns: list[str] | None = None, values_per_
         F.sum("rf").over(Window.partitionBy("column").orderBy("r").rowsBetween(Window.unboundedPreceding, -1)),
     ).select("column", "r", F.coalesce(col("offset"), F.lit(0)).alias("offset"))
     inside = Window.partitionBy("column", "r").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    # offsets: one row per column and range, at most 1024 ranges per column.
     ranked = reliable_checkpoint(ranged.join(F.broadcast(offsets), ["column", "r"]).withColumn(
         "c", col("offset") + F.sum("f").over(inside) - col("f")
     ))
