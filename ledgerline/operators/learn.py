@@ -26,6 +26,7 @@ from ledgerline.functions.values import BAD_DISTRICT, NATIONWIDE, normalize_name
 from ledgerline.operators.columns import col
 from ledgerline.operators.joins import join_by
 from ledgerline.operators.matching import nearest
+from ledgerline.session import reliable_checkpoint
 
 LEVEL_LABELS = ("District", "Provincial", "Nationwide")
 # Administrative words that sheets add to or drop from district names.
@@ -102,7 +103,9 @@ def predict_codes(targets: DataFrame, train: DataFrame, layer: DataFrame) -> Dat
     names = join_by(names, exact_sheet, ["np", "nn"], "left")
     names = join_by(names, exact_layer, ["np", "nn"], "left")
     names = join_by(names, canon, ["np", "cn"], "left")
-    names = names.withColumn("p_lookup", F.coalesce("p_sheet", "p_layer", "p_canon"))
+    # Distinct target names with their lookups, computed once: the nearest-name
+    # search below runs in rounds and would otherwise re-evaluate the lookups.
+    names = reliable_checkpoint(names.withColumn("p_lookup", F.coalesce("p_sheet", "p_layer", "p_canon")))
     unresolved = names.filter(col("p_lookup").isNull()).select(
         "np", "nn", col("np").alias("block"), col("cn").alias("name")
     )
