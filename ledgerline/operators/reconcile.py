@@ -54,21 +54,30 @@ def add_reconciliation(
     return df.withColumn(out, reconcile_flag(col(declared), col(summed), tol))
 
 
+def group_mean(c, skip_nulls: bool = True):
+    """Mean of ``c`` in a group; with ``skip_nulls=False``, null when any value is null."""
+    mean = F.avg(c)
+    return mean if skip_nulls else F.when(F.count(c) == F.count(F.lit(1)), mean)
+
+
 def discrepancies(
     df: DataFrame,
     key: str = "IM",
     declared: str = "TEC",
     summed: str = "total_amt",
     flag: str = "TEC_diff",
+    skip_nulls: bool = True,
 ) -> DataFrame:
     """Per key, the mean declared and summed totals over rows that disagree, and their gap.
 
     Rows weigh equally, so a mechanism's declared totals weigh by its
-    number of long rows. The result is ordered by the gap, largest first.
+    number of long rows. With ``skip_nulls=False`` a mean over a group with
+    any missing value is missing. The result is ordered by the gap, largest
+    first.
     """
     bad = df.select(col(key), col(declared), col(summed), col(flag)).filter(col(flag) == 0)
     report = bad.groupBy(col(key)).agg(
-        F.avg(col(declared)).alias(declared), F.avg(col(summed)).alias("FY_amount")
+        group_mean(col(declared), skip_nulls).alias(declared), group_mean(col(summed), skip_nulls).alias("FY_amount")
     )
     report = report.withColumn("diff", col(declared) - F.col("FY_amount"))
     return report.orderBy(F.desc_nulls_last("diff"), F.asc_nulls_last(key))

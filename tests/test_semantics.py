@@ -106,3 +106,12 @@ def test_count_groups_counts_null_combinations(spark):
 def test_names_with_spaces_dots_and_case(spark):
     df = spark.createDataFrame([(1, 2, 3)], "`a.b` int, `c d` int, Region int")
     assert move_to_front(df, ["c d"]).columns == ["c d", "a.b", "Region"]
+
+
+def test_group_mean_can_propagate_missing(spark):
+    from ledgerline.operators.reconcile import group_mean
+
+    df = spark.createDataFrame([("a", 1.0), ("a", None), ("b", 2.0), ("b", 4.0)], "k string, x double")
+    skip = {r["k"]: r["m"] for r in df.groupBy("k").agg(group_mean(F.col("x")).alias("m")).collect()}
+    keep = {r["k"]: r["m"] for r in df.groupBy("k").agg(group_mean(F.col("x"), False).alias("m")).collect()}
+    assert skip == {"a": 1.0, "b": 3.0} and keep == {"a": None, "b": 3.0}
