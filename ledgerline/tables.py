@@ -14,6 +14,7 @@ BOUNDARY_FILES = "boundary_files"
 
 # Fact tables and raw listings: large, read by scans that feed heavy per-row work.
 SPREAD = {FUNDING_SHEET, WORKBOOK_FILES, BOUNDARY_FILES}
+SPREAD_BELOW = 64
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -21,12 +22,14 @@ def spread(df: DataFrame) -> DataFrame:
 
     A small table stored as one Parquet row group scans in a single task,
     leaving every core but one idle for the work before the first shuffle.
-    Such inputs are redistributed round robin (a cheap shuffle at that
-    size); a large table already has more splits than cores and is left
-    as it is, so at scale this adds nothing to the plan.
+    Inputs with only a few splits (fewer than ``SPREAD_BELOW`` and fewer
+    than the cores) are redistributed round robin, a cheap shuffle at that
+    size; any larger table is left as it is, so at scale this adds nothing
+    to the plan.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    splits = df.rdd.getNumPartitions()
+    if splits >= min(cores, SPREAD_BELOW):
         return df
     return df.repartition(cores)
 
