@@ -4,8 +4,9 @@ Min-label propagation: every code starts labelled with itself; each round
 gives every name the least label among its codes and every code the least
 label among its names, until no label changes. Each round is two joins
 and two aggregations over the distinct edges, so no vertex's neighbours
-are ever gathered in one place beyond a partial aggregate. Labels are
-checkpointed each round to keep the lineage short.
+are ever gathered in one place beyond a partial aggregate. Code labels
+are checkpointed each round to keep the lineage short; name labels follow
+from them.
 """
 
 from __future__ import annotations
@@ -22,16 +23,18 @@ def name_code_components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns ``(names(name, cluster), codes(code, cluster))``.
     """
     edges = reliable_checkpoint(edges.select("name", "code").distinct())
-    codes = edges.select("code").distinct().withColumn("cluster", F.col("code"))
-    codes = reliable_checkpoint(codes)
+    codes = reliable_checkpoint(edges.select("code").distinct().withColumn("cluster", F.col("code")))
     while True:
-        names = edges.join(codes, "code").groupBy("name").agg(F.min("cluster").alias("cluster"))
-        names = reliable_checkpoint(names)
-        moved = edges.join(names, "name").groupBy("code").agg(F.min("cluster").alias("cluster"))
-        moved = reliable_checkpoint(moved)
+        names = _least_label(edges, codes, "code", "name")
+        moved = reliable_checkpoint(_least_label(edges, names, "name", "code"))
         changed = moved.join(codes.withColumnRenamed("cluster", "before"), "code").filter(
             F.col("cluster") != F.col("before")
         )
         if changed.isEmpty():
-            return names, moved
+            return _least_label(edges, moved, "code", "name"), moved
         codes = moved
+
+
+def _least_label(edges: DataFrame, labels: DataFrame, via: str, to: str) -> DataFrame:
+    """Each ``to`` vertex's least label among its ``via`` neighbours."""
+    return edges.join(labels, via).groupBy(to).agg(F.min("cluster").alias("cluster"))
