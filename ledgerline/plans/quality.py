@@ -19,7 +19,6 @@ from ledgerline.session import run_folder
 from ledgerline.sources.csv_export import export_csv
 
 ROW_ID = ["source_file", "sheet_row", "loaded_at"]
-REASONS = ["blank", "no_im", "bad_district", "unknown_level", "nan_amount", "repeat"]
 
 
 def _sheet(spark, tables_dir):

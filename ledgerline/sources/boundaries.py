@@ -44,7 +44,6 @@ SHP_SCHEMA = StructType([
     StructField("layer", StringType()), StructField("record", LongType()), StructField("shape_type", IntegerType()),
     StructField("geometry", BinaryType()), StructField("kind", StringType()),
 ])
-FEATURE_SCHEMA = "layer string, record bigint, attributes map<string,string>, geometry binary, prj string"
 
 
 def sidecar_files(listing: DataFrame) -> DataFrame:
