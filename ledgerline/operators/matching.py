@@ -1,11 +1,11 @@
 """Nearest-name matching by edit distance, blocked so that not every pair is compared.
 
-Queries are matched first against candidates of their own block (for
-place names: the same normalized province). Queries whose block has no
-candidate are matched against all candidates, but only within a band of
-name lengths: the edit distance is at least the difference in length, so
-a best match found at distance ``d`` inside a band of half-width ``w >= d``
-is exact. Queries whose best distance exceeds the band are retried with
+Queries are matched against candidates of their own block (for place
+names: the same normalized province), or against all candidates when
+their block has none. Either way a query meets only candidates within a
+band of name lengths: the edit distance is at least the difference in
+length, so a best match found at distance ``d`` inside a band of
+half-width ``w >= d`` is exact. Queries whose best distance exceeds the band are retried with
 the band widened to that distance, which settles them exactly. Each
 round is checkpointed, so the plan stays the size of one round.
 """
@@ -29,30 +29,20 @@ def _best(pairs: DataFrame, qid: list[str]) -> DataFrame:
     return pairs.withColumn("__rn", F.row_number().over(w)).filter(col("__rn") == 1).drop("__rn")
 
 
-def nearest_in_block(queries: DataFrame, candidates: DataFrame, qid: list[str]) -> DataFrame:
-    """Best candidate of the query's block.
-
-    ``queries``: ``qid`` columns, ``block``, ``name``. ``candidates``:
-    ``block``, ``cand_name``, ``code`` and any payload columns.
-    """
-    pairs = join_by(queries, candidates, ["block"], "inner", null_safe=False)
-    pairs = pairs.withColumn("distance", F.levenshtein("name", "cand_name"))
-    return _best(pairs, qid)
-
-
-def nearest_anywhere(queries: DataFrame, candidates: DataFrame, qid: list[str]) -> DataFrame:
-    """Best candidate among all, compared only within widening bands of name length."""
-    cands = reliable_checkpoint(candidates.withColumn("len", F.length("cand_name")))
+def _banded(queries: DataFrame, candidates: DataFrame, qid: list[str], keys: list[str]) -> DataFrame:
+    """Best candidate per query among candidates sharing ``keys``, compared within length bands."""
+    cands = candidates if keys else candidates.drop("block")
+    cands = reliable_checkpoint(cands.withColumn("len", F.length("cand_name")))
     pending = reliable_checkpoint(queries.filter(col("name").isNotNull()).withColumn("band", F.lit(INITIAL_BAND)))
-    settled = None
     longest = cands.agg(F.max("len")).first()[0] or 0
-    if cands.isEmpty() or pending.isEmpty():
-        pending = pending.limit(0)
+    if cands.isEmpty():
+        pending = pending.filter(F.lit(False))
+    settled = None
     while True:
         keyed = pending.withColumn(
             "len", F.explode(F.sequence(F.length("name") - col("band"), F.length("name") + col("band")))
         )
-        pairs = join_by(keyed, cands.drop("block"), ["len"], "inner", null_safe=False)
+        pairs = join_by(keyed, cands, keys + ["len"], "inner", null_safe=False)
         pairs = pairs.withColumn("distance", F.levenshtein("name", "cand_name")).drop("len")
         best = reliable_checkpoint(_best(pairs, qid))
         exact = best.filter(col("distance") <= col("band")).drop("band")
@@ -69,6 +59,20 @@ def nearest_anywhere(queries: DataFrame, candidates: DataFrame, qid: list[str])
         pending = retry
 
 
+def nearest_in_block(queries: DataFrame, candidates: DataFrame, qid: list[str]) -> DataFrame:
+    """Best candidate of the query's block.
+
+    ``queries``: ``qid`` columns, ``block``, ``name``. ``candidates``:
+    ``block``, ``cand_name``, ``code`` and any payload columns.
+    """
+    return _banded(queries, candidates, qid, ["block"])
+
+
+def nearest_anywhere(queries: DataFrame, candidates: DataFrame, qid: list[str]) -> DataFrame:
+    """Best candidate among all candidates, whatever their block."""
+    return _banded(queries, candidates, qid, [])
+
+
 def nearest(queries: DataFrame, candidates: DataFrame, qid: list[str]) -> DataFrame:
     """Best candidate in the query's block, or among all candidates when the block has none."""
     blocks = candidates.select("block").distinct()
