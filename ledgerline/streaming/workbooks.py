@@ -12,8 +12,10 @@ Each micro-batch of listing rows is handled by ``foreachBatch``:
 
 Both writes go to folders named by the batch id and replace them when a
 batch is replayed after a failure, so a restart neither loses nor
-duplicates anything. The current table merges by path on read: for each
-path, the rows of the newest readable version in the log.
+duplicates anything. Finally the batch is merged into the current table
+by path: paths are hashed into buckets, and only the buckets holding a
+path with a newly applied version are rewritten, from the version store
+and the log, with dynamic partition overwrite.
 """
 
 from __future__ import annotations
@@ -21,17 +23,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from ledgerline.operators.joins import join_by
-from ledgerline.sources.workbooks import ROW_SCHEMA, decode_workbooks, workbook_inventory, workbook_rows
+from ledgerline.sources.workbooks import ROW_KEY, ROW_SCHEMA, decode_workbooks, workbook_inventory, workbook_rows
 
 VERSION = ["path", "modificationTime"]
 LOG_SCHEMA = StructType([
     StructField("path", StringType()), StructField("modificationTime", TimestampNTZType()),
     StructField("status", StringType()), StructField("error", StringType()), StructField("batch", LongType()),
 ])
-STORE_SCHEMA = StructType(list(ROW_SCHEMA.fields) + [StructField("batch", LongType())])
+# Paths are spread over this many buckets; a batch rewrites only the buckets it touches.
+BUCKETS = 64
+STORE_SCHEMA = StructType(list(ROW_SCHEMA.fields) + [StructField("bucket", IntegerType()), StructField("batch", LongType())])
+CURRENT_SCHEMA = StructType(list(ROW_SCHEMA.fields) + [StructField("present", BooleanType()), StructField("bucket", IntegerType())])
 
 
 def _read_or_empty(spark: SparkSession, folder: str, schema) -> DataFrame:
@@ -43,8 +48,12 @@ def _read_or_empty(spark: SparkSession, folder: str, schema) -> DataFrame:
         raise
 
 
+def _bucket(path_col) -> F.Column:
+    return F.pmod(F.xxhash64(path_col), F.lit(BUCKETS)).cast("int")
+
+
 def process_batch(batch: DataFrame, batch_id: int, store: str) -> None:
-    """Apply one micro-batch of listing rows to the version store and log."""
+    """Apply one micro-batch of listing rows to the version store, the log and the current table."""
     spark = batch.sparkSession
     log = _read_or_empty(spark, f"{store}/log", LOG_SCHEMA).filter(F.col("batch") != batch_id)
     listing = batch.withColumn("modificationTime", F.col("modificationTime").cast("timestamp_ntz"))
@@ -56,10 +65,35 @@ def process_batch(batch: DataFrame, batch_id: int, store: str) -> None:
     superseded = fresh.filter(stale).select(*VERSION, F.lit("superseded").alias("status"),
                                             F.lit(None).cast("string").alias("error"))
     decoded = decode_workbooks(fresh.filter(~stale).drop("applied")).persist()
-    workbook_rows(decoded).write.mode("overwrite").parquet(f"{store}/versions/batch={batch_id}")
+    rows = workbook_rows(decoded).withColumn("bucket", _bucket(F.col("path")))
+    rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/versions/batch={batch_id}")
     outcome = workbook_inventory(decoded).select(*VERSION, "status", "error").unionByName(superseded)
     outcome.write.mode("overwrite").parquet(f"{store}/log/batch={batch_id}")
     decoded.unpersist()
+    merge_current(spark, store, batch_id)
+
+
+def merge_current(spark: SparkSession, store: str, batch_id: int) -> None:
+    """Rewrite the current table's buckets that hold a path with a version applied in this batch.
+
+    Each rewritten bucket is rebuilt from the version store and the whole
+    log, so replaying a batch gives the same table. A marker row per bucket
+    keeps a bucket rewritable even when none of its paths has rows left.
+    """
+    log = _read_or_empty(spark, f"{store}/log", LOG_SCHEMA)
+    touched = log.filter((F.col("batch") == batch_id) & (F.col("status") == "ok")).select(
+        _bucket(F.col("path")).alias("bucket")).distinct()
+    if touched.isEmpty():
+        return
+    chosen = log.filter(F.col("status") == "ok").groupBy("path").agg(F.max("modificationTime").alias("modificationTime"))
+    store_rows = _read_or_empty(spark, f"{store}/versions", STORE_SCHEMA).drop("batch")
+    store_rows = join_by(store_rows, touched, ["bucket"], "left_semi", null_safe=False)
+    newest = join_by(store_rows, chosen, VERSION, "left_semi", null_safe=False)
+    newest = newest.dropDuplicates(ROW_KEY).withColumn("present", F.lit(True))
+    markers = touched.select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in ROW_SCHEMA.fields], "bucket", F.lit(False).alias("present"))
+    (newest.unionByName(markers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(f"{store}/current"))
 
 
 def start_incremental_ingest(listing_stream: DataFrame, store: str, checkpoint: str, once: bool = True):
@@ -74,12 +108,9 @@ def start_incremental_ingest(listing_stream: DataFrame, store: str, checkpoint:
 
 
 def current_table(spark: SparkSession, store: str) -> DataFrame:
-    """Rows of each path's newest readable version, merged by path from the version store."""
-    log = _read_or_empty(spark, f"{store}/log", LOG_SCHEMA)
-    chosen = log.filter(F.col("status") == "ok").groupBy("path").agg(F.max("modificationTime").alias("modificationTime"))
-    versions = _read_or_empty(spark, f"{store}/versions", STORE_SCHEMA).drop("batch")
-    current = join_by(versions, chosen, VERSION, "left_semi", null_safe=False)
-    return current.dropDuplicates(["path", "modificationTime", "sheet_row", "Fiscal_year"])
+    """The current table: rows of each path's newest readable version, as merged batch by batch."""
+    current = _read_or_empty(spark, f"{store}/current", CURRENT_SCHEMA)
+    return current.filter(F.col("present")).select(*[f.name for f in ROW_SCHEMA.fields])
 
 
 def quarantine(spark: SparkSession, store: str) -> DataFrame:
