@@ -72,29 +72,48 @@ def mechanism_totals_stream(rows: DataFrame) -> DataFrame:
     )
 
 
-def _write_batch(folder: str):
+COMPACT_EVERY = 100
+
+
+def _write_batch(folder: str, keys: list[str], compact_every: int):
     def write(batch: DataFrame, batch_id: int):
         batch.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            snapshot = latest_by_key(batch.sparkSession, folder, keys)
+            snapshot.write.mode("overwrite").parquet(f"{folder}/_snapshot/batch={batch_id}")
 
     return write
 
 
-def start_mechanism_totals(rows: DataFrame, output: str, checkpoint: str, once: bool = True):
+def start_mechanism_totals(rows: DataFrame, output: str, checkpoint: str, once: bool = True,
+                           compact_every: int = COMPACT_EVERY):
     """Keep running totals; each micro-batch's changed mechanisms go to ``output/batch=<id>``.
 
     Rewriting a batch's folder on replay makes the sink idempotent; the
-    current value of a mechanism is its row in the latest batch.
+    current value of a mechanism is its row in the latest batch. Every
+    ``compact_every`` batches the current values are also written as a
+    snapshot, so readers skip the update folders it covers.
     """
     totals = mechanism_totals_stream(rows)
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_write_batch(output)))
+              .foreachBatch(_write_batch(output, ["IM"], compact_every)))
     writer = writer.trigger(availableNow=True) if once else writer
     return _run(writer.start(), once)
 
 
 def latest_by_key(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
-    """Rows of the latest micro-batch per key from a folder of ``batch=<id>`` updates."""
+    """Rows of the latest micro-batch per key: the newest snapshot plus the updates after it."""
     updates = spark.read.parquet(folder)
+    try:
+        snapshots = spark.read.parquet(f"{folder}/_snapshot")
+        last = snapshots.agg(F.max("batch")).first()[0]
+    except Exception as e:  # no snapshot has been written yet
+        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e).lower():
+            raise
+        last = None
+    if last is not None:
+        base = snapshots.filter(F.col("batch") == last).drop("batch").withColumn("batch", F.lit(last).cast("int"))
+        updates = base.unionByName(updates.filter(F.col("batch") > last).withColumn("batch", F.col("batch").cast("int")))
     newest = updates.groupBy(*keys).agg(F.max("batch").alias("batch"))
     return updates.join(newest, keys + ["batch"], "left_semi").drop("batch")
 

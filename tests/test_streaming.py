@@ -107,3 +107,21 @@ def test_incremental_workbooks_match_batch_merge(spark, data_root, tmp_path_fact
     want = workbook_jobs.workbook_version_merge(spark, f"{data_root}/sf0.01").collect()
     assert diff_rows(got, want) == []
     assert workbooks.quarantine(spark, store).filter(F.col("status") == "corrupt").count() >= 1
+
+
+def test_mechanism_totals_with_snapshots(spark, sheet_parts):
+    """Compacting every two batches leaves the current totals unchanged."""
+    src, folder, files, schema = sheet_parts
+    run = fresh(folder, "snapshots")
+    os.makedirs(f"{run}/all")
+    for n in range(6):
+        shutil.copy(f"{folder}/all/{files[n]}", f"{run}/all/{files[n]}")
+
+    def start(rows, out, ckpt):
+        return sheets.start_mechanism_totals(rows, out, ckpt, compact_every=2)
+
+    out = run_in_two_stages(spark, run, files, schema, start)
+    assert os.path.isdir(f"{out}/_snapshot")
+    got = sheets.mechanism_totals_table(spark, out).collect()
+    want = duck(os.path.dirname(src)).execute(reference_sql("streaming_mechanism_totals")).fetchall()
+    assert diff_rows(got, want) == []
