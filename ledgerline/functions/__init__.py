@@ -4,6 +4,9 @@ from ledgerline.functions.values import (
     BAD_DISTRICT,
     LEVELS,
     NATIONWIDE,
+    decimal_sum,
+    exact_mean,
+    exact_sum,
     fiscal_year_number,
     is_missing,
     is_present,
@@ -18,6 +21,9 @@ __all__ = [
     "BAD_DISTRICT",
     "LEVELS",
     "NATIONWIDE",
+    "decimal_sum",
+    "exact_mean",
+    "exact_sum",
     "fiscal_year_number",
     "is_missing",
     "is_present",

@@ -53,6 +53,29 @@ def reconcile_flag(
     return near(declared, summed, tol).cast("int")
 
 
+# Decimal places kept when money is summed exactly.
+EXACT_SCALE = 6
+
+
+def decimal_sum(c: Column | str, scale: int = EXACT_SCALE) -> Column:
+    """Exact sum of a double column as a decimal with ``scale`` places.
+
+    Decimal addition is associative, so the result does not depend on how
+    rows are partitioned or in which order partial sums are combined.
+    """
+    return F.sum(_col(c).cast(f"decimal(38,{scale})"))
+
+
+def exact_sum(c: Column | str, scale: int = EXACT_SCALE) -> Column:
+    """``decimal_sum`` rounded once to double."""
+    return decimal_sum(c, scale).cast("double")
+
+
+def exact_mean(c: Column | str, scale: int = EXACT_SCALE) -> Column:
+    """Mean of the present values as the exact sum divided by their count."""
+    return exact_sum(c, scale) / F.count(_col(c))
+
+
 def level_flags(granularity: Column | str, levels=LEVELS) -> dict[str, Column]:
     """One 0/1 indicator per level label, exact text; null where the label is null."""
     g = _col(granularity)

@@ -29,7 +29,7 @@ from pyspark.sql.types import (
 )
 from pyspark.sql.window import Window
 
-from ledgerline.functions.values import is_missing
+from ledgerline.functions.values import EXACT_SCALE, is_missing
 from ledgerline.operators.columns import col
 from ledgerline.session import reliable_checkpoint
 
@@ -185,7 +185,7 @@ def numeric_profile(df: DataFrame, columns: list[str] | None = None, values_per_
 
     sums = ranked.groupBy("column").agg(
         F.sum("f").alias("n"),
-        F.sum(col("x") * col("f")).alias("sx"),
+        (F.sum(col("x").cast(f"decimal(38,{EXACT_SCALE})") * col("f"))).cast("double").alias("sx"),
         F.sum(col("x") * col("f") * (2 * col("c") + col("f"))).alias("sxc"),
         F.sum(F.pow(col("f").cast("double"), 3)).alias("f3"),
     )

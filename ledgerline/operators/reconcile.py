@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.values import DEFAULT_TOLERANCE, reconcile_flag
+from ledgerline.functions.values import DEFAULT_TOLERANCE, exact_mean, exact_sum, reconcile_flag
 from ledgerline.operators.columns import col
 from ledgerline.operators.joins import attach_small
 
@@ -39,8 +39,7 @@ def group_total(
 
 def key_totals(df: DataFrame, key: str = "IM", value: str = "amount", out: str = "total_amt", scale: int = 6) -> DataFrame:
     """One row per key with the exact sum of ``value`` (0 when all are missing)."""
-    exact = F.sum(col(value).cast(f"decimal(38,{scale})")).cast("double")
-    return df.groupBy(col(key)).agg(F.coalesce(exact, F.lit(0.0)).alias(out))
+    return df.groupBy(col(key)).agg(F.coalesce(exact_sum(col(value), scale), F.lit(0.0)).alias(out))
 
 
 def add_reconciliation(
@@ -55,8 +54,8 @@ def add_reconciliation(
 
 
 def group_mean(c, skip_nulls: bool = True):
-    """Mean of ``c`` in a group; with ``skip_nulls=False``, null when any value is null."""
-    mean = F.avg(c)
+    """Exact mean of ``c`` in a group; with ``skip_nulls=False``, null when any value is null."""
+    mean = exact_mean(c)
     return mean if skip_nulls else F.when(F.count(c) == F.count(F.lit(1)), mean)
 
 

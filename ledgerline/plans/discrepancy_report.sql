@@ -13,7 +13,10 @@ WITH src AS (
   SELECT l.IM, l.TEC, t.total_amt, CAST(abs(l.TEC - t.total_amt) < 2 AS INTEGER) AS TEC_diff
   FROM long l JOIN totals t ON l.IM IS NOT DISTINCT FROM t.IM
 )
-SELECT IM, avg(TEC) AS TEC, avg(total_amt) AS FY_amount, avg(TEC) - avg(total_amt) AS diff
+SELECT IM, CAST(sum(CAST(TEC AS DECIMAL(38,6))) AS DOUBLE) / count(TEC) AS TEC,
+       CAST(sum(CAST(total_amt AS DECIMAL(38,6))) AS DOUBLE) / count(total_amt) AS FY_amount,
+       CAST(sum(CAST(TEC AS DECIMAL(38,6))) AS DOUBLE) / count(TEC)
+         - CAST(sum(CAST(total_amt AS DECIMAL(38,6))) AS DOUBLE) / count(total_amt) AS diff
 FROM flagged WHERE TEC_diff = 0
 GROUP BY IM
 ORDER BY diff DESC

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerline import tables
-from ledgerline.functions.values import BAD_DISTRICT, NATIONWIDE, sentinel_to_null
+from ledgerline.functions.values import BAD_DISTRICT, NATIONWIDE, decimal_sum, exact_sum, sentinel_to_null
 from ledgerline.operators.columns import col
 from ledgerline.operators.joins import join_by
 from ledgerline.operators.keys import compare_columns, count_by
@@ -230,7 +230,7 @@ def district_funding_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = long_amounts(_sheet(spark, tables_dir), keep=["IM", "KABKOT_ID", "Granularity"])
     rows = rows.filter((col("Granularity") == "District") & col("KABKOT_ID").isNotNull())
     per_code = rows.groupBy("KABKOT_ID").agg(
-        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n_rows"),
+        exact_sum("amount").alias("amount"), F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("IM").alias("n_mechanisms"),
     )
     layer = _district_layer(spark, tables_dir).select("OBJECTID", "KABKOT_ID", "KABKOT", "PROVINSI", "geometry")
@@ -248,7 +248,7 @@ def province_funding_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per province feature with the funding of rows naming that province, and geometry."""
     rows = long_amounts(_sheet(spark, tables_dir), keep=["IM", "Province"])
     per_prov = rows.groupBy("Province").agg(
-        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n_rows"),
+        exact_sum("amount").alias("amount"), F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("IM").alias("n_mechanisms"),
     )
     layer = tables.load_spatial(spark, tables_dir, tables.PROVINCE_LAYER)
@@ -266,12 +266,12 @@ def region_year_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Funding per region and year label; provinces matching no feature fall under a null region."""
     rows = long_amounts(_sheet(spark, tables_dir), keep=["Province"])
     per_prov = rows.groupBy("Province", "Fiscal_year").agg(
-        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n_rows")
+        decimal_sum("amount").alias("amount"), F.count(F.lit(1)).alias("n_rows")
     )
     regions = province_crosswalk(spark, tables_dir).select("PROVINSI", "Region", F.lit(True).alias("matched"))
     joined = join_by(per_prov, regions, [("Province", "PROVINSI")], "left", null_safe=False)
     return joined.groupBy("Region", "Fiscal_year").agg(
-        F.sum("amount").alias("amount"),
+        F.sum("amount").cast("double").alias("amount"),
         F.sum("n_rows").alias("n_rows"),
         F.coalesce(F.sum(F.when(col("matched").isNull(), col("n_rows"))), F.lit(0)).alias("n_unmatched_rows"),
     )

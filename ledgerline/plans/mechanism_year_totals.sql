@@ -7,5 +7,5 @@ WITH src AS (
   UNPIVOT INCLUDE NULLS (amount FOR Fiscal_year IN (FY13, FY14, FY15, FY16, FY17, FY18, FY19, FY20, fy21))
   WHERE amount IS NOT NULL AND NOT isnan(amount) AND amount <> 0
 )
-SELECT IM, Fiscal_year, sum(amount) AS amount, count(*) AS n_rows
+SELECT IM, Fiscal_year, CAST(sum(CAST(amount AS DECIMAL(38,6))) AS DOUBLE) AS amount, count(*) AS n_rows
 FROM long GROUP BY IM, Fiscal_year

@@ -20,7 +20,7 @@ WITH cells AS (
          count(*) OVER (PARTITION BY "column") AS cnt
   FROM v
 ), g AS (
-  SELECT "column", count(*) AS n, avg(x) AS mean, quantile_cont(x, 0.05) AS p05, quantile_cont(x, 0.1) AS p10, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, quantile_cont(x, 0.9) AS p90, quantile_cont(x, 0.95) AS p95,
+  SELECT "column", count(*) AS n, CAST(sum(CAST(x AS DECIMAL(38,6))) AS DOUBLE) / count(*) AS mean, quantile_cont(x, 0.05) AS p05, quantile_cont(x, 0.1) AS p10, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, quantile_cont(x, 0.9) AS p90, quantile_cont(x, 0.95) AS p95,
          sum(x * (2 * k - cnt - 1)) AS pair_sum
   FROM ranked GROUP BY "column"
 ), f AS (

@@ -7,7 +7,7 @@ WITH src AS (
   UNPIVOT INCLUDE NULLS (amount FOR Fiscal_year IN (FY13, FY14, FY15, FY16, FY17, FY18, FY19, FY20, fy21))
   WHERE amount IS NOT NULL AND NOT isnan(amount) AND amount <> 0
 )
-SELECT Partner, count(DISTINCT IM) AS n_mechanisms, sum(amount) AS amount,
+SELECT Partner, count(DISTINCT IM) AS n_mechanisms, CAST(sum(CAST(amount AS DECIMAL(38,6))) AS DOUBLE) AS amount,
        count(DISTINCT CASE WHEN Province <> 'NATIONWIDE' THEN Province END) AS n_provinces,
        bool_or(coalesce(Granularity = 'Nationwide', false)) AS nationwide
 FROM long GROUP BY Partner

@@ -7,7 +7,7 @@ WITH src AS (
   UNPIVOT INCLUDE NULLS (amount FOR Fiscal_year IN (FY13, FY14, FY15, FY16, FY17, FY18, FY19, FY20, fy21))
   WHERE amount IS NOT NULL AND NOT isnan(amount) AND amount <> 0
 ), per_prov AS (
-  SELECT Province, sum(amount) AS amount, count(*) AS n_rows, count(DISTINCT IM) AS n_mechanisms
+  SELECT Province, CAST(sum(CAST(amount AS DECIMAL(38,6))) AS DOUBLE) AS amount, count(*) AS n_rows, count(DISTINCT IM) AS n_mechanisms
   FROM long GROUP BY Province
 )
 SELECT g.OBJECTID, g.PROVINSI, g.Region, coalesce(p.amount, 0) AS amount,

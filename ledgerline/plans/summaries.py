@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerline import tables
-from ledgerline.functions.values import NATIONWIDE, fiscal_year_number
+from ledgerline.functions.values import NATIONWIDE, exact_sum, fiscal_year_number
 from ledgerline.operators.columns import col
 from ledgerline.operators.joins import join_by
 from ledgerline.operators.keys import count_by, count_groups, weighted_tally
@@ -39,7 +39,7 @@ def mechanism_year_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum of non-zero amounts and long-row count per mechanism and year label."""
     rows = long_amounts(_sheet(spark, tables_dir), keep=["IM"])
     return rows.groupBy("IM", "Fiscal_year").agg(
-        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n_rows")
+        exact_sum("amount").alias("amount"), F.count(F.lit(1)).alias("n_rows")
     )
 
 
@@ -47,7 +47,7 @@ def province_year_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Funding, long rows and mechanisms per province, year label and level."""
     rows = long_amounts(_sheet(spark, tables_dir), keep=["IM", "Province", "Granularity"])
     return rows.groupBy("Province", "Fiscal_year", "Granularity").agg(
-        F.sum("amount").alias("amount"),
+        exact_sum("amount").alias("amount"),
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("IM").alias("n_mechanisms"),
     )
@@ -57,7 +57,7 @@ def sector_year_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Funding, long rows and mechanisms per sector and year label."""
     rows = long_amounts(_sheet(spark, tables_dir), keep=["IM", "Sector"])
     return rows.groupBy("Sector", "Fiscal_year").agg(
-        F.sum("amount").alias("amount"),
+        exact_sum("amount").alias("amount"),
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("IM").alias("n_mechanisms"),
     )
@@ -68,7 +68,7 @@ def partner_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = long_amounts(_sheet(spark, tables_dir), keep=["IM", "Partner", "Province", "Granularity"])
     return rows.groupBy("Partner").agg(
         F.count_distinct("IM").alias("n_mechanisms"),
-        F.sum("amount").alias("amount"),
+        exact_sum("amount").alias("amount"),
         F.count_distinct(_named_province()).alias("n_provinces"),
         _any(_flag("Nationwide") == 1).alias("nationwide"),
     )
@@ -140,7 +140,7 @@ def top_districts_by_funding(spark: SparkSession, tables_dir: str, k: int = 20)
     """
     rows = long_amounts(_sheet(spark, tables_dir), keep=["KABKOT_ID", "Granularity"])
     rows = rows.filter((_flag("District") == 1) & col("KABKOT_ID").isNotNull())
-    per_code = rows.groupBy("KABKOT_ID").agg(F.sum("amount").alias("amount"))
+    per_code = rows.groupBy("KABKOT_ID").agg(exact_sum("amount").alias("amount"))
     top = per_code.orderBy(F.desc("amount"), F.asc("KABKOT_ID")).limit(k)
     layer = tables.load(spark, tables_dir, tables.DISTRICT_LAYER)
     names = layer.filter(col("KABKOT_ID").isNotNull()).groupBy("KABKOT_ID").agg(F.min("KABKOT").alias("KABKOT"))

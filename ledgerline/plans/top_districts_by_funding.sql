@@ -7,7 +7,7 @@ WITH src AS (
   UNPIVOT INCLUDE NULLS (amount FOR Fiscal_year IN (FY13, FY14, FY15, FY16, FY17, FY18, FY19, FY20, fy21))
   WHERE amount IS NOT NULL AND NOT isnan(amount) AND amount <> 0
 ), per_code AS (
-  SELECT KABKOT_ID, sum(amount) AS amount FROM long
+  SELECT KABKOT_ID, CAST(sum(CAST(amount AS DECIMAL(38,6))) AS DOUBLE) AS amount FROM long
   WHERE Granularity = 'District' AND KABKOT_ID IS NOT NULL GROUP BY KABKOT_ID
 ), top AS (
   SELECT *, CAST(row_number() OVER (ORDER BY amount DESC, KABKOT_ID) AS INTEGER) AS rank FROM per_code
