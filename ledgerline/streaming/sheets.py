@@ -104,15 +104,9 @@ def start_mechanism_totals(rows: DataFrame, output: str, checkpoint: str, once:
 def latest_by_key(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
     """Rows of the latest micro-batch per key: the newest snapshot plus the updates after it."""
     updates = spark.read.parquet(folder)
-    try:
-        snapshots = spark.read.parquet(f"{folder}/_snapshot")
-        last = snapshots.agg(F.max("batch")).first()[0]
-    except Exception as e:  # no snapshot has been written yet
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e).lower():
-            raise
-        last = None
+    base, last = _latest_snapshot(spark, folder)
     if last is not None:
-        base = snapshots.filter(F.col("batch") == last).drop("batch").withColumn("batch", F.lit(last).cast("int"))
+        base = base.withColumn("batch", F.lit(last).cast("int"))
         updates = base.unionByName(updates.filter(F.col("batch") > last).withColumn("batch", F.col("batch").cast("int")))
     newest = updates.groupBy(*keys).agg(F.max("batch").alias("batch"))
     return updates.join(newest, keys + ["batch"], "left_semi").drop("batch")
@@ -126,27 +120,58 @@ def mechanism_totals_table(spark: SparkSession, folder: str) -> DataFrame:
     return current.select("IM", "n_rows", total.alias("total_amt"), "tec_min", "tec_max", agrees.alias("agrees"))
 
 
-def start_load_volume(rows: DataFrame, output: str, checkpoint: str, once: bool = True):
+def start_load_volume(rows: DataFrame, output: str, checkpoint: str, once: bool = True,
+                      compact_every: int = COMPACT_EVERY):
     """Record load counts per (file, load time) for every micro-batch, idempotently.
 
     Lateness is relative to the earliest load of the same file, which a
     late-arriving early row can still move, so months are summarised from
     these counts when read (``load_volume_table``) rather than frozen.
+    Every ``compact_every`` batches the counts so far are summed into a
+    snapshot that readers start from.
     """
     counts = rows.select("source_file", "loaded_at")
 
     def write(batch: DataFrame, batch_id: int):
         agg = batch.groupBy("source_file", "loaded_at").agg(F.count(F.lit(1)).alias("n"))
         agg.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            load_counts(batch.sparkSession, output).write.mode("overwrite").parquet(
+                f"{output}/_snapshot/batch={batch_id}")
 
     writer = counts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if once else writer
     return _run(writer.start(), once)
 
 
+def _latest_snapshot(spark: SparkSession, folder: str):
+    """(snapshot rows, batch id) of the newest snapshot under ``folder``, or (None, None)."""
+    try:
+        snapshots = spark.read.parquet(f"{folder}/_snapshot")
+        last = snapshots.agg(F.max("batch")).first()[0]
+    except Exception as e:  # no snapshot has been written yet
+        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e).lower():
+            raise
+        return None, None
+    if last is None:
+        return None, None
+    return snapshots.filter(F.col("batch") == last).drop("batch"), last
+
+
+def load_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per (file, load time) over all micro-batches: the newest snapshot plus later batches."""
+    updates = spark.read.parquet(folder)
+    base, last = _latest_snapshot(spark, folder)
+    if last is not None:
+        updates = base.unionByName(updates.filter(F.col("batch") > last).drop("batch"))
+    else:
+        updates = updates.drop("batch")
+    return updates.groupBy("source_file", "loaded_at").agg(F.sum("n").alias("n"))
+
+
 def load_volume_table(spark: SparkSession, folder: str) -> DataFrame:
     """Per month of load time: rows, distinct files and rows loaded late for their file."""
-    loads = spark.read.parquet(folder).drop("batch")
+    loads = load_counts(spark, folder)
     first = loads.groupBy("source_file").agg(F.min("loaded_at").alias("first_loaded"))
     loads = join_by(loads, first, ["source_file"], "inner", null_safe=False)
     late = col("loaded_at") > col("first_loaded") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(LATE_AFTER_SECONDS))

@@ -125,3 +125,18 @@ def test_mechanism_totals_with_snapshots(spark, sheet_parts):
     got = sheets.mechanism_totals_table(spark, out).collect()
     want = duck(os.path.dirname(src)).execute(reference_sql("streaming_mechanism_totals")).fetchall()
     assert diff_rows(got, want) == []
+
+
+def test_load_volume_with_snapshots(spark, sheet_parts):
+    src, folder, files, schema = sheet_parts
+    run = fresh(folder, "volume_snapshots")
+    os.makedirs(f"{run}/all")
+    for n in range(6):
+        shutil.copy(f"{folder}/all/{files[n]}", f"{run}/all/{files[n]}")
+    out, ckpt = f"{run}/out", f"{run}/ckpt"
+    feed(run, files, [0, 1, 2, 3, 4, 5])
+    sheets.start_load_volume(sheets.sheet_stream(spark, f"{run}/incoming", schema, 1), out, ckpt, compact_every=2)
+    assert os.path.isdir(f"{out}/_snapshot")
+    got = sheets.load_volume_table(spark, out).collect()
+    want = duck(os.path.dirname(src)).execute(reference_sql("load_volume_by_month")).fetchall()
+    assert diff_rows(got, want) == []
