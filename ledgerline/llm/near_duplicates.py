@@ -209,3 +209,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> Dat
             F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"),
         )
     )
+
+
+def one_per_group(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates and of each repeated id."""
+    dropped = staged(near_duplicates(docs, **options).filter("NOT kept").select("doc_id"), "dropped")
+    rest = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    repeated = staged(
+        docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id"),
+        "repeated-ids",
+    )
+    single = rest.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    several = rest.join(repeated, "doc_id", "left_semi").select(*docs.columns)
+    return single.unionByName(several.dropDuplicates(["doc_id"]))

@@ -18,13 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ["email", "ip", "card", "phone"]
+USER = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 PATTERNS = {
-    "email": re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 SIGNAL = re.compile(r"[@0-9]")
+# Texts worth training on: they hold an address or enough digits in a row.
+LIKELY = r"@[A-Za-z0-9-]+\.|[0-9]\.[0-9]+\.[0-9]|[0-9]([ ().-]{0,2}[0-9]){8}"
 
 
 def _luhn(digits: str) -> bool:
@@ -35,8 +38,6 @@ def _luhn(digits: str) -> bool:
 
 
 def _valid(kind: str, found: str) -> bool:
-    if kind == "email":
-        return True
     if kind == "ip":
         return all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in found.split("."))
     digits = re.sub(r"[^0-9]", "", found)
@@ -45,15 +46,27 @@ def _valid(kind: str, found: str) -> bool:
     return 9 <= len(digits) <= 15
 
 
+def _emails(text: str) -> list[tuple[int, int]]:
+    """Addresses, searched from each @ backwards so that long words cost no more than short ones."""
+    found, last = [], 0
+    for m in DOMAIN.finditer(text):
+        start = m.start()
+        while start > last and text[start - 1] in USER:
+            start -= 1
+        if start < m.start():
+            found.append((start, m.end()))
+            last = m.end()
+    return found
+
+
 def rule_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind number, start, end) of every valid pattern match, by kind and start."""
     if not SIGNAL.search(text):
         return []
-    return [
-        (k, m.start(), m.end())
-        for k, kind in enumerate(KINDS)
-        if kind != "email" or "@" in text
-        for m in PATTERNS[kind].finditer(text)
+    return [(0, a, b) for a, b in _emails(text)] + [
+        (KINDS.index(kind), m.start(), m.end())
+        for kind, pattern in PATTERNS.items()
+        for m in pattern.finditer(text)
         if _valid(kind, m.group())
     ]
 
@@ -90,7 +103,7 @@ def _logsum(x, axis):
 class Tagger:
     """Bidirectional LSTM over character classes with a linear-chain CRF on top."""
 
-    def __init__(self, hidden: int = 16, seed: int = 5):
+    def __init__(self, hidden: int = 12, seed: int = 5):
         rng = np.random.default_rng(seed)
         self.hidden = hidden
         self.p = {"out": rng.normal(0, 0.2, (2 * hidden, N_TAGS)), "bias": np.zeros(N_TAGS),
@@ -164,7 +177,7 @@ class Tagger:
         self._learn(codes, "b", steps_b, d_states[:, :, self.hidden :], grads)
         return float((total - gold).mean()), {k: g / batch for k, g in grads.items()}
 
-    def fit(self, codes, tags, steps=250, batch=64, rate=0.02, seed=5):
+    def fit(self, codes, tags, steps=150, batch=48, rate=0.02, seed=5):
         """Adam on random batches of windows (window, time)."""
         rng = np.random.default_rng(seed)
         mean = {k: np.zeros_like(v) for k, v in self.p.items()}
@@ -197,7 +210,7 @@ class Tagger:
         return tags.T
 
 
-WINDOW, STEP = 96, 48
+WINDOW, STEP = 64, 32
 
 
 def windows(text: str) -> list[int]:
@@ -247,6 +260,8 @@ def _plausible(kind: int, found: str) -> bool:
     if KINDS[kind] == "email":
         return "@" in found[1:-1] and not re.search(r"\s", found)
     least, most = {"ip": (4, 12), "card": (13, 19), "phone": (9, 15)}[KINDS[kind]]
+    if KINDS[kind] == "card" and not _luhn(re.sub(r"[^0-9]", "", found)):
+        return False
     return least <= digits <= most and found[-1].isdigit() and not re.search(r"[^\W\d_]", found)
 
 
@@ -270,9 +285,9 @@ def fit_tagger(docs: DataFrame, max_texts: int = 2000, **training) -> Tagger:
         return pd.Series(rows)
 
     chosen = (
-        docs.select(F.col("text")).filter(F.col("text").rlike(r"@|\+[0-9]|[0-9][ .-]?[0-9]"))
-        .select(F.xxhash64("text").alias("order"), labelled("text").alias("rows"))
-        .filter("size(rows) > 0").orderBy("order", "rows").limit(max_texts).collect()
+        docs.select("text", F.xxhash64("text").alias("order")).filter(F.col("text").rlike(LIKELY))
+        .dropDuplicates(["order"]).orderBy("order").limit(max_texts)
+        .select("order", labelled("text").alias("rows")).orderBy("order").collect()
     )
     rows = np.array([w for r in chosen for w in r["rows"]], np.int64)
     tagger = Tagger()

@@ -168,13 +168,7 @@ def fit_examples(
     return ExampleIndex([(r["id"], {c["term"]: c["n"] for c in r["counts"]}, r["label"]) for r in rows], idf, k)
 
 
-def score_toxicity(docs: DataFrame, index: ExampleIndex, threshold: float = 0.5) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``score``, ``predicted`` and ``evidence`` (example ids).
-
-    Texts without a telling term, null and empty ones included, get the
-    label's rate among such examples; without any examples that is 0.
-    Repeated rows get equal scores; other columns are ignored.
-    """
+def _scorer(docs: DataFrame, index: ExampleIndex):
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     @F.pandas_udf("score double, evidence array<long>")
@@ -189,6 +183,21 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, threshold: float = 0.5)
             rows.append(known[key])
         return pd.DataFrame(rows, columns=["score", "evidence"])
 
-    return docs.select("doc_id", score(F.coalesce("text", F.lit(""))).alias("s")).select(
+    return score(F.coalesce("text", F.lit("")))
+
+
+def score_toxicity(docs: DataFrame, index: ExampleIndex, threshold: float = 0.5) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``score``, ``predicted`` and ``evidence`` (example ids).
+
+    Texts without a telling term, null and empty ones included, get the
+    label's rate among such examples; without any examples that is 0.
+    Repeated rows get equal scores; other columns are ignored.
+    """
+    return docs.select("doc_id", _scorer(docs, index).alias("s")).select(
         "doc_id", "s.score", (F.col("s.score") >= threshold).cast("int").alias("predicted"), "s.evidence"
     )
+
+
+def drop_toxic(docs: DataFrame, index: ExampleIndex, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, unchanged."""
+    return docs.filter(_scorer(docs, index)["score"] < threshold)
