@@ -13,8 +13,6 @@ ranked inside each range, and offset by the counts of the ranges below.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -115,27 +113,7 @@ def value_extremes(df: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def _bucket_of(bounds: dict[str, list[float]]):
-    """Pandas UDF giving each value the index of its range among sorted bounds (binary search).
-
-    Only columns with more distinct values than fit one ordered window
-    partition are split; the bounds are at most 1023 per column.
-    """
-    arrays = {k: np.asarray(v, dtype="float64") for k, v in bounds.items()}
-
-    @F.pandas_udf("int")
-    def bucket(column: pd.Series, x: pd.Series) -> pd.Series:
-        out = np.zeros(len(x), dtype="int32")
-        for name, idx in column.groupby(column).groups.items():
-            edges = arrays.get(name)
-            if edges is not None and len(edges):
-                out[np.asarray(idx)] = np.searchsorted(edges, x.loc[idx].to_numpy(), side="left")
-        return pd.Series(out, index=x.index)
-
-    return bucket
-
-
-def numeric_profile(df: DataFrame, columns: list[str] | None = None, values_per_range: int = 200_000) -> DataFrame:
+def numeric_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per numeric column: count, mean, seven exact quantiles, Gini mean difference, information index.
 
     Quantiles interpolate between order statistics: with ``h = (n-1)p`` the
@@ -154,31 +132,18 @@ def numeric_profile(df: DataFrame, columns: list[str] | None = None, values_per_
     cells = df.select(*[col(c).cast("double").alias(c) for c in columns]).unpivot(
         [], [col(c) for c in columns], "column", "x"
     ).filter(col("x").isNotNull() & ~F.isnan("x"))
-    counts = reliable_checkpoint(cells.groupBy("column", "x").agg(F.count(F.lit(1)).alias("f")))
-
-    distinct = counts.groupBy("column").agg(F.count(F.lit(1)).alias("d")).collect()
-    ranges = {r["column"]: min(1024, -(-r["d"] // values_per_range)) for r in distinct}
-    split = {c: k for c, k in ranges.items() if k > 1}
-    if split:
-        edges = counts.join(F.broadcast(spark.createDataFrame(list(split.items()), "column string, k int")), "column")
-        edges = edges.groupBy("column").agg(
-            F.percentile_approx("x", [i / 1024 for i in range(1, 1024)], 10240).alias("edges")
-        )
-        bounds = {}
-        for r in edges.collect():
-            k, cuts = split[r["column"]], r["edges"]
-            step = 1024 / k
-            bounds[r["column"]] = sorted({cuts[int(round(i * step)) - 1] for i in range(1, k)})
-        ranged = counts.withColumn("r", _bucket_of(bounds)(col("column"), col("x")))
-    else:
-        ranged = counts.withColumn("r", F.lit(0))
+    counts = cells.groupBy("column", "x").agg(F.count(F.lit(1)).alias("f"))
+    # Sorted ranges of values; the checkpoint fixes which range a value is in.
+    ranged = reliable_checkpoint(
+        counts.repartitionByRange("column", "x").withColumn("r", F.spark_partition_id())
+    )
     per_range = ranged.groupBy("column", "r").agg(F.sum("f").alias("rf"))
     offsets = per_range.withColumn(
         "offset",
         F.sum("rf").over(Window.partitionBy("column").orderBy("r").rowsBetween(Window.unboundedPreceding, -1)),
     ).select("column", "r", F.coalesce(col("offset"), F.lit(0)).alias("offset"))
     inside = Window.partitionBy("column", "r").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    # offsets: one row per column and range, at most 1024 ranges per column.
+    # offsets: one row per column and range.
     ranked = reliable_checkpoint(ranged.join(F.broadcast(offsets), ["column", "r"]).withColumn(
         "c", col("offset") + F.sum("f").over(inside) - col("f")
     ))
@@ -191,7 +156,7 @@ def numeric_profile(df: DataFrame, columns: list[str] | None = None, values_per_
     )
     stats = sums.select(
         "column", "n", (col("sx") / col("n")).alias("mean"),
-        F.when(col("n") >= 2, 2 * (col("sxc") - col("n") * col("sx")) / (col("n") * (col("n") - 1))).alias("gmd"),
+        F.when(col("n") >= 2, 2 * (col("sxc") - col("n") * col("sx")) / (col("n").cast("double") * (col("n") - 1))).alias("gmd"),
         F.when(col("n") >= 2, (1 - col("f3") / F.pow(col("n").cast("double"), 3))
                / (1 - 1 / F.pow(col("n").cast("double"), 2))).alias("info"),
     )

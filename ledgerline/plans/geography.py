@@ -7,8 +7,8 @@ name), list what does not match, and attach boundary attributes and
 geometry to the long rows for mapping.
 
 Layers are dimension tables of a country's districts; the sheet side is
-always aggregated to one row per key before it meets a layer, and a layer
-is broadcast only after its measured size (geometry included) is checked.
+always aggregated to one row per key before it meets a layer. Whether a
+layer is broadcast is left to Spark's size threshold.
 """
 
 from __future__ import annotations

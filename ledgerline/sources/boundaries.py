@@ -54,7 +54,10 @@ def sidecar_files(listing: DataFrame) -> DataFrame:
 
 
 def _texts(files: DataFrame, ext: str, name: str) -> DataFrame:
-    return files.filter(F.col("ext") == ext).select("layer", F.decode("content", "UTF-8").alias(name))
+    """Text of each ``ext`` file: UTF-8, or Latin-1 where its bytes are not valid UTF-8."""
+    text = F.col("content").cast("string")
+    tolerant = F.when(F.is_valid_utf8(text), text).otherwise(F.decode("content", "ISO-8859-1"))
+    return files.filter(F.col("ext") == ext).select("layer", tolerant.alias(name))
 
 
 def _dbf_decoder():

@@ -72,7 +72,7 @@ def _decode_file(path, mtime, content, sheet_name):
     try:
         date1904, sheet = xlsx.read_sheet(content, sheet_name)
     except xlsx.CorruptWorkbook as e:
-        emit(kind="file", path=path, modificationTime=mtime, status="corrupt", error=str(e)[:500])
+        emit(kind="file", path=path, modificationTime=mtime, status="corrupt", error=str(e))
         return cols
     if sheet is None:
         emit(kind="file", path=path, modificationTime=mtime, status="no_sheet", date1904=date1904)

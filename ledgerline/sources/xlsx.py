@@ -18,7 +18,10 @@ import datetime as dt
 import io
 import posixpath
 import re
+import lzma
+import struct
 import zipfile
+import zlib
 from xml.etree import ElementTree as ET
 
 MAIN_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -149,12 +152,19 @@ def _cell_value(c, strings: list[str]):
         return _clean_text(raw)
 
 
+# What reading a damaged, encrypted (RuntimeError) or unusually compressed workbook raises.
+DAMAGE = (
+    zipfile.BadZipFile, zlib.error, lzma.LZMAError, ET.ParseError, EOFError, OSError, LookupError, ValueError,
+    AttributeError, TypeError, RuntimeError, NotImplementedError, OverflowError, struct.error,
+)
+
+
 def open_workbook(content: bytes):
     """(zip file, sheet parts, shared strings part, 1904 flag); raises CorruptWorkbook."""
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         sheets, shared, date1904 = _parts(zf)
-    except (zipfile.BadZipFile, ET.ParseError, EOFError, OSError, ValueError) as e:
+    except DAMAGE as e:
         raise CorruptWorkbook(str(e)) from e
     return zf, sheets, shared, date1904
 
@@ -182,7 +192,7 @@ def read_sheet(content: bytes, sheet_name: str):
                 cells[pos] = _cell_value(c, strings)
             rows.append((number, cells))
             elem.clear()
-    except (zipfile.BadZipFile, ET.ParseError, EOFError, OSError, KeyError, IndexError, ValueError) as e:
+    except DAMAGE as e:
         raise CorruptWorkbook(str(e)) from e
     return date1904, Sheet(date1904, rows)
 

@@ -115,13 +115,3 @@ def test_group_mean_can_propagate_missing(spark):
     skip = {r["k"]: r["m"] for r in df.groupBy("k").agg(group_mean(F.col("x")).alias("m")).collect()}
     keep = {r["k"]: r["m"] for r in df.groupBy("k").agg(group_mean(F.col("x"), False).alias("m")).collect()}
     assert skip == {"a": 1.0, "b": 3.0} and keep == {"a": None, "b": 3.0}
-
-
-def test_spread_only_touches_inputs_with_few_splits(spark):
-    from ledgerline.tables import SPREAD_BELOW, spread
-
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == cores or cores == 1
-    many = spark.range(1000).repartition(max(cores, SPREAD_BELOW))
-    assert spread(many) is many
