@@ -132,7 +132,7 @@ def test_chat_round_trip():
 
 def test_personal_data_rules():
     # Made-up addresses and numbers.
-    text = "x a@b.c_d@e.fr 1.2.3.4 1.2.3.999 4111 1111 1111 1111 +49 (30) 1234-567"
+    text = "x a@b.c_d@e.fr 1.2.3.4 1.2.3.999 or 4111 1111 1111 1111 +49 (30) 1234-567"
     found = [(pii.KINDS[k], text[a:b]) for k, a, b in pii.rule_spans(text)]
     assert found == [
         ("email", "a@b.c"),
