@@ -10,8 +10,9 @@ false meetings; the exact similarity of the full shingle sets decides.
 
 Lists are never expanded into all pairs. Texts with equal sets are one
 node. Every node of a list is first compared with the list's least node
-only; after that, just the nodes of a list that are still in different
-components are compared with each other.
+only. After that, just the nodes of a list that are still in different
+components are compared with each other, without those that have too many
+shingles of their own to be similar to any other.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from ledgerline.llm.staging import staged
 
 SKETCH = 32
 RUN = 3
+SALTS = 8  # parts into which the larger side of a list is split
 SIGN = np.uint64(1 << 63)
 
 
@@ -133,6 +135,65 @@ def components(edges: DataFrame) -> DataFrame:
         links = after
 
 
+def _mixed(lists: DataFrame) -> DataFrame:
+    """The rows of those ``lists`` whose nodes have several labels, with the least label as ``first``."""
+    found = lists.groupBy("run").agg(F.min("label").alias("first"), F.max("label").alias("last"))
+    return lists.join(found.filter("first <> last").select("run", "first"), "run")
+
+
+def _private_shingles(lists: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """How many shingles of a node (``node``, ``n``) no other node of the ``lists`` has: ``private``."""
+
+    @F.pandas_udf("array<long>")
+    def shingles(found: pd.Series) -> pd.Series:
+        hashes = WordHashes()
+        return pd.Series([shingle_hashes(words(t), width, hashes).view(np.int64) for t in found])
+
+    nodes = lists.select("node", "n").distinct()
+    return (
+        nodes.join(texts.withColumnRenamed("doc_id", "node"), "node")
+        .select("node", "n", F.explode(shingles("text")).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count(F.lit(1)).alias("nodes"), F.min(F.struct("node", "n")).alias("owner"))
+        .filter("nodes = 1")
+        .groupBy("owner")
+        .agg(F.count(F.lit(1)).alias("private"))
+        .select("owner.*", "private")
+    )
+
+
+def _open_pairs(lists: DataFrame, private: DataFrame, threshold: int) -> DataFrame:
+    """Pairs of a list that have different labels and may be similar, each pair once.
+
+    A node shares at most its shingles that are not private. Those that
+    cannot reach the threshold with any size in their list leave it first,
+    such as the copies that were edited most.
+    """
+    rows = lists.drop("first").join(private, ["node", "n"], "left").withColumn(
+        "common", F.col("n") - F.coalesce("private", F.lit(0))
+    )
+    least = rows.groupBy("run").agg(F.min("n").alias("low"))
+    union = F.greatest(F.col("n"), F.col("n") + F.col("low") - F.col("common"))
+    able = rows.join(least, "run").filter(F.col("common") * 100 >= union * threshold)
+    able = staged(_mixed(able.drop("low", "private")), "able-nodes")
+    # One side leaves out the list's first component, usually by far the largest.
+    spread = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    a = able.filter("label <> first").withColumn("salt", spread).alias("a")
+    b = able.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(SALTS)).cast("int")).alias("b")
+    shared = F.least("a.common", "b.common")
+    return a.join(
+        b,
+        (F.col("a.run") == F.col("b.run"))
+        & (F.col("a.salt") == F.col("b.salt"))
+        & (F.col("a.label") != F.col("b.label"))
+        & ((F.col("b.label") == F.col("b.first")) | (F.col("a.node") > F.col("b.node")))
+        & (shared * 100 >= (F.col("a.n") + F.col("b.n") - shared) * threshold)
+        # Runs are sorted: of all lists with both nodes, only the first compares them.
+        & (F.get(F.array_intersect("a.runs", "b.runs"), F.lit(0)) == F.col("a.run"))
+        & _plausible(threshold),
+    ).select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``threshold`` percent.
 
@@ -171,26 +232,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> Dat
     linked = staged(_verified(near_hubs, texts, width, threshold), "hub-links")
     labels = components(linked)
 
-    # Lists whose nodes are still in several components, with those nodes' sketches.
+    # Lists whose nodes are still in several components.
     labelled = lists.join(labels, "node", "left").select(
         "run", "node", F.coalesce("label", "node").alias("label")
     )
-    mixed = (
-        labelled.groupBy("run").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x <> y")
+    open_lists = staged(
+        _mixed(labelled).join(classes.select("node", "n", "sketch", "runs"), "node"), "open-lists"
     )
-    open_lists = staged(labelled.join(mixed.select("run"), "run").join(nodes, "node"), "open-lists")
-    a, b = open_lists.alias("a"), open_lists.alias("b")
-    rest = (
-        a.join(
-            b,
-            (F.col("a.run") == F.col("b.run"))
-            & (F.col("a.node") > F.col("b.node"))
-            & (F.col("a.label") != F.col("b.label"))
-            & _plausible(threshold),
-        )
-        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-        .distinct()
-        .join(near_hubs, ["a", "b"], "left_anti")
+    rest = _open_pairs(open_lists, _private_shingles(open_lists, texts, width), threshold).join(
+        near_hubs, ["a", "b"], "left_anti"
     )
     more = staged(_verified(staged(rest, "open-pairs"), texts, width, threshold), "open-links")
 
