@@ -60,6 +60,8 @@ JOBS = {
     "column_profile": profiling.column_profile,
     "numeric_profile": profiling.numeric_profile,
     "value_extremes": profiling.value_extremes,
+    "value_frequencies": profiling.value_frequencies,
+    "late_load_report": quality.late_load_report,
     # Raw deliveries.
     "ingest_workbooks": workbook_jobs.ingest_workbooks,
     "workbook_inventory": workbook_jobs.workbook_inventory_job,

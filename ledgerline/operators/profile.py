@@ -113,6 +113,24 @@ def value_extremes(df: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def value_frequencies(df: DataFrame, max_distinct: int = 20) -> DataFrame:
+    """Every present value, with its rows and share, of columns with at most ``max_distinct`` values.
+
+    A one-pass estimate first leaves out columns that surely have more, so
+    long or unique texts are never shuffled; exact counts decide the rest.
+    """
+    present = [F.when(~is_missing(col(f.name), f.dataType), col(f.name)) for f in df.schema.fields]
+    estimates = df.agg(*[F.approx_count_distinct(c).alias(str(i)) for i, c in enumerate(present)]).first()
+    few = [c for c, n in zip(df.columns, estimates) if n <= 2 * max_distinct + 10]
+    counts = value_counts(df.select(*map(col, few))) if few else value_counts(df.limit(0))
+    totals = counts.groupBy("column").agg(F.sum("freq").alias("n"), F.count(F.lit(1)).alias("n_distinct"))
+    # totals: one row per column.
+    return counts.join(F.broadcast(totals.filter(col("n_distinct") <= max_distinct)), "column").select(
+        "column", col("num").alias("value_num"), col("text").alias("value_text"), "freq",
+        (col("freq") / col("n")).alias("proportion"),
+    )
+
+
 def numeric_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per numeric column: count, mean, seven exact quantiles, Gini mean difference, information index.
 

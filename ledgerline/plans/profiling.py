@@ -25,3 +25,8 @@ def numeric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def value_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five lowest and five highest distinct values of every sheet column, with frequencies."""
     return profile.value_extremes(_sheet(spark, tables_dir))
+
+
+def value_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full frequency table of every sheet column with at most 20 distinct values."""
+    return profile.value_frequencies(_sheet(spark, tables_dir))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline import tables
 from ledgerline.functions.values import BAD_DISTRICT, LEVELS
 from ledgerline.operators.columns import col, year_column_table, year_columns
+from ledgerline.operators.joins import attach_small
 from ledgerline.operators.reshape import unpivot_years as unpivot
 from ledgerline.session import run_folder
 from ledgerline.sources.csv_export import export_csv
@@ -123,3 +124,23 @@ def sheet_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("sheet_row").alias("max_sheet_row"),
     )
 
+
+def late_rows(sheet: DataFrame, days: int = 30) -> DataFrame:
+    """Per file and month, the rows loaded more than ``days`` days after the file's first load."""
+    rows = sheet.select(*ROW_ID, "IM")
+    first = rows.groupBy("source_file").agg(F.min("loaded_at").alias("first_loaded"))
+    late = attach_small(rows, first, ["source_file"], salt_by=ROW_ID).filter(
+        col("loaded_at") > col("first_loaded") + F.expr(f"INTERVAL '{days}' DAY")
+    )
+    return late.groupBy(
+        "source_file", F.trunc(col("loaded_at").cast("date"), "month").alias("month"), "first_loaded"
+    ).agg(
+        F.count(F.lit(1)).alias("n_late"),
+        F.count_distinct("IM").alias("n_mechanisms"),
+        F.array_sort(F.collect_set("sheet_row")).alias("sheet_rows"),
+    )
+
+
+def late_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows loaded more than 30 days after their file's first load, so late corrections can be reviewed."""
+    return late_rows(_sheet(spark, tables_dir))
