@@ -1,17 +1,20 @@
 """Toxicity scores from the nearest labelled examples.
 
-Examples are TF-IDF vectors over the terms that speak for the label, in
-an inverted index whose postings are cut into blocks with the largest
-weight of each. A query visits blocks from the highest bound down and
-stops when no block can hold a nearer example, so the neighbours are
-exact. Their votes, weighted by similarity, are calibrated on the
-examples themselves, each scored without its own vote.
+Examples are TF-IDF vectors over all terms of their texts, in an inverted
+index. A term weighs more the more surely its texts carry the label, so
+that a few telling words decide over the rest of a long text. Every
+document is compared with every example that shares a term with it, so the
+neighbours are exact. Their votes, weighted by similarity, are calibrated
+on the examples themselves, each scored without its own vote.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
+from collections.abc import Iterable
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -21,67 +24,108 @@ from pyspark.sql import functions as F
 from ledgerline.llm.staging import staged
 
 TERM = re.compile(r"[^\W\d_]+")
-BLOCK = 128
+# So many of the commonest terms are held as a dense matrix, the others as lists.
+COMMON = 1024
+BATCH = 64
 
 
 class ExampleIndex:
     """Labelled example vectors with exact nearest-neighbour search."""
 
-    def __init__(self, examples: list[tuple[int, dict[str, int], int]], idf: dict[str, float], k: int):
-        self.idf, self.k = idf, k
-        spoken = [e for e in examples if e[1]]
-        silent = [label for _, counts, label in examples if not counts]
+    def __init__(self, examples: Iterable[tuple[int, dict[str, int], int]], weights: dict[str, float], k: int):
+        self.k = k
+        self.terms = {t: (i, w) for i, (t, w) in enumerate(weights.items())}
+        self.ids, labels, silent = [], [], []
+        sizes, terms, values = array("l"), array("i"), array("f")
+        for example, counts, label in examples:
+            if not counts:
+                silent.append(label)
+                continue
+            self.ids.append(example)
+            labels.append(label)
+            sizes.append(len(counts))
+            terms.extend(self.terms[t][0] for t in counts)
+            values.extend(self.vector(counts).values())
         self.silent_rate = float(np.mean(silent)) if silent else 0.0
-        self.ids = [e[0] for e in spoken]
-        self.labels = np.array([e[2] for e in spoken], float)
-        self.n_blocks = -(-len(spoken) // BLOCK)
-        lists: dict[str, dict[int, list]] = {t: {} for t in idf}
-        for at, (_, counts, _) in enumerate(spoken):
-            for term, weight in self.vector(counts).items():
-                lists[term].setdefault(at // BLOCK, []).append((at % BLOCK, weight))
-        self.postings, self.bounds = {}, {}
-        for term, blocks in lists.items():
-            self.bounds[term] = np.zeros(self.n_blocks)
-            self.postings[term] = {}
-            for block, entries in blocks.items():
-                places, weights = zip(*entries)
-                self.postings[term][block] = (np.array(places), np.array(weights))
-                self.bounds[term][block] = max(weights)
+        self.labels = np.array(labels, float)
+        self.rows = np.array(terms, np.int32), np.array(values, np.float32)
+        self.ends = np.concatenate([[0], np.cumsum(sizes)]).astype(int).tolist()
+        self._invert()
         self.votes, self.rates = np.array([0.0, 1.0]), np.array([0.0, 1.0])
-        if spoken:
-            self._calibrate([self.vote(e[1], skip=i)[0] for i, e in enumerate(spoken)])
+        if self.ids:
+            own = [self._row(i) for i in range(len(self.ids))]
+            found = self._nearest(own, k + 1)
+            self._calibrate(
+                [self._vote(p[p != i][:k], c[p != i][:k])[0] for i, (p, c) in enumerate(found)]
+            )
+
+    def __getstate__(self) -> dict:
+        """Only the rows are sent to executors; each inverts them again."""
+        inverted = {"column", "dense", "places", "values", "starts"}
+        return {name: value for name, value in self.__dict__.items() if name not in inverted}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self._invert()
+
+    def _invert(self) -> None:
+        terms, values = self.rows
+        places = np.repeat(np.arange(len(self.ids), dtype=np.int32), np.diff(self.ends))
+        found = np.bincount(terms, minlength=len(self.terms))
+        common = np.argsort(-found, kind="stable")[:COMMON]
+        self.column = np.full(len(found), -1)
+        self.column[common] = np.arange(len(common))
+        dense = self.column[terms] >= 0
+        self.dense = np.zeros((len(common), len(self.ids)), np.float32)
+        self.dense[self.column[terms[dense]], places[dense]] = values[dense]
+        terms, places, values = terms[~dense], places[~dense], values[~dense]
+        order = np.argsort(terms, kind="stable")
+        self.places, self.values = places[order], values[order]
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(terms, minlength=len(found)))])
+
+    def _row(self, example: int) -> tuple[np.ndarray, np.ndarray]:
+        at = slice(self.ends[example], self.ends[example + 1])
+        return self.rows[0][at], self.rows[1][at]
 
     def vector(self, counts: dict[str, int]) -> dict[str, float]:
-        raw = {t: (1 + np.log(n)) * self.idf[t] for t, n in counts.items()}
+        raw = {t: (1 + log(n)) * self.terms[t][1] for t, n in counts.items()}
         length = sum(v * v for v in raw.values()) ** 0.5
         return {t: v / length for t, v in raw.items()}
 
-    def nearest(self, counts: dict[str, int], skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the ``k`` nearest examples, ties by position."""
-        query = self.vector(counts)
-        bounds = sum(w * self.bounds[t] for t, w in query.items())
-        places, scores = np.empty(0, int), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(scores) == self.k and bounds[block] < scores[-1] - 1e-12):
-                break
-            found = np.zeros(BLOCK)
-            for term, weight in query.items():
-                if block in self.postings[term]:
-                    at, weights = self.postings[term][block]
-                    found[at] += weight * weights
-            at = np.flatnonzero(found)
-            at = at[at + block * BLOCK != skip]
-            places = np.concatenate([places, at + block * BLOCK])
-            scores = np.concatenate([scores, found[at]])
-            best = np.lexsort((places, -scores.round(12)))[: self.k]
-            places, scores = places[best], scores[best]
-        return places, scores
-
-    def vote(self, counts: dict[str, int], skip: int = -1) -> tuple[float, list[int]]:
-        places, scores = self.nearest(counts, skip)
+        return next(self._nearest([self._query(counts)], self.k))
+
+    def _query(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+        vector = self.vector(counts)
+        return np.array([self.terms[t][0] for t in vector], np.int64), np.array(list(vector.values()))
+
+    def _nearest(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int):
+        """Sums in single precision find the candidates, sums in double precision rank them."""
+        full = np.zeros(len(self.terms))
+        for first in range(0, len(queries), BATCH):
+            batch = queries[first : first + BATCH]
+            common = np.zeros((len(batch), len(self.dense)), np.float32)
+            for row, (terms, values) in zip(common, batch):
+                columns = self.column[terms]
+                row[columns[columns >= 0]] = values[columns >= 0]
+            for (terms, values), cosines in zip(batch, common @ self.dense):
+                starts, sizes = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
+                at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+                weights = np.repeat(values, sizes) * self.values[at]
+                cosines = cosines + np.bincount(self.places[at], weights, len(cosines))
+                least = np.partition(cosines, -k)[-k] - 1e-5 if len(cosines) > k else 0
+                places = np.flatnonzero(cosines >= least) if least > 0 else np.flatnonzero(cosines)
+                full[terms] = values
+                exact = np.array([full[t] @ v for t, v in map(self._row, places)])
+                full[terms] = 0
+                best = np.lexsort((places, -exact.round(12)))[:k]
+                yield places[best], exact[best]
+
+    def _vote(self, places: np.ndarray, cosines: np.ndarray) -> tuple[float, list[int]]:
         if not len(places):
             return self.silent_rate, []
-        vote = float(np.average(self.labels[places], weights=scores))
+        vote = float(np.average(self.labels[places], weights=cosines))
         return vote, [self.ids[p] for p in places[:3]]
 
     def _calibrate(self, votes: list[float]) -> None:
@@ -97,12 +141,14 @@ class ExampleIndex:
         self.votes = np.array([p[2] for p in pools])
         self.rates = np.array([(p[0] + 0.5) / (p[1] + 1) for p in pools])
 
-    def score(self, counts: dict[str, int]) -> tuple[float, list[int]]:
-        """Calibrated probability of the label, and the ids of the nearest examples."""
-        if not counts or not len(self.ids):
-            return self.silent_rate, []
-        vote, evidence = self.vote(counts)
-        return float(np.interp(vote, self.votes, self.rates)), evidence
+    def scores(self, texts: list[dict[str, int]]) -> list[tuple[float, list[int]]]:
+        """Per text: calibrated probability of the label, and the ids of the nearest examples."""
+        found = [(self.silent_rate, [])] * len(texts)
+        spoken = [i for i, counts in enumerate(texts) if counts]
+        for i, near in zip(spoken, self._nearest([self._query(texts[i]) for i in spoken], self.k)):
+            vote, evidence = self._vote(*near)
+            found[i] = float(np.interp(vote, self.votes, self.rates)), evidence
+        return found
 
 
 def _terms(text: str) -> list[str]:
@@ -112,15 +158,42 @@ def _terms(text: str) -> list[str]:
 def _term_counts(docs: DataFrame) -> DataFrame:
     def count(batches):
         for batch in batches:
+            counts = [Counter(_terms(t)) for t in batch["text"]]
             yield pd.DataFrame(
                 {
                     "id": batch["id"].array,
                     "label": batch["label"].array,
-                    "counts": [list(Counter(_terms(t)).items()) for t in batch["text"]],
+                    "content": batch["content"].array,
+                    "terms": [list(c) for c in counts],
+                    "counts": [list(c.values()) for c in counts],
                 }
             )
 
-    return docs.mapInPandas(count, "id long, label int, counts array<struct<term string, n long>>")
+    return docs.mapInPandas(
+        count, "id long, label int, content long, terms array<string>, counts array<int>"
+    )
+
+
+def _term_weights(counted: DataFrame) -> dict[str, float]:
+    """Weight of every term: its IDF, times one plus the odds that a text with it has the label.
+
+    The odds are those at the lower end of the rate's confidence interval,
+    so they are near 0 for terms of few texts. Copies of a text count once.
+    """
+    texts = counted.groupBy("content").agg(F.max("label").alias("label"), F.first("terms").alias("terms"))
+    total = counted.select("content").distinct().count()
+    found = (
+        texts.select("label", F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("hits"))
+        .withColumn("p", F.col("hits") / F.col("n"))
+        # Wilson interval of two deviations.
+        .withColumn("rate", F.expr("(p + 2 / n - 2 * sqrt(p * (1 - p) / n + 1 / (n * n))) / (1 + 4 / n)"))
+        .select("term", (F.log((1 + F.lit(total)) / F.col("n")) / (1 - F.col("rate"))).alias("weight"))
+        .orderBy("term")
+        .toArrow()
+    )
+    return dict(zip(found["term"].to_pylist(), found["weight"].to_pylist()))
 
 
 def fit_examples(
@@ -128,15 +201,9 @@ def fit_examples(
     labels: DataFrame,
     label_col: str = "toxic",
     max_examples: int = 20_000,
-    max_terms: int = 256,
-    min_rate: float = 0.5,
     k: int = 15,
 ) -> ExampleIndex:
-    """Index of at most ``max_examples`` labelled documents, the first by hash of their id.
-
-    Terms are those whose documents carry the label at a rate of surely
-    ``min_rate`` or more, the most telling ``max_terms`` of them.
-    """
+    """Index of at most ``max_examples`` labelled documents, the first by hash of their id."""
     chosen = (
         labels.filter(F.col("doc_id").isNotNull() & F.col(label_col).isin(0, 1))
         .groupBy("doc_id")
@@ -147,25 +214,20 @@ def fit_examples(
     examples = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(
         F.broadcast(chosen), "doc_id"
     )
-    counted = _term_counts(examples.select(F.col("doc_id").alias("id"), "label", "text"))
-    counted = staged(counted, "toxicity-examples")
-    total = counted.count()
-    found = (
-        counted.select("label", F.explode("counts.term").alias("term"))
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("hits"))
-        .withColumn("p", F.col("hits") / F.col("n"))
-        # Lower end of the rate's confidence interval (Wilson, two deviations).
-        .withColumn("rate", F.expr("(p + 2 / n - 2 * sqrt(p * (1 - p) / n + 1 / (n * n))) / (1 + 4 / n)"))
-        .filter(F.col("rate") >= min_rate)
-        .orderBy(F.desc("hits"), "term")
-        .limit(max_terms)
-        .collect()
+    counted = staged(
+        _term_counts(
+            examples.select(F.col("doc_id").alias("id"), "label", F.xxhash64("text").alias("content"), "text")
+        ),
+        "toxicity-examples",
+    )
+    weights = _term_weights(counted)
+    rows = counted.orderBy("id", "label", "content").select("id", "label", "terms", "counts").toArrow()
+    spoken = (
+        (r["id"], dict(zip(r["terms"], r["counts"])), r["label"])
+        for batch in rows.to_batches(max_chunksize=100)
+        for r in batch.to_pylist()
     )
-    idf = {r["term"]: float(np.log((1 + total) / r["n"])) for r in found}
-    kept = F.filter("counts", lambda c: c["term"].isin(list(idf)) if idf else F.lit(False))
-    rows = counted.select("id", "label", kept.alias("counts")).orderBy("id", "label", "counts").collect()
-    return ExampleIndex([(r["id"], {c["term"]: c["n"] for c in r["counts"]}, r["label"]) for r in rows], idf, k)
+    return ExampleIndex(spoken, weights, k)
 
 
 def _scorer(docs: DataFrame, index: ExampleIndex):
@@ -173,14 +235,12 @@ def _scorer(docs: DataFrame, index: ExampleIndex):
 
     @F.pandas_udf("score double, evidence array<long>")
     def score(texts: pd.Series) -> pd.DataFrame:
-        examples, known = shared.value, {}
-        rows = []
-        for text in texts:
-            counts = Counter(t for t in _terms(text) if t in examples.idf)
-            key = tuple(sorted(counts.items()))
-            if key not in known:
-                known[key] = examples.score(dict(key))
-            rows.append(known[key])
+        examples = shared.value
+        different = list(dict.fromkeys(texts))
+        # Terms of no example would only scale all cosines of a text alike.
+        counts = [Counter(t for t in _terms(text) if t in examples.terms) for text in different]
+        known = dict(zip(different, examples.scores(counts)))
+        rows = [known[text] for text in texts]
         return pd.DataFrame(rows, columns=["score", "evidence"])
 
     return score(F.coalesce("text", F.lit("")))
@@ -189,8 +249,8 @@ def _scorer(docs: DataFrame, index: ExampleIndex):
 def score_toxicity(docs: DataFrame, index: ExampleIndex, threshold: float = 0.5) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``score``, ``predicted`` and ``evidence`` (example ids).
 
-    Texts without a telling term, null and empty ones included, get the
-    label's rate among such examples; without any examples that is 0.
+    Texts without a term of any example, null and empty ones included, get
+    the label's rate among examples without terms; without any that is 0.
     Repeated rows get equal scores; other columns are ignored.
     """
     return docs.select("doc_id", _scorer(docs, index).alias("s")).select(

@@ -187,6 +187,19 @@ def test_toxicity_neighbours_are_exact():
         assert index.nearest(query)[1] == pytest.approx(sorted(cosines, reverse=True)[:15])
 
 
+def test_copies_of_a_long_toxic_text_leave_other_terms_known(spark):
+    # Made-up texts: an insult marks the toxic ones, apart from one long text with many copies.
+    long = " ".join(f"own{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300))
+    plain = [" ".join(chr(97 + int(w[1:]) % 26) + chr(97 + int(w[1:]) // 26 % 26) for w in prose(i, 40)) for i in range(200)]
+    texts = [long] * 60 + [f"{t} idiot" if i % 4 == 0 else t for i, t in enumerate(plain)]
+    docs = table(spark, texts)
+    toxic = {i for i in range(260) if i < 60 or i % 4 == 0}
+    labels = spark.createDataFrame([(i, int(i in toxic)) for i in range(180)], "doc_id long, toxic int")
+    got = toxicity.score_toxicity(docs, toxicity.fit_examples(docs, labels)).collect()
+    assert {r.doc_id for r in got if r.predicted} == toxic
+    assert all(r.evidence for r in got)
+
+
 def test_models_learn_held_out_labels(spark):
     # Made-up texts: insults mark the toxic ones, symbols the poor ones.
     texts = []
