@@ -5,6 +5,9 @@ them on to the elements around it, less with each level. An element's
 score is discounted by the share of its text inside links. The best
 element is kept together with those of its siblings that score well or
 are plain paragraphs; everything else on the page is dropped.
+
+Forms and elements named like page furniture are left out before scoring,
+unless they wrap the article.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ INLINE = set(
 )
 # Elements that never hold article text.
 DROPPED = set(
-    "script style noscript template head title nav footer aside form button select textarea"
+    "script style noscript template head title nav footer aside button select textarea"
     " iframe object svg canvas audio video menu dialog".split()
 )
 # Words in class, id or role that mark an element as page furniture.
@@ -33,6 +36,8 @@ FURNITURE = re.compile(
     r"|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Talk about an article can be longer than the article.
+TALK = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.IGNORECASE)
 PARAGRAPH_ENDS = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6"
                      " header hr main nav ol p pre section table ul".split())
 ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"},
@@ -43,10 +48,10 @@ LEVELS = 5
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "dropped", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "children", "names", "dropped", "points", "chars", "linked")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Element | None, dropped: bool, names: str = ""):
+        self.tag, self.parent, self.dropped, self.names = tag, parent, dropped, names
         self.children: list = []
         self.points, self.chars, self.linked = 0.0, 0, 0
 
@@ -78,11 +83,8 @@ class _Tree(HTMLParser):
         values = dict(attrs)
         names = " ".join(values.get(k) or "" for k in ("class", "id", "role"))
         outside = tag == "header" and not self._inside(WHOLE)
-        furniture = tag not in WHOLE and bool(names.strip()) and bool(FURNITURE.search(names))
         hidden = "hidden" in values or values.get("aria-hidden") == "true"
-        node = Element(
-            tag, self.at, self.at.dropped or tag in DROPPED or outside or furniture or hidden
-        )
+        node = Element(tag, self.at, self.at.dropped or tag in DROPPED or outside or hidden, names)
         self.at.children.append(node)
         if tag not in VOID:
             self.at = node
@@ -150,6 +152,33 @@ def blocks(root: Element) -> list[str]:
     return found
 
 
+def _text_points(text: str) -> float:
+    return 1 + text.count(",") + len(text) / 100
+
+
+def _drop_furniture(root: Element) -> None:
+    """Drop forms and furniture, but no wrapper of an article or of most text outside links."""
+    points, articles, furniture = {id(root): 0.0}, {id(root): 0}, []
+    links = 0
+    for item, state in _walk(root):
+        if isinstance(item, str):
+            if item.strip() and not links:
+                points[id(state)] += _text_points(item.strip())
+            continue
+        links += (item.tag == "a") * (1 if state else -1)
+        if state:
+            marked = bool(item.names.strip()) and bool(FURNITURE.search(item.names))
+            points[id(item)], articles[id(item)] = 0.0, int(item.tag in WHOLE and not marked)
+            if item.tag == "form" or marked and item.tag not in WHOLE:
+                furniture.append(item)
+        elif item.parent is not None:
+            points[id(item.parent)] += points[id(item)]
+            articles[id(item.parent)] += articles[id(item)]
+    for node in furniture:
+        most = points[id(node)] * 2 > points[id(root)] and not TALK.search(node.names)
+        node.dropped = not (articles[id(node)] or most and not articles[id(root)])
+
+
 def _score(root: Element) -> list[Element]:
     """Add up text, link text and points of each element; return those with points."""
     scored: dict[int, Element] = {}
@@ -165,7 +194,7 @@ def _score(root: Element) -> list[Element]:
             while block.tag in INLINE and block.parent is not None:
                 block = block.parent
             holder = block.parent if block.tag in ("p", "pre", "blockquote", "li", "td") else block
-            points = 1 + text.count(",") + len(text) / 100
+            points = _text_points(text)
             for level in range(LEVELS):
                 if holder is None:
                     break
@@ -195,6 +224,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    _drop_furniture(tree.root)
     scored = _score(tree.root)
     if not scored:
         return ""

@@ -112,6 +112,20 @@ def test_main_text_leaves_furniture_out():
     assert html_text.main_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_main_text_inside_furniture_wrappers():
+    text = "First, a long enough paragraph, with commas."
+    for wrapper in ("form", "div class='content-sidebar-wrap'", "div class=has-sidebar"):
+        end = wrapper.split()[0]
+        for inner in ("article", "main", "div"):
+            page = (
+                f"<body><{wrapper}><select><option>x</select><div class=sidebar>Aside</div>"
+                f"<{inner}><p>{text}</p></{inner}></{end}><form>Search</form></body>"
+            )
+            assert html_text.main_text(page) == text
+    comments = f"<div class=comments><p>{text * 9}</p></div>"
+    assert html_text.main_text(f"<div><p>{text}</p></div>{comments}") == text
+
+
 def test_mix_meets_targets(spark):
     docs = table(spark, [" ".join(["w"] * (1 + i % 50)) for i in range(3000)])
     rows = mixing.mix_sources(docs).collect()
