@@ -3,22 +3,20 @@
 Each item is compared with windows of as many words as it has. Windows
 are laid where a document shares a word shingle with the item, at the
 place that aligns the two, since a window without a common shingle has no
-similarity at all. Fingerprints are split into one block more than the
-search radius, so that any two within the radius agree in a block; exact
-similarity of the weighted shingles then decides. Everything is a
-DataFrame expression.
+similarity at all. Every window is held against all items of its size; the
+search radius follows from the similarity asked for, and exact similarity
+of the weighted shingles then decides. Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
 
+from math import acos, ceil, pi, sqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.staging import staged
 
-BLOCKS = 16
-BITS = 64 // BLOCKS
-RADIUS = BLOCKS - 1
 WORD = r"[\p{L}\p{N}]+"
 # Items' shingles, 40 bytes each, are broadcast up to this many rows (about 40 MB).
 BROADCAST_ROWS = 1_000_000
@@ -47,11 +45,14 @@ def _fingerprint(shingles: str) -> Column:
     )
 
 
-def _blocks() -> Column:
-    return F.expr(
-        f"transform(sequence(0, {BLOCKS - 1}),"
-        f" i -> i * {1 << BITS} + (shiftrightunsigned(print, i * {BITS}) & {(1 << BITS) - 1}))"
-    )
+def search_radius(threshold: float) -> int:
+    """Bits in which fingerprints of texts at the similarity ``threshold`` may differ.
+
+    A bit differs with the angle between the texts' shingle vectors; five
+    standard deviations are added to the mean.
+    """
+    differs = acos(min(1.0, 2 * threshold / (1 + threshold))) / pi
+    return min(64, ceil(64 * differs + 5 * sqrt(64 * differs * (1 - differs))))
 
 
 def _similarity() -> Column:
@@ -82,7 +83,8 @@ def contaminated_windows(
         "items",
     )
     places = items.select("n_words", F.posexplode("shingles").alias("at", "shingle")).distinct()
-    if places.count() <= BROADCAST_ROWS:
+    n_shingles = items.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    if n_shingles <= BROADCAST_ROWS:
         places = F.broadcast(places)
     texts = docs.filter("doc_id IS NOT NULL").select("doc_id", _words("text").alias("words"))
     # The items' shingles of fewer words only occur in items that are as short.
@@ -110,14 +112,14 @@ def contaminated_windows(
     )
     # Equal windows are searched once.
     prints = windows.select("n_words", "print", "shingles").distinct()
-    w = prints.withColumn("block", F.explode(_blocks())).alias("w")
-    i = items.withColumn("block", F.explode(_blocks())).alias("i")
+    w = prints.alias("w")
+    i = (F.broadcast(items) if n_shingles <= BROADCAST_ROWS else items).alias("i")
     matches = (
         w.join(
             i,
             F.expr(
-                "w.n_words = i.n_words AND w.block = i.block"
-                f" AND bit_count(w.print ^ i.print) <= {RADIUS}"
+                "w.n_words = i.n_words"
+                f" AND bit_count(w.print ^ i.print) <= {search_radius(threshold)}"
             ),
         )
         .withColumn("similarity", _similarity())

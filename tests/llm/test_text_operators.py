@@ -87,6 +87,14 @@ def test_decontamination_finds_embedded_items(spark):
     assert {r.doc_id: list(r.item_ids) for r in got} == {0: [9], 1: [9]}
 
 
+def test_decontamination_finds_edited_items(spark):
+    items = [prose(100 + i, 13) for i in range(600)]  # nine shingles, of which the edit changes one
+    texts = [" ".join([*words[:-1], "edited"]) for words in items]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    got = decontamination.contamination_report(table(spark, texts), benchmark).collect()
+    assert {r.doc_id: list(r.item_ids) for r in got} == {i: [i] for i in range(len(items))}
+
+
 def test_token_counts_equal_whole_encoding(spark, odd):
     from sentencepiece import SentencePieceProcessor
 
