@@ -2,8 +2,8 @@
 
 Lines are normalised and hashed, and for each host the documents with a
 line are counted, copies of one text once. Lines above the limit are
-boilerplate. A document that loses most of its words with them is
-rejected, as is one that fails the rules on its own text.
+boilerplate and are removed. A document that loses most of its words with
+them is rejected, as is one that fails the rules on its own text.
 """
 
 from __future__ import annotations
@@ -39,8 +39,19 @@ def repeated_words(words: list[bytes]) -> int:
     return int(np.count_nonzero(np.cumsum(edges)))
 
 
+def line_key(words: list[bytes]) -> int:
+    """Hash of a line's words; case and spacing do not count."""
+    return xxhash.xxh64_intdigest(b" ".join(words).lower()) - (1 << 63)
+
+
+def without_lines(text: str, keys: set[int]) -> str:
+    """``text`` without the lines that have one of the ``keys``."""
+    lines = ((line, line.encode().split()) for line in text.split("\n"))
+    return "\n".join(line for line, words in lines if not words or line_key(words) not in keys)
+
+
 def measure(text: bytes) -> tuple:
-    """The ``MEASURES`` of a text, then hashes and word counts of its distinct lines."""
+    """The ``MEASURES`` of a text, then the keys of its distinct lines."""
     words = text.split()
     seen, repeats, lines = set(), 0, {}
     for line in text.split(b"\n"):
@@ -48,8 +59,7 @@ def measure(text: bytes) -> tuple:
         if parts:
             repeats += line in seen
             seen.add(line)
-            key = xxhash.xxh64_intdigest(b" ".join(parts).lower()) - (1 << 63)
-            lines[key] = lines.get(key, 0) + len(parts)
+            lines.setdefault(line_key(parts))
     return (
         len(words),
         len(b"".join(words).decode("utf-8", "replace")),
@@ -57,7 +67,6 @@ def measure(text: bytes) -> tuple:
         repeats,
         repeated_words(words),
         list(lines),
-        list(lines.values()),
     )
 
 
@@ -70,12 +79,13 @@ def judge_quality(
     max_line_share: float = 0.02,
     min_left: float = 0.3,
 ) -> DataFrame:
-    """Per row: ``doc_id``, the ``MEASURES``, ``n_line_words``, ``base_failed`` and ``kept``.
+    """Per row: ``doc_id``, the ``MEASURES``, ``n_line_words``, ``base_failed``, ``kept`` and
+    ``text`` without its boilerplate lines.
 
     A line is boilerplate if more than ``min_line_docs`` different texts of
     its host have it and more than ``max_line_share`` of them. A document is
     kept if it passes the base rules and at least ``min_left`` of its words
-    stand outside such lines (``n_line_words`` stand inside). Null and empty
+    are left without such lines (``n_line_words`` are removed). Null and empty
     texts fail; null is a host of its own; repeated rows get equal results;
     other columns are ignored.
     """
@@ -83,9 +93,9 @@ def judge_quality(
     def measured(batches):
         for batch in batches:
             frame = pd.DataFrame(
-                [measure(t) for t in batch["text"]], columns=[*MEASURES, "lines", "line_words"]
+                [measure((t or "").encode()) for t in batch["text"]], columns=[*MEASURES, "lines"]
             )
-            for name in ("content", "host", "doc_id"):
+            for name in ("text", "content", "host", "doc_id"):
                 frame.insert(0, name, batch[name].array)
             yield frame
 
@@ -95,26 +105,21 @@ def judge_quality(
             "doc_id",
             F.col(host_col).alias("host"),
             F.xxhash64(F.col(host_col).isNull(), host_col, "text").alias("content"),
-            F.coalesce("text", F.lit("")).cast("binary").alias("text"),
+            "text",
         ).mapInPandas(
             measured,
-            f"doc_id {types['doc_id']}, host {types[host_col]}, content long, "
+            f"doc_id {types['doc_id']}, host {types[host_col]}, content long, text string, "
             + ", ".join(f"{m} long" for m in MEASURES)
-            + ", lines array<long>, line_words array<long>",
+            + ", lines array<long>",
         ),
         "measured-texts",
     )
     texts = rows.groupBy("content").agg(
-        *(F.first(c).alias(c) for c in ("host", "lines", "line_words"))
+        *(F.first(c).alias(c) for c in ("host", "lines"))
     )
     # The host is part of a line's key, so that no join is on the host.
-    lines = texts.select(
-        "host", "content", F.explode(F.arrays_zip("lines", "line_words")).alias("line")
-    ).select(
-        "host",
-        "content",
-        F.xxhash64(F.col("host").isNull(), "host", "line.lines").alias("line"),
-        F.col("line.line_words").alias("n"),
+    lines = texts.select("host", "content", F.explode("lines").alias("key")).withColumn(
+        "line", F.xxhash64(F.col("host").isNull(), "host", "key")
     )
     hosts = texts.groupBy("host").agg(F.count(F.lit(1)).alias("n_texts"))
     frequent = (
@@ -126,14 +131,23 @@ def judge_quality(
         .filter(F.col("n_docs") > F.col("n_texts") * max_line_share)
         .select("line")
     )
-    lost = lines.join(frequent, "line").groupBy("content").agg(F.sum("n").alias("n_line_words"))
+    lost = lines.join(frequent, "line").groupBy("content").agg(F.collect_list("key").alias("keys"))
+
+    @F.pandas_udf("text string, n_words long")
+    def strip(texts: pd.Series, keys: pd.Series) -> pd.DataFrame:
+        left = [None if k is None else without_lines(t, set(k)) for t, k in zip(texts, keys)]
+        sizes = [None if t is None else len(t.encode().split()) for t in left]
+        return pd.DataFrame({"text": left, "n_words": pd.array(sizes, "Int64")})
+
     failed = (F.col("n_words") < min_words) | (
         F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeated
     )
-    left = F.col("n_words") - F.col("n_line_words")
+    left = F.coalesce("left.n_words", "n_words")
     return (
         rows.join(lost, "content", "left")
-        .withColumn("n_line_words", F.coalesce("n_line_words", F.lit(0)))
-        .select("doc_id", *MEASURES, "n_line_words", failed.alias("base_failed"),
-                (~failed & (left >= F.col("n_words") * min_left)).alias("kept"))
+        .withColumn("left", strip(F.when(F.col("keys").isNotNull(), F.col("text")), "keys"))
+        .select("doc_id", *MEASURES, (F.col("n_words") - left).alias("n_line_words"),
+                failed.alias("base_failed"),
+                (~failed & (left >= F.col("n_words") * min_left)).alias("kept"),
+                F.coalesce("left.text", "text").alias("text"))
     )

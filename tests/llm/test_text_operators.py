@@ -196,6 +196,16 @@ def test_lines_of_many_documents_deplete_them(spark):
     assert {r.doc_id for r in got if r.kept} == set(range(40, 80))
 
 
+def test_texts_lose_their_boilerplate_lines(spark):
+    own = [" ".join(prose(i, 40)) for i in range(60)]
+    texts = [f"{t}\n\n All  rights reserved \nend {i}" if i < 40 else t for i, t in enumerate(own)]
+    got = quality_rules.judge_quality(table(spark, texts, ("a",))).collect()
+    assert {r.doc_id: r.text for r in got} == {
+        i: f"{t}\n\nend {i}" if i < 40 else t for i, t in enumerate(own)
+    }
+    assert {r.n_line_words for r in got if r.doc_id < 40} == {3} and all(r.kept for r in got)
+
+
 def test_toxicity_neighbours_are_exact():
     rng = random.Random(3)
     terms = [f"t{i}" for i in range(12)]
