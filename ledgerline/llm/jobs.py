@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
+    alignment,
     chat,
     decontamination,
     html_text,
     mixing,
     near_duplicates,
+    packing,
     pii,
     quality_model,
     quality_rules,
     token_counts,
     toxicity,
+    whitening,
 )
 
 
@@ -96,3 +99,42 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Digests of all conversations, read back from their training format."""
     formatted = chat.format_conversations(conversations, tokenizer_file("byte_bpe_50k.json"))
     return chat.conversation_digests(formatted)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document's tokens in training sequences of 2048 tokens."""
+    docs = _table(spark, folder, "documents")
+    pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), capacity=2048)
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    return packing.pack(pieces, capacity=2048).select(*columns)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of every embedding.
+
+    Entries are counted in steps of 1/1024 from a base of 100,000, which
+    makes their sums exact. ``deviation`` is the squared distance from the
+    mean times ``n`` squared, null where a long can't hold it.
+    """
+    rows = whitening.finite_vectors(_table(spark, folder, "embeddings"), "embedding")
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    rows = rows.select("vec_id", steps.alias("x"))
+    n, sums = whitening.column_totals(rows, "x")
+    gaps = F.zip_with(
+        "x",
+        F.array(*[F.lit(s).cast("long") for s in sums]),
+        lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(n).cast("long")), s),
+    )
+    squares = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, g: F.try_add(total, F.try_multiply(g, g)))
+    rows = rows.withColumn("n", F.lit(n).cast("long")).withColumn("deviation", squares)
+    columns = ["vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error"]
+    return whitening.whiten(rows, "x", components=8).select(*columns)
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return alignment.align_tokenizers(
+        _table(spark, folder, "documents"),
+        tokenizer_file("byte_bpe_50k.json"),
+        tokenizer_file("piece_bpe_32k.model"),
+    )
