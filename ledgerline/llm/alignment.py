@@ -205,7 +205,7 @@ class Seen(dict):
         return new, forgot
 
 
-def _slices(texts, max_chars: int = 1_000_000) -> Iterator[list[str]]:
+def _slices(texts, max_chars: int = 500_000) -> Iterator[list[str]]:
     """The texts in order, in lists of about ``max_chars`` characters."""
     part, chars = [], 0
     for text in texts:
@@ -225,7 +225,7 @@ class Memory:
     after ``max_chars`` characters.
     """
 
-    def __init__(self, aligner: Aligner, max_chars: int = 5_000_000):
+    def __init__(self, aligner: Aligner, max_chars: int = 3_000_000):
         self.aligner = aligner
         self.max_chars = max_chars
         self.forget()
@@ -272,7 +272,7 @@ class Memory:
         return text, distinct[code], links
 
 
-def _slices(texts, max_chars: int = 1_000_000) -> Iterator[list[str]]:
+def _slices(texts, max_chars: int = 500_000) -> Iterator[list[str]]:
     """The texts in order, in lists of about ``max_chars`` characters."""
     part, chars = [], 0
     for text in texts:
@@ -292,19 +292,21 @@ def linked_texts(texts: DataFrame, tokenizers) -> DataFrame:
     def measure(batches):
         memory = Memory(Aligner(*tokenizers.value))
         for batch in batches:
-            rows = []
+            done = 0
             for part in _slices(batch["text"]):
                 numbers = memory.numbers([fragments(t) if t else [] for t in part])
                 numbers = [n if memory.broken.isdisjoint(n) else [] for n in numbers]
                 text, pairs, links = memory.linked(numbers)
                 cuts = np.searchsorted(text, np.arange(len(part) + 1)).tolist()
+                rows = []
                 for n, i, j in zip(numbers, cuts, cuts[1:]):
                     written = ";".join(map(memory.written.__getitem__, n))
                     digest = sha256(written.encode()).hexdigest() if n else ""
                     rows.append((*memory.sizes[n].sum(axis=0).tolist(), digest, pairs[i:j], links[i:j]))
-            out = pd.DataFrame(rows, columns=names)
-            out.insert(0, "id", batch["id"].array)
-            yield out
+                out = pd.DataFrame(rows, columns=names)
+                out.insert(0, "id", batch["id"].array[done : done + len(part)])
+                done += len(part)
+                yield out
 
     id_type = texts.schema["id"].dataType.simpleString()
     counts = ", ".join(f"{c} long" for c in names[:4])
