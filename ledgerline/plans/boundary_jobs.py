@@ -26,11 +26,14 @@ def boundary_set_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every live feature of every complete set: layer, record, attributes, WKB geometry, projection.
 
-    Sets lacking a ``.shp`` or ``.dbf`` yield no features; they are written
-    to a report beside the run's other outputs.
+    Sets lacking a ``.shp`` or ``.dbf`` yield no features. They are written
+    to one report beside the run's other outputs, and damaged sets, of which
+    only some records could be read, to another.
     """
     files, dbf, shp = _decoded(spark, tables_dir)
     inventory = boundaries.set_inventory(files, dbf, shp)
     missing = inventory.filter(~F.col("has_shp") | ~F.col("has_dbf"))
-    missing.write.mode("overwrite").parquet(f"{run_folder(spark, 'ingest_boundaries')}/incomplete_sets.parquet")
+    folder = run_folder(spark, "ingest_boundaries")
+    missing.write.mode("overwrite").parquet(f"{folder}/incomplete_sets.parquet")
+    boundaries.damaged_sets(dbf, shp).write.mode("overwrite").parquet(f"{folder}/damaged_sets.parquet")
     return boundaries.features(files, dbf, shp)

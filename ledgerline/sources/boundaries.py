@@ -3,8 +3,9 @@
 Sidecar files group into a set by their path without extension. The
 ``.shp`` and ``.dbf`` files of a set are decoded in separate tasks, where
 their bytes already are, and their records are joined by record number;
-only the tiny ``.cpg`` and ``.prj`` texts travel, broadcast after a size
-check, so no set is ever gathered into a single group.
+only the small ``.shx``, ``.cpg`` and ``.prj`` files travel, broadcast after
+a size check, so no set is ever gathered into a single group. A damaged
+file keeps the records that can still be read.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from ledgerline.operators.joins import join_by
+from ledgerline.operators.joins import attach_small, join_by
 from ledgerline.operators.spatial import tag_geometry
 from ledgerline.sources import shapefile
 
@@ -95,19 +96,12 @@ def _shp_decoder():
     def decode(batches):
         for batch in batches:
             layers = batch.column("layer").to_pylist()
-            contents = batch.column("content")
+            contents, indexes = batch.column("content"), batch.column("shx")
             for i in range(batch.num_rows):
-                cols = {k: [] for k in schema.names}
-                try:
-                    recs = list(shapefile.shp_records(contents[i].as_py()))
-                except (struct.error, IndexError, ValueError):
-                    recs = []
                 rows = [(layers[i], None, None, None, "file")]
-                rows += [(layers[i], num, st, wkb, "record") for num, st, wkb in recs]
-                for row in rows:
-                    for k, v in zip(schema.names, row):
-                        cols[k].append(v)
-                yield pa.RecordBatch.from_pydict(cols, schema=schema)
+                for number, readable, kind, wkb in shapefile.shp_records(contents[i].as_py(), indexes[i].as_py()):
+                    rows.append((layers[i], number, kind, wkb, "record" if readable else "unreadable"))
+                yield pa.RecordBatch.from_pydict(dict(zip(schema.names, zip(*rows))), schema=schema)
 
     return decode
 
@@ -121,8 +115,10 @@ def dbf_records(files: DataFrame) -> DataFrame:
 
 
 def shp_records(files: DataFrame) -> DataFrame:
-    """Decoded ``.shp`` records (and one ``kind='file'`` row per file)."""
+    """Decoded ``.shp`` records, one ``kind='file'`` row per file, and ``'unreadable'`` rows for lost records."""
     shp = files.filter(F.col("ext") == "shp").select("layer", "content")
+    index = files.filter(F.col("ext") == "shx").select("layer", F.col("content").alias("shx"))
+    shp = attach_small(shp, index, ["layer"], salt_by=["layer"], null_safe=False)
     return shp.mapInArrow(_shp_decoder(), SHP_SCHEMA)
 
 
@@ -156,8 +152,25 @@ def set_inventory(files: DataFrame, dbf: DataFrame, shp: DataFrame) -> DataFrame
     )
 
 
+def damaged_sets(dbf: DataFrame, shp: DataFrame) -> DataFrame:
+    """Sets with both parts where records are lost: counts by header, read and unreadable on each side."""
+    table = dbf.groupBy("layer").agg(
+        F.max("n_records").alias("n_records"), F.count_if(F.col("kind") == "record").alias("n_attributes")
+    )
+    shapes = shp.groupBy("layer").agg(
+        F.count_if(F.col("kind") == "record").alias("n_shapes"),
+        F.count_if(F.col("kind") == "unreadable").alias("n_unreadable"),
+    )
+    both = join_by(table, shapes, ["layer"], "inner", null_safe=False)
+    whole = (F.col("n_records") == F.col("n_attributes")) & (F.col("n_records") == F.col("n_shapes"))
+    return both.filter(~F.coalesce(whole, F.lit(False)) | (F.col("n_unreadable") > 0))
+
+
 def features(files: DataFrame, dbf: DataFrame, shp: DataFrame) -> DataFrame:
-    """Features of every set with both ``.shp`` and ``.dbf``: live records with shape and projection."""
+    """Features of every set with both ``.shp`` and ``.dbf``: live records with shape and projection.
+
+    A record whose shape can't be read keeps its attributes and has no geometry.
+    """
     live = dbf.filter((F.col("kind") == "record") & ~F.col("deleted")).select("layer", "record", "attributes")
     shapes = shp.filter(F.col("kind") == "record").select("layer", "record", "geometry")
     with_shp = shp.filter(F.col("kind") == "file").select("layer").distinct()

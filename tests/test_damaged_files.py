@@ -4,7 +4,9 @@ import datetime as dt
 import io
 import zipfile
 
-from files import listing_row, workbook_bytes
+import pytest
+
+from files import dbf_bytes, listing_row, polygon_record, shp_bytes, shx_bytes, workbook_bytes
 from ledgerline.sources import boundaries, shapefile, workbooks, xlsx
 
 LISTING = "path string, modificationTime timestamp, length long, content binary"
@@ -77,3 +79,56 @@ def test_projection_texts_in_either_encoding(spark):
     rows = [listing_row("a.prj", when, text.encode()), listing_row("b.prj", when, text.encode("latin-1"))]
     files = boundaries.sidecar_files(spark.createDataFrame(rows, LISTING))
     assert {r.prj for r in boundaries._texts(files, "prj", "prj").collect()} == {text}
+
+
+def square(low):
+    return polygon_record([[(low, low), (low, low + 1), (low + 1, low + 1), (low + 1, low), (low, low)]])
+
+
+SQUARES = [square(float(i)) for i in range(5)]
+SHAPES = shp_bytes(SQUARES)
+RECORD = 8 + len(SQUARES[0])
+
+
+@pytest.mark.parametrize(
+    ("shapes", "index", "lost"),
+    [
+        (SHAPES, shx_bytes(SQUARES), []),
+        (SHAPES, None, []),
+        (SHAPES[:-30], shx_bytes(SQUARES), [5]),
+        (SHAPES[:-30], None, [5]),
+        (SHAPES[: -RECORD - 30], shx_bytes(SQUARES), [4, 5]),
+        # A damaged record number, length and part count; without the index nothing after the second is found.
+        (damaged(SHAPES, 100 + RECORD + 3), shx_bytes(SQUARES), [2]),
+        (damaged(SHAPES, 100 + RECORD + 3), None, [2]),
+        (damaged(SHAPES, 100 + RECORD + 5), shx_bytes(SQUARES), [2]),
+        (damaged(SHAPES, 100 + RECORD + 8 + 36), None, [2]),
+        # A damaged index does no harm to sound shapes.
+        (SHAPES, shx_bytes(SQUARES)[:-13], []),
+        (SHAPES, damaged(shx_bytes(SQUARES), 111), []),
+        (b"", None, []),
+    ],
+)
+def test_damaged_shapes_cost_only_themselves(shapes, index, lost):
+    whole = {n: wkb for n, _, _, wkb in shapefile.shp_records(SHAPES)}
+    got = {n: (ok, wkb) for n, ok, _, wkb in shapefile.shp_records(shapes, index)}
+    assert [n for n, (ok, _) in got.items() if not ok] == lost
+    assert all(wkb == whole[n] for n, (ok, wkb) in got.items() if ok)
+    if index:
+        assert len(got) == 5
+
+
+def test_damaged_set_keeps_readable_features_and_is_reported(spark):
+    when = dt.datetime(2020, 1, 1)
+    table = dbf_bytes([("NAME", "C", 4)], [(i == 1, [f"n{i}"]) for i in range(5)])
+    parts = {"shp": SHAPES[:-30], "shx": shx_bytes(SQUARES), "dbf": table}
+    rows = [listing_row(f"cut.{ext}", when, content) for ext, content in parts.items()]
+    rows += [listing_row(f"whole.{ext}", when, content) for ext, content in (parts | {"shp": SHAPES}).items()]
+    files = boundaries.sidecar_files(spark.createDataFrame(rows, LISTING))
+    dbf, shp = boundaries.dbf_records(files), boundaries.shp_records(files)
+    features = boundaries.features(files, dbf, shp).filter("layer = 'cut'").collect()
+    assert {r.record: r.geometry is not None for r in features} == {1: True, 3: True, 4: True, 5: False}
+    damage = [tuple(r) for r in boundaries.damaged_sets(dbf, shp).collect()]
+    assert damage == [("cut", 5, 5, 4, 1)]
+    status = {r.layer: r.status for r in boundaries.set_inventory(files, dbf, shp).collect()}
+    assert status == {"cut": "incomplete", "whole": "ok"}
