@@ -7,9 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.values import DEFAULT_TOLERANCE, exact_mean, exact_sum, reconcile_flag
-from ledgerline.operators.columns import col
-from ledgerline.operators.joins import attach_small
+from ledgerline.functions.values import (
+    DEFAULT_TOLERANCE, EXACT_SCALE, decimal_sum, exact_mean, exact_sum, is_present, near,
+    reconcile_flag,
+)
+from ledgerline.operators.columns import col, year_columns
+from ledgerline.operators.joins import DEFAULT_SALT_BUCKETS, attach_small, join_by
+from ledgerline.operators.reshape import row_amount_sum
 
 
 def group_total(
@@ -42,6 +46,46 @@ def key_totals(df: DataFrame, key: str = "IM", value: str = "amount", out: str =
     return df.groupBy(col(key)).agg(F.coalesce(exact_sum(col(value), scale), F.lit(0.0)).alias(out))
 
 
+def declared_groups(sheet: DataFrame, key: str = "IM", declared: str = "TEC", out: str = "total_amt") -> DataFrame:
+    """Non-empty yearly amounts of a wide sheet counted per key and declared total, with the key's summed total.
+
+    Gives reports what they need of ``group_total`` without reshaping the
+    sheet or bringing totals back to its rows: amounts of one key and
+    declared total (``n_rows`` of them) agree or differ together. Keys
+    without amounts are left out. Keys with many declared totals are salted.
+    """
+    present = [F.when(is_present(col(y)) & (col(y) != 0), 1).otherwise(0) for y in year_columns(sheet)]
+    rows = sheet.select(
+        col(key), col(declared), sum(present).alias("n"), row_amount_sum(sheet, exact_scale=EXACT_SCALE).alias("amount")
+    )
+    groups = rows.groupBy(col(key), col(declared)).agg(F.sum("n").alias("n_rows"), F.sum("amount").alias("part"))
+    # The sum is never null. Asking for it keeps both sums in both uses of the table, so that Spark computes it once.
+    groups = groups.filter((F.col("n_rows") > 0) & F.col("part").isNotNull())
+    totals = groups.groupBy(col(key)).agg(F.sum("part").cast("double").alias(out))
+    salts = F.sequence(F.lit(0), F.lit(DEFAULT_SALT_BUCKETS - 1))
+    totals = totals.withColumn("salt", F.explode(salts))
+    salt = F.pmod(F.xxhash64(col(declared)), F.lit(DEFAULT_SALT_BUCKETS)).cast("int")
+    return join_by(groups.withColumn("salt", salt), totals, [key, "salt"], "inner").drop("salt", "part")
+
+
+def declared_discrepancies(
+    sheet: DataFrame, key: str = "IM", declared: str = "TEC", tol: float = DEFAULT_TOLERANCE
+) -> DataFrame:
+    """What ``discrepancies`` reports of a long table, straight from its wide sheet."""
+    # Unknown declared totals pass as agreeing here. A null-rejecting condition would reach one use of
+    # the grouped rows and cost a second scan.
+    agrees = F.coalesce(near(col(declared), col("total_amt"), tol), F.lit(True))
+    bad = declared_groups(sheet, key, declared).filter(~agrees)
+
+    def mean(c):
+        money = col(c).cast(f"decimal(38,{EXACT_SCALE})")
+        return F.sum(money * F.col("n_rows")).cast("double") / F.sum("n_rows")
+
+    report = bad.groupBy(col(key)).agg(mean(declared).alias(declared), mean("total_amt").alias("FY_amount"))
+    report = report.withColumn("diff", col(declared) - F.col("FY_amount"))
+    return report.orderBy(F.desc_nulls_last("diff"), F.asc_nulls_last(key))
+
+
 def add_reconciliation(
     df: DataFrame,
     declared: str = "TEC",

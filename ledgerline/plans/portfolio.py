@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline import tables
 from ledgerline.functions.values import level_flags, sentinel_to_null
 from ledgerline.operators.columns import col, move_to_front
-from ledgerline.operators.reconcile import add_reconciliation, discrepancies, group_total
+from ledgerline.operators.reconcile import add_reconciliation, declared_discrepancies, group_total
 from ledgerline.operators.reshape import long_rows
 from ledgerline.session import reliable_checkpoint, run_folder
 from ledgerline.sources.csv_export import export_csv, export_named
@@ -86,7 +86,7 @@ def legacy_funding_long(spark: SparkSession, tables_dir: str) -> DataFrame:
 def discrepancy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mechanisms whose yearly amounts do not add up to the declared total."""
     sheet = tables.load(spark, tables_dir, tables.FUNDING_SHEET)
-    return discrepancies(build_long_table(sheet))
+    return declared_discrepancies(sheet)
 
 
 def cuts_of(long: DataFrame) -> dict[str, DataFrame]:

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerline import tables
-from ledgerline.functions.values import NATIONWIDE, exact_sum, fiscal_year_number
+from ledgerline.functions.values import NATIONWIDE, exact_sum, fiscal_year_number, near
 from ledgerline.operators.columns import col
 from ledgerline.operators.joins import join_by
 from ledgerline.operators.keys import count_by, count_groups, weighted_tally
-from ledgerline.plans.portfolio import build_long_table, long_amounts
+from ledgerline.operators.reconcile import declared_groups
+from ledgerline.plans.portfolio import long_amounts
 
 
 def _sheet(spark, tables_dir):
@@ -87,15 +88,20 @@ def mechanism_district_coverage(spark: SparkSession, tables_dir: str) -> DataFra
 
 def mechanism_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per mechanism: long rows, summed total, declared range and agreement counts."""
-    long = build_long_table(_sheet(spark, tables_dir))
-    out = long.groupBy("IM").agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    groups = declared_groups(_sheet(spark, tables_dir))
+    agrees = near("TEC", "total_amt")
+
+    def rows_where(condition):
+        return F.sum(F.when(condition, F.col("n_rows")).otherwise(0))
+
+    out = groups.groupBy("IM").agg(
+        F.sum("n_rows").alias("n_rows"),
         F.max("total_amt").alias("total_amt"),
         F.min("TEC").alias("tec_min"),
         F.max("TEC").alias("tec_max"),
-        F.count_if(col("TEC_diff") == 1).alias("n_agree"),
-        F.count_if(col("TEC_diff") == 0).alias("n_differ"),
-        F.count_if(col("TEC_diff").isNull()).alias("n_unknown"),
+        rows_where(agrees).alias("n_agree"),
+        rows_where(~agrees).alias("n_differ"),
+        rows_where(agrees.isNull()).alias("n_unknown"),
     )
     status = (
         F.when((col("n_differ") == 0) & (col("n_agree") > 0), "agrees")

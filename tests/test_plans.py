@@ -53,3 +53,12 @@ def test_filters_reach_the_scan(spark, folder):
 def test_no_single_partition_exchange_on_data(spark, folder):
     for job in (summaries.province_year_funding, summaries.mechanism_reconciliation, portfolio.discrepancy_report):
         assert "SinglePartition" not in plan_of(job(spark, folder))
+
+
+def test_totals_reports_scan_the_sheet_once(spark, folder):
+    """Both uses of the grouped rows read one shuffle, and no totals are stored on the way."""
+    for job in (portfolio.discrepancy_report, summaries.mechanism_reconciliation):
+        df = job(spark, folder)
+        df.collect()
+        final = plan_of(df).split("== Initial Plan ==")[0]
+        assert "ReusedExchange" in final and "ExistingRDD" not in final
