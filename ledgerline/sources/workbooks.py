@@ -12,6 +12,7 @@ version are decoded alike and removed afterwards by key.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -58,10 +59,16 @@ DECODED_SCHEMA = StructType(
        StructField("headers", ArrayType(StringType())), StructField("fy_headers", ArrayType(StringType())),
        StructField("n_rows", LongType()), StructField("error", StringType())]
 )
-ROW_KEY = ["path", "modificationTime", "sheet_row", "Fiscal_year"]
+VERSION = ["path", "modificationTime"]
+ROW_KEY = [*VERSION, "sheet_row", "Fiscal_year"]
 
 
-def _decode_file(path, mtime, content, sheet_name):
+def is_year_header(header: str) -> bool:
+    """Whether the header begins like a fiscal year's, case ignored."""
+    return header.lower().startswith(YEAR_PREFIX)
+
+
+def _decode_file(path, mtime, content, sheet_name, fields, is_year):
     """Inventory record and long rows of one workbook version, as column lists."""
     cols = {f.name: [] for f in DECODED_SCHEMA.fields}
 
@@ -79,17 +86,19 @@ def _decode_file(path, mtime, content, sheet_name):
         return cols
     header = sheet.header()
     names = [h for _, h in header]
-    fy = [h for h in names if h.lower().startswith(YEAR_PREFIX)]
+    fy = [h for h in names if is_year(h)]
     data = sheet.data_rows()
     emit(kind="file", path=path, modificationTime=mtime, status="ok", date1904=date1904,
          headers=names, fy_headers=fy, n_rows=len(data))
+    if fields is not None and not fields:
+        return cols
     field_at = {}
     year_at = []
     for idx, h in header:
         target = HEADER_ALIASES.get(h, h)
-        if h.lower().startswith(YEAR_PREFIX):
+        if is_year(h):
             year_at.append((idx, h))
-        elif target in dict(ROW_FIELDS):
+        elif target in dict(ROW_FIELDS) and (fields is None or target in fields):
             field_at[target] = idx
     for number, cells in data:
         base = {}
@@ -109,7 +118,7 @@ def _decode_file(path, mtime, content, sheet_name):
     return cols
 
 
-def _decoder(sheet_name: str):
+def _decoder(sheet_name, fields, is_year):
     arrow_schema = pa.schema([
         pa.field(f.name, {
             "string": pa.string(), "bigint": pa.int64(), "double": pa.float64(),
@@ -124,16 +133,26 @@ def _decoder(sheet_name: str):
             mtimes = batch.column("modificationTime").to_pylist()
             contents = batch.column("content")
             for i in range(batch.num_rows):
-                cols = _decode_file(paths[i], mtimes[i], contents[i].as_py(), sheet_name)
+                cols = _decode_file(paths[i], mtimes[i], contents[i].as_py(), sheet_name, fields, is_year)
                 yield pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
 
     return decode
 
 
-def decode_workbooks(listing: DataFrame, sheet_name: str = TARGET_SHEET) -> DataFrame:
-    """Decode every listed workbook: ``kind='file'`` inventory records and ``kind='row'`` long rows."""
+def decode_workbooks(
+    listing: DataFrame,
+    sheet_name: str = TARGET_SHEET,
+    fields: Sequence[str] | None = None,
+    is_year: Callable[[str], bool] = is_year_header,
+) -> DataFrame:
+    """Decode every listed workbook: ``kind='file'`` inventory records and ``kind='row'`` long rows.
+
+    ``fields`` limits the row fields that are filled; with an empty list
+    only the inventory is read. ``is_year`` tells which headers are amount
+    columns.
+    """
     files = listing.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modificationTime"), "content")
-    return files.mapInArrow(_decoder(sheet_name), DECODED_SCHEMA)
+    return files.mapInArrow(_decoder(sheet_name, fields, is_year), DECODED_SCHEMA)
 
 
 def workbook_inventory(decoded: DataFrame) -> DataFrame:
@@ -150,7 +169,12 @@ def workbook_inventory(decoded: DataFrame) -> DataFrame:
 def workbook_rows(decoded: DataFrame) -> DataFrame:
     """Long rows of every decoded version, a repeated listing counted once."""
     rows = decoded.filter(F.col("kind") == "row").select(*[f.name for f in ROW_SCHEMA.fields])
-    return rows.dropDuplicates(ROW_KEY)
+    files = decoded.filter(F.col("kind") == "file").groupBy(*VERSION).count()
+    repeated = files.filter("count > 1").select(*VERSION)
+    # Few versions are listed again; only their rows need to meet.
+    once = join_by(rows, repeated, VERSION, "left_anti", broadcast="measure")
+    again = join_by(rows, repeated, VERSION, "left_semi", broadcast="measure")
+    return once.unionByName(again.dropDuplicates(ROW_KEY))
 
 
 def newest_readable(inventory: DataFrame) -> DataFrame:

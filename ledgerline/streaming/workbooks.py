@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from ledgerline.operators.joins import join_by
-from ledgerline.sources.workbooks import ROW_KEY, ROW_SCHEMA, decode_workbooks, workbook_inventory, workbook_rows
+from ledgerline.sources.workbooks import ROW_KEY, ROW_SCHEMA, VERSION, decode_workbooks, workbook_inventory, workbook_rows
 
-VERSION = ["path", "modificationTime"]
 LOG_SCHEMA = StructType([
     StructField("path", StringType()), StructField("modificationTime", TimestampNTZType()),
     StructField("status", StringType()), StructField("error", StringType()), StructField("batch", LongType()),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 FUNDING_SHEET = "funding_sheet"
 WORKBOOK_FILES = "workbook_files"
+WORKBOOK_REVISIONS = "workbook_revisions"
 DISTRICT_LAYER = "district_layer"
 PROVINCE_LAYER = "province_layer"
 LEGACY_DISTRICT_LAYER = "legacy_district_layer"
