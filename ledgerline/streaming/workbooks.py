@@ -1,98 +1,46 @@
 """Incremental ingestion of workbook deliveries as a restartable stream.
 
-Each micro-batch of listing rows is handled by ``foreachBatch``:
-
-1. versions already recorded in the durable processed-version log (from
-   earlier batches) are skipped, as are repeats inside the batch;
-2. versions older than the newest readable version already applied for
-   their path are recorded as superseded without being decoded;
-3. the remaining versions are decoded and their rows written to the
-   version store, and every version's outcome (ok, corrupt, no_sheet,
-   superseded) is appended to the log.
-
-Both writes go to folders named by the batch id and replace them when a
-batch is replayed after a failure, so a restart neither loses nor
-duplicates anything. Finally the batch is merged into the current table
-by path: paths are hashed into buckets, and only the buckets holding a
-path with a newly applied version are rewritten, from the version store
-and the log, with dynamic partition overwrite.
+The store is append-only: each micro-batch decodes the versions that no
+earlier batch has, readable or not and in whatever order they arrive, and
+writes what they hold to a folder of its own. A batch replayed after a
+failure replaces only that folder, so a restart neither loses nor
+duplicates anything, and no batch rewrites what others wrote. Which
+version of a path is current is decided when the table is read, by the
+same rules as for a listing decoded at once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerline.operators.joins import join_by
-from ledgerline.sources.workbooks import ROW_KEY, ROW_SCHEMA, VERSION, decode_workbooks, workbook_inventory, workbook_rows
+from ledgerline.sources.workbooks import (
+    DECODED_SCHEMA, VERSION, current_rows, decode_workbooks, workbook_inventory, workbook_rows,
+)
 
-LOG_SCHEMA = StructType([
-    StructField("path", StringType()), StructField("modificationTime", TimestampNTZType()),
-    StructField("status", StringType()), StructField("error", StringType()), StructField("batch", LongType()),
-])
-# Paths are spread over this many buckets; a batch rewrites only the buckets it touches.
-BUCKETS = 64
-STORE_SCHEMA = StructType(list(ROW_SCHEMA.fields) + [StructField("bucket", IntegerType()), StructField("batch", LongType())])
-CURRENT_SCHEMA = StructType(list(ROW_SCHEMA.fields) + [StructField("present", BooleanType()), StructField("bucket", IntegerType())])
+STORE_SCHEMA = StructType([*DECODED_SCHEMA, StructField("batch", LongType())])
 
 
-def _read_or_empty(spark: SparkSession, folder: str, schema) -> DataFrame:
+def decoded_versions(spark: SparkSession, store: str) -> DataFrame:
+    """Everything decoded so far: inventory records and long rows, with their ``batch``."""
     try:
-        return spark.read.schema(schema).parquet(folder)
+        return spark.read.schema(STORE_SCHEMA).parquet(f"{store}/decoded")
     except Exception as e:  # the folder does not exist before the first batch
         if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e).lower():
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], STORE_SCHEMA)
         raise
 
 
-def _bucket(path_col) -> F.Column:
-    return F.pmod(F.xxhash64(path_col), F.lit(BUCKETS)).cast("int")
-
-
 def process_batch(batch: DataFrame, batch_id: int, store: str) -> None:
-    """Apply one micro-batch of listing rows to the version store, the log and the current table."""
-    spark = batch.sparkSession
-    log = _read_or_empty(spark, f"{store}/log", LOG_SCHEMA).filter(F.col("batch") != batch_id)
+    """Decode the listed versions that no other batch has and add them to the store."""
     listing = batch.withColumn("modificationTime", F.col("modificationTime").cast("timestamp_ntz"))
-    versions = listing.dropDuplicates(VERSION)
-    fresh = join_by(versions, log.select(*VERSION), VERSION, "left_anti", null_safe=False)
-    applied = log.filter(F.col("status") == "ok").groupBy("path").agg(F.max("modificationTime").alias("applied"))
-    fresh = join_by(fresh, applied, ["path"], "left", null_safe=False)
-    stale = F.col("applied").isNotNull() & (F.col("modificationTime") < F.col("applied"))
-    superseded = fresh.filter(stale).select(*VERSION, F.lit("superseded").alias("status"),
-                                            F.lit(None).cast("string").alias("error"))
-    decoded = decode_workbooks(fresh.filter(~stale).drop("applied")).persist()
-    rows = workbook_rows(decoded).withColumn("bucket", _bucket(F.col("path")))
-    rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/versions/batch={batch_id}")
-    outcome = workbook_inventory(decoded).select(*VERSION, "status", "error").unionByName(superseded)
-    outcome.write.mode("overwrite").parquet(f"{store}/log/batch={batch_id}")
-    decoded.unpersist()
-    merge_current(spark, store, batch_id)
-
-
-def merge_current(spark: SparkSession, store: str, batch_id: int) -> None:
-    """Rewrite the current table's buckets that hold a path with a version applied in this batch.
-
-    Each rewritten bucket is rebuilt from the version store and the whole
-    log, so replaying a batch gives the same table. A marker row per bucket
-    keeps a bucket rewritable even when none of its paths has rows left.
-    """
-    log = _read_or_empty(spark, f"{store}/log", LOG_SCHEMA)
-    touched = log.filter((F.col("batch") == batch_id) & (F.col("status") == "ok")).select(
-        _bucket(F.col("path")).alias("bucket")).distinct()
-    if touched.isEmpty():
-        return
-    chosen = log.filter(F.col("status") == "ok").groupBy("path").agg(F.max("modificationTime").alias("modificationTime"))
-    store_rows = _read_or_empty(spark, f"{store}/versions", STORE_SCHEMA).drop("batch")
-    store_rows = join_by(store_rows, touched, ["bucket"], "left_semi", null_safe=False)
-    newest = join_by(store_rows, chosen, VERSION, "left_semi", null_safe=False)
-    newest = newest.dropDuplicates(ROW_KEY).withColumn("present", F.lit(True))
-    markers = touched.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in ROW_SCHEMA.fields], "bucket", F.lit(False).alias("present"))
-    (newest.unionByName(markers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(f"{store}/current"))
+    earlier = decoded_versions(batch.sparkSession, store).filter((F.col("kind") == "file") & (F.col("batch") != batch_id))
+    # At most the versions of this batch, so the files themselves need not move to be compared.
+    known = join_by(listing.select(*VERSION).distinct(), earlier, VERSION, "left_semi", null_safe=False)
+    fresh = join_by(listing, known, VERSION, "left_anti", null_safe=False, broadcast="measure")
+    decode_workbooks(fresh).write.mode("overwrite").partitionBy("kind").parquet(f"{store}/decoded/batch={batch_id}")
 
 
 def start_incremental_ingest(listing_stream: DataFrame, store: str, checkpoint: str, once: bool = True):
@@ -107,12 +55,12 @@ def start_incremental_ingest(listing_stream: DataFrame, store: str, checkpoint:
 
 
 def current_table(spark: SparkSession, store: str) -> DataFrame:
-    """The current table: rows of each path's newest readable version, as merged batch by batch."""
-    current = _read_or_empty(spark, f"{store}/current", CURRENT_SCHEMA)
-    return current.filter(F.col("present")).select(*[f.name for f in ROW_SCHEMA.fields])
+    """Rows of each path's newest readable version."""
+    decoded = decoded_versions(spark, store)
+    return current_rows(workbook_rows(decoded), workbook_inventory(decoded))
 
 
 def quarantine(spark: SparkSession, store: str) -> DataFrame:
     """Versions that could not be read: corrupt files and files without the target sheet."""
-    log = _read_or_empty(spark, f"{store}/log", LOG_SCHEMA)
-    return log.filter(F.col("status").isin("corrupt", "no_sheet")).drop("batch")
+    inventory = workbook_inventory(decoded_versions(spark, store))
+    return inventory.filter(F.col("status") != "ok").select(*VERSION, "status", "error")

@@ -1,13 +1,13 @@
 """Streaming jobs: results independent of batching, stops and restarts, and repeated loads."""
 
+import datetime as dt
 import os
 import shutil
 
 import pytest
-from pyspark.sql import functions as F
 
 from compare import diff_rows, duck
-from files import workbook_bytes
+from files import listing_row, workbook_bytes
 from ledgerline.plans import workbook_jobs
 from ledgerline.streaming import reference_sql, sheets, workbooks
 
@@ -84,17 +84,26 @@ def test_load_volume_revises_months(spark, sheet_parts):
     assert diff_rows(got, want) == []
 
 
+def stored_files(store):
+    """Data files of the version store with their modification times."""
+    found = [os.path.join(d, f) for d, _, names in os.walk(store) for f in names if f.endswith(".parquet")]
+    return {f: os.stat(f).st_mtime_ns for f in found}
+
+
 def test_incremental_workbooks_match_batch_merge(spark, data_root, tmp_path_factory):
     """Listings arrive in several batches, out of order, with a restart; the end state equals the batch merge."""
     folder = str(tmp_path_factory.mktemp("wbstream"))
     listing = spark.read.parquet(f"{data_root}/sf0.01/workbook_files.parquet")
     extra = workbook_bytes({"Location Coded": [["IM", "FY15"], ["MX-late", 1.0]]})
     rows = listing.collect()
-    older = [(r["path"], r["modificationTime"].replace(year=2000), len(extra), extra) for r in rows[:1]]
+    path, when = rows[0]["path"], rows[0]["modificationTime"]
+    # Older deliveries that arrive late: one can be read, one is cut off.
+    older = [(path, when.replace(year=y), len(c), c) for y, c in ((2000, extra), (2001, extra[:50]))]
     schema = listing.schema
     batches = [rows[3:], rows[:3], older, rows[:1]]
     incoming = f"{folder}/incoming"
     store, ckpt = f"{folder}/store", f"{folder}/ckpt"
+    before = {}
     for i, batch in enumerate(batches):
         spark.createDataFrame(batch, schema).coalesce(1).write.mode("overwrite").parquet(f"{folder}/b{i}")
         src = [f for f in os.listdir(f"{folder}/b{i}") if f.endswith(".parquet")][0]
@@ -103,10 +112,25 @@ def test_incremental_workbooks_match_batch_merge(spark, data_root, tmp_path_fact
         if i in (1, 3):
             stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(incoming)
             workbooks.start_incremental_ingest(stream, store, ckpt)
+            after = stored_files(store)
+            assert before.items() <= after.items() and len(after) > len(before)
+            before = after
     got = workbooks.current_table(spark, store).collect()
     want = workbook_jobs.workbook_version_merge(spark, f"{data_root}/sf0.01").collect()
     assert diff_rows(got, want) == []
-    assert workbooks.quarantine(spark, store).filter(F.col("status") == "corrupt").count() >= 1
+    unreadable = {(r["path"], r["modificationTime"].year) for r in workbooks.quarantine(spark, store).collect()}
+    assert (path, 2001) in unreadable and (path, 2000) not in unreadable
+
+
+def test_replayed_batch_changes_nothing(spark, scratch):
+    """A batch that failed after writing is run again, with a version of it listed twice."""
+    content = workbook_bytes({"Location Coded": [["IM", "FY15"], ["A", 1.0]]})
+    day = dt.datetime(2020, 1, 1)
+    rows = [listing_row("a.xlsx", day, content)] * 2 + [listing_row("b.xlsx", day, content)]
+    batch = spark.createDataFrame(rows, "path string, modificationTime timestamp, length long, content binary")
+    for batch_id in (0, 0, 1, 1):
+        workbooks.process_batch(batch, batch_id, scratch)
+        assert sorted(r["path"] for r in workbooks.current_table(spark, scratch).collect()) == ["a.xlsx", "b.xlsx"]
 
 
 def test_mechanism_totals_with_snapshots(spark, sheet_parts):
