@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ledgerline.plans import (
-    analytics, boundary_jobs, geography, portfolio, profiling, quality, summaries, workbook_jobs,
+    analytics, boundary_jobs, delivery_jobs, geography, portfolio, profiling, quality, summaries, workbook_jobs,
 )
 from ledgerline.streaming import jobs as streaming_jobs
 
@@ -12,6 +12,7 @@ JOBS = {
     "funding_long": portfolio.funding_long,
     "legacy_funding_long": portfolio.legacy_funding_long,
     "discrepancy_report": portfolio.discrepancy_report,
+    "discrepancy_causes": portfolio.discrepancy_causes,
     "geography_cuts": portfolio.geography_cuts,
     # Summaries.
     "mechanism_year_totals": summaries.mechanism_year_totals,
@@ -45,6 +46,7 @@ JOBS = {
     "unmatched_places": geography.unmatched_places,
     "geo_enriched": geography.geo_enriched,
     "district_facts_geometry": geography.district_facts_geometry,
+    "geojoin_double_counting": geography.geojoin_double_counting,
     "district_facts_by_code": geography.district_facts_by_code,
     "district_funding_map": geography.district_funding_map,
     "province_funding_map": geography.province_funding_map,
@@ -67,8 +69,13 @@ JOBS = {
     "workbook_inventory": workbook_jobs.workbook_inventory_job,
     "workbook_version_merge": workbook_jobs.workbook_version_merge,
     "workbook_portfolio_export": workbook_jobs.workbook_portfolio_export,
+    "start_date_repair": workbook_jobs.start_date_repair,
+    "delivery_amount_changes": delivery_jobs.delivery_amount_changes,
+    "workbook_header_drift": delivery_jobs.workbook_header_drift,
     "ingest_boundaries": boundary_jobs.ingest_boundaries,
     "boundary_set_inventory": boundary_jobs.boundary_set_inventory,
+    "boundary_release_impact": boundary_jobs.boundary_release_impact,
+    "raw_portfolio_geojoin": boundary_jobs.raw_portfolio_geojoin,
     # Analytics.
     "alias_clusters": analytics.alias_clusters,
     "district_name_recode": analytics.district_name_recode,

@@ -11,6 +11,7 @@ from ledgerline.functions.values import (
     is_missing,
     is_present,
     level_flags,
+    most_frequent,
     near,
     normalize_name,
     reconcile_flag,
@@ -28,6 +29,7 @@ __all__ = [
     "is_missing",
     "is_present",
     "level_flags",
+    "most_frequent",
     "near",
     "normalize_name",
     "reconcile_flag",

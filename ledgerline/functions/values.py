@@ -76,6 +76,11 @@ def exact_mean(c: Column | str, scale: int = EXACT_SCALE) -> Column:
     return exact_sum(c, scale) / F.count(_col(c))
 
 
+def most_frequent(value: Column, count: Column | str) -> Column:
+    """Over value counts: the value with the greatest count, the least if several tie; nulls don't take part."""
+    return F.min(F.when(value.isNotNull(), F.struct((-_col(count)).alias("n"), value.alias("value"))))["value"]
+
+
 def level_flags(granularity: Column | str, levels=LEVELS) -> dict[str, Column]:
     """One 0/1 indicator per level label, exact text; null where the label is null."""
     g = _col(granularity)

@@ -86,6 +86,52 @@ def declared_discrepancies(
     return report.orderBy(F.desc_nulls_last("diff"), F.asc_nulls_last(key))
 
 
+def discrepancy_causes(
+    sheet: DataFrame, key: str = "IM", declared: str = "TEC", tol: float = DEFAULT_TOLERANCE
+) -> DataFrame:
+    """Why a key's amounts miss its declared total: repeated rows, totals declared per row, or varying totals.
+
+    Equal rows are told by a 128-bit digest of all columns, so only keys,
+    digests and sums are shuffled. Since declared totals agree with a sum
+    exactly when the least and the greatest do, one grouping of the distinct
+    rows settles everything.
+    """
+    columns = [col(c) for c in sheet.columns]
+    # Hashing passes over nulls; their places are hashed as well.
+    cells = [*columns, *[c.isNull() for c in columns]]
+    total = row_amount_sum(sheet, exact_scale=EXACT_SCALE)
+    filled = F.greatest(*[F.coalesce(is_present(col(y)) & (col(y) != 0), F.lit(False)) for y in year_columns(sheet)])
+    stated = F.when(is_present(col(declared)), col(declared).cast("double"))
+    rows = sheet.filter(filled).select(
+        col(key), F.xxhash64(*cells).alias("h1"), F.xxhash64(F.lit(1), *cells).alias("h2"),
+        stated.alias("declared"), total.alias("total"),
+    )
+    distinct = rows.groupBy(col(key), "h1", "h2", "declared", "total").agg(F.count("*").alias("copies"))
+
+    def within(a, b):
+        return F.abs(F.col(a) - F.col(b)) < tol
+
+    own_total = F.abs(F.col("declared") - F.col("total").cast("double")) < tol
+    keys = distinct.groupBy(col(key)).agg(
+        F.sum(F.col("total") * F.col("copies")).cast("double").alias("total_amt"),
+        F.sum("total").cast("double").alias("total_once"),
+        F.sum(F.col("copies") - 1).alias("n_repeats"),
+        F.min("declared").alias("tec_min"),
+        F.max("declared").alias("tec_max"),
+        F.min(own_total).alias("row_totals"),
+    )
+    cause = (
+        F.when(within("tec_min", "total_once") & within("tec_max", "total_once"), "repeats")
+        .when(F.col("row_totals"), "row_totals")
+        .when(F.col("tec_min") < F.col("tec_max"), "varying")
+        .otherwise("other")
+    )
+    differs = ~(within("tec_min", "total_amt") & within("tec_max", "total_amt"))
+    return keys.filter(differs).select(
+        col(key), cause.alias("cause"), "total_amt", "total_once", "n_repeats", "tec_min", "tec_max"
+    )
+
+
 def add_reconciliation(
     df: DataFrame,
     declared: str = "TEC",

@@ -205,6 +205,28 @@ def geo_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_csv(enriched, f"{run_folder(spark, 'geo_enriched')}/portfolio_geojoin.csv")
 
 
+def geojoin_double_counting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """District funding that the join by name counts more than once, as several features share the name."""
+    rows = long_amounts(_sheet(spark, tables_dir), repair_district=False, drop_null_im=True,
+                        keep=["Province", "District", "Granularity"])
+    rows = rows.filter(col("Granularity") == "District")
+    sums = rows.groupBy("Province", "District").agg(decimal_sum("amount").alias("amount"))
+    names = legacy_crosswalk(spark, tables_dir).groupBy("KABKOT", "PROVINSI").agg(F.count("*").alias("n"))
+    in_province = F.when(col("PROVINSI").isNotNull(), F.struct("PROVINSI", "n"))
+    # One row for each name that several features share.
+    shared = names.groupBy("KABKOT").agg(
+        F.sum("n").alias("n_features"), F.map_from_entries(F.collect_list(in_province)).alias("provinces")
+    ).filter(col("n_features") > 1)
+    pairs = join_by(sums, shared, [("District", "KABKOT")], "inner", null_safe=False)
+    return pairs.select(
+        "Province", "District", "n_features",
+        F.coalesce(F.try_element_at("provinces", "Province"), F.lit(0)).alias("n_same_province"),
+        col("amount").cast("double").alias("amount"),
+        (col("amount") * col("n_features")).cast("double").alias("joined_amount"),
+        (col("amount") * (col("n_features") - 1)).cast("double").alias("excess"),
+    )
+
+
 def district_facts_geometry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every district-level legacy long row with the legacy boundary and attributes, as a spatial table."""
     facts = _legacy_district_long(spark, tables_dir)

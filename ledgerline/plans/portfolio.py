@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import tables
 from ledgerline.functions.values import level_flags, sentinel_to_null
+from ledgerline.operators import reconcile
 from ledgerline.operators.columns import col, move_to_front
 from ledgerline.operators.reconcile import add_reconciliation, declared_discrepancies, group_total
 from ledgerline.operators.reshape import long_rows
@@ -89,6 +90,11 @@ def discrepancy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return declared_discrepancies(sheet)
 
 
+def discrepancy_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Explain each mechanism whose yearly amounts do not add up to a declared total."""
+    return reconcile.discrepancy_causes(tables.load(spark, tables_dir, tables.FUNDING_SHEET))
+
+
 def cuts_of(long: DataFrame) -> dict[str, DataFrame]:
     """The district, provincial and nationwide cuts of a long table, and all of it."""
     named = {name: long.filter(col(flag) == 1) for name, flag in CUT_FLAGS.items()}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import tables
-from ledgerline.functions.values import level_flags, sentinel_to_null
+from ledgerline.functions.values import level_flags, most_frequent, sentinel_to_null
 from ledgerline.operators.columns import col
 from ledgerline.operators.reconcile import add_reconciliation, discrepancies, group_total
 from ledgerline.operators.reshape import drop_empty_amounts
@@ -22,6 +22,7 @@ from ledgerline.sources.csv_export import export_csv, export_named
 from ledgerline.sources.workbooks import (
     current_rows,
     decode_workbooks,
+    start_date_kinds,
     workbook_inventory,
     workbook_rows,
 )
@@ -75,6 +76,39 @@ def workbook_version_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/current.parquet")
 
 
+def start_date_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One start date per mechanism from cells that hold dates, bare years or junk.
+
+    The mechanism's most frequent date wins, else 1 January of its most
+    frequent bare year; the earliest if several tie. ``basis`` tells which.
+    """
+    listing = tables.load(spark, tables_dir, tables.WORKBOOK_FILES)
+    decoded = reliable_checkpoint(decode_workbooks(listing, fields=["IM", "StartDate"]))
+    inventory = workbook_inventory(decoded)
+    write_quarantine(inventory, run_folder(spark, "start_date_repair"))
+    current = current_rows(workbook_rows(decoded), inventory).filter(col("IM").isNotNull())
+    # A sheet row has a long row for each of its year columns.
+    once = current.groupBy("path", "modificationTime", "sheet_row").agg(
+        F.first("IM").alias("IM"), F.first("StartDate").alias("StartDate")
+    )
+    counts = start_date_kinds(once, inventory).groupBy("IM", "start_date", "start_year").agg(F.count("*").alias("n"))
+
+    def rows_where(condition):
+        return F.sum(F.when(condition, col("n")).otherwise(0))
+
+    has_date, has_year = col("start_date").isNotNull(), col("start_year").isNotNull()
+    per_mechanism = counts.groupBy("IM").agg(
+        most_frequent(col("start_date"), "n").alias("date"), most_frequent(col("start_year"), "n").alias("year"),
+        rows_where(has_date).alias("n_dates"), rows_where(has_year).alias("n_years"),
+        rows_where(~has_date & ~has_year).alias("n_missing"),
+    )
+    basis = F.when(col("date").isNotNull(), "date").when(col("year").isNotNull(), "year").otherwise("none")
+    repaired = F.coalesce("date", F.make_date("year", F.lit(1), F.lit(1)))
+    return per_mechanism.select(
+        "IM", repaired.alias("start_date"), basis.alias("basis"), "n_dates", "n_years", "n_missing"
+    )
+
+
 def workbook_portfolio_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From raw workbooks to the four named cuts: merge versions, reconcile, flag and export."""
     folder = run_folder(spark, "workbook_portfolio_export")

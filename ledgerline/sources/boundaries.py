@@ -166,16 +166,20 @@ def damaged_sets(dbf: DataFrame, shp: DataFrame) -> DataFrame:
     return both.filter(~F.coalesce(whole, F.lit(False)) | (F.col("n_unreadable") > 0))
 
 
+def live_records(files: DataFrame, dbf: DataFrame) -> DataFrame:
+    """Attributes of the records not marked deleted, of every set with both ``.shp`` and ``.dbf``."""
+    live = dbf.filter((F.col("kind") == "record") & ~F.col("deleted")).select("layer", "record", "attributes")
+    with_shp = files.filter(F.col("ext") == "shp").select("layer").distinct()
+    return join_by(live, with_shp, ["layer"], "left_semi", null_safe=False)
+
+
 def features(files: DataFrame, dbf: DataFrame, shp: DataFrame) -> DataFrame:
     """Features of every set with both ``.shp`` and ``.dbf``: live records with shape and projection.
 
     A record whose shape can't be read keeps its attributes and has no geometry.
     """
-    live = dbf.filter((F.col("kind") == "record") & ~F.col("deleted")).select("layer", "record", "attributes")
     shapes = shp.filter(F.col("kind") == "record").select("layer", "record", "geometry")
-    with_shp = shp.filter(F.col("kind") == "file").select("layer").distinct()
-    live = join_by(live, with_shp, ["layer"], "left_semi", null_safe=False)
-    joined = join_by(live, shapes, ["layer", "record"], "left", null_safe=False)
+    joined = join_by(live_records(files, dbf), shapes, ["layer", "record"], "left", null_safe=False)
     prj = _texts(files, "prj", "prj")
     out = join_by(joined, prj, ["layer"], "left", null_safe=False)
     return tag_geometry(out.select("layer", "record", "attributes", "geometry", "prj"), "geometry")

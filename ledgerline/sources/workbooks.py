@@ -177,6 +177,24 @@ def workbook_rows(decoded: DataFrame) -> DataFrame:
     return once.unionByName(again.dropDuplicates(ROW_KEY))
 
 
+def start_date_kinds(rows: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Add what a row's start date cell holds: ``start_date`` for a date, ``start_year`` for a bare year.
+
+    Bare years (1990 to 2050) were read as that many days after the
+    workbook's day zero, so its date system tells them from dates. Dates
+    before 1950 are junk; such rows and empty cells get neither.
+    """
+    systems = inventory.select(*VERSION, "date1904")
+    rows = join_by(rows, systems, VERSION, "left", null_safe=False)
+    zero = F.when(F.col("date1904"), F.lit(xlsx.EPOCH_1904.date())).otherwise(F.lit(xlsx.EPOCH_1900.date()))
+    day = F.col("StartDate").cast("date")
+    whole = F.col("StartDate") == day.cast("timestamp_ntz")
+    number = F.datediff(day, zero)
+    is_year = F.coalesce(whole & number.between(1990, 2050), F.lit(False))
+    is_date = ~is_year & (day >= F.lit("1950-01-01").cast("date"))
+    return rows.withColumns({"start_year": F.when(is_year, number), "start_date": F.when(is_date, day)}).drop("date1904")
+
+
 def newest_readable(inventory: DataFrame) -> DataFrame:
     """Per path, the newest version whose status is 'ok'."""
     ok = inventory.filter(F.col("status") == "ok")

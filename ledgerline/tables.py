@@ -11,6 +11,7 @@ DISTRICT_LAYER = "district_layer"
 PROVINCE_LAYER = "province_layer"
 LEGACY_DISTRICT_LAYER = "legacy_district_layer"
 BOUNDARY_FILES = "boundary_files"
+LEGACY_BOUNDARY_FILES = "legacy_boundary_files"
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
