@@ -37,12 +37,13 @@ NUMERIC_TYPES = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleTy
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def _value_cells(df: DataFrame) -> DataFrame:
+def _value_cells(df: DataFrame, bounds: dict | None = None) -> DataFrame:
     """``(column, num, whole, text)`` per present cell.
 
     Numbers go to ``num`` (integral ones also exactly to ``whole``), text
     and timestamps to ``text``. One narrow row per cell lets every column
-    be counted in one shuffle keyed by (column, value).
+    be counted in one shuffle keyed by (column, value). ``bounds`` gives a
+    low and a high value for some columns; cells between them are left out.
     """
     cells = []
     for f in df.schema.fields:
@@ -59,23 +60,27 @@ def _value_cells(df: DataFrame) -> DataFrame:
         else:
             text = c.cast("string")
         present = ~is_missing(c, f.dataType)
+        if bounds and f.name in bounds:
+            low, high = bounds[f.name]
+            number = isinstance(f.dataType, NUMERIC_TYPES)
+            present = present & ((num <= low) | (num >= high) if number else (text <= low) | (text >= high))
         value = F.struct(F.lit(f.name).alias("column"), num.alias("num"), whole.alias("whole"), text.alias("text"))
         cells.append(F.when(present, value))
     exploded = df.select(F.explode(F.array_compact(F.array(*cells))).alias("cell"))
     return exploded.select("cell.*")
 
 
-def value_counts(df: DataFrame) -> DataFrame:
+def value_counts(df: DataFrame, bounds: dict | None = None) -> DataFrame:
     """Rows per distinct present value of every column: ``(column, num, whole, text, freq)``."""
-    return _value_cells(df).groupBy("column", "num", "whole", "text").agg(F.count(F.lit(1)).alias("freq"))
+    return _value_cells(df, bounds).groupBy("column", "num", "whole", "text").agg(F.count(F.lit(1)).alias("freq"))
 
 
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: name, type, 1-based position, present, missing and distinct counts.
 
     Missing means null, or NaN for floating-point columns; distinct counts
-    cover present values only. The value counts take one shuffle keyed by
-    (column, value), whatever the number of columns.
+    cover present values only. Values are told apart by 128-bit digests, so
+    one shuffle of narrow rows serves all columns and no text is moved.
     """
     spark = df.sparkSession
     rows = df.count()
@@ -83,7 +88,14 @@ def column_profile(df: DataFrame) -> DataFrame:
     meta = spark.createDataFrame(
         [(f.name, f.dataType.simpleString(), i + 1) for i, f in enumerate(fields)], "column string, type string, position int"
     )
-    stats = value_counts(df).groupBy("column").agg(
+    digests = [
+        F.when(~is_missing(col(f.name), f.dataType), F.struct(
+            F.lit(f.name).alias("column"), F.xxhash64(col(f.name)).alias("h1"), F.xxhash64(F.lit(1), col(f.name)).alias("h2")
+        ))
+        for f in fields
+    ]
+    cells = df.select(F.explode(F.array_compact(F.array(*digests))).alias("cell")).select("cell.*")
+    stats = cells.groupBy("column", "h1", "h2").agg(F.count(F.lit(1)).alias("freq")).groupBy("column").agg(
         F.sum("freq").alias("n_present"), F.count(F.lit(1)).alias("n_distinct")
     )
     out = meta.join(F.broadcast(stats), "column", "left")  # one row per column
@@ -94,19 +106,39 @@ def column_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def value_extremes(df: DataFrame, k: int = 5) -> DataFrame:
-    """Per column, its ``k`` lowest and ``k`` highest distinct values with their frequencies.
-
-    Values rank in their type's order: numbers numerically, text by code
-    points, timestamps by time. The per-column top-k is a filtered
-    ``row_number``, which Spark limits inside each task before the shuffle.
-    """
-    counts = value_counts(df)
+def _extreme_ranks(counts: DataFrame, k: int) -> DataFrame:
+    """The ``k`` lowest and highest values of each column with their ``side`` and ``rank``."""
     low = Window.partitionBy("column").orderBy(F.asc("num"), F.asc("whole"), F.asc("text"))
     high = Window.partitionBy("column").orderBy(F.desc("num"), F.desc("whole"), F.desc("text"))
     lowest = counts.withColumn("rank", F.row_number().over(low)).filter(col("rank") <= k)
     highest = counts.withColumn("rank", F.row_number().over(high)).filter(col("rank") <= k)
-    sides = lowest.withColumn("side", F.lit("lowest")).unionByName(highest.withColumn("side", F.lit("highest")))
+    return lowest.withColumn("side", F.lit("lowest")).unionByName(highest.withColumn("side", F.lit("highest")))
+
+
+def _extreme_bounds(df: DataFrame, k: int, sampled_rows: int) -> dict:
+    """Per column, two values with at least ``k`` distinct values at or beyond each of them.
+
+    They are the ``k``-th lowest and highest values of some rows. More rows
+    can only add values further out, so every extreme value of the table
+    lies at or beyond them, whichever rows are taken.
+    """
+    share = min(1.0, sampled_rows / max(df.count(), 1))
+    ends = _extreme_ranks(value_counts(df.sample(share, seed=1)), k).filter(col("rank") == k).collect()
+    found: dict = {}
+    for r in ends:
+        found.setdefault(r["column"], {})[r["side"]] = r["text"] if r["num"] is None else r["num"]
+    return {c: (sides["lowest"], sides["highest"]) for c, sides in found.items()}
+
+
+def value_extremes(df: DataFrame, k: int = 5, sampled_rows: int = 20_000) -> DataFrame:
+    """Per column, its ``k`` lowest and ``k`` highest distinct values with their frequencies.
+
+    Values rank in their type's order: numbers numerically, text by code
+    points, timestamps by time. Bounds taken from ``sampled_rows`` rows keep
+    all other values out of the counting and its shuffle; the result does
+    not depend on them.
+    """
+    sides = _extreme_ranks(value_counts(df, _extreme_bounds(df, k, sampled_rows)), k)
     return sides.select(
         "column", "side", col("rank").cast("int").alias("rank"),
         col("num").alias("value_num"), col("text").alias("value_text"), "freq",
