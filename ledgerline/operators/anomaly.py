@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.values import DEFAULT_TOLERANCE
 from ledgerline.operators.columns import col
-from ledgerline.operators.joins import join_by
+from ledgerline.operators.joins import attach_small, join_by
+from ledgerline.session import reliable_checkpoint
 
 SCALE = 1.4826
 FLOOR = 0.05
@@ -39,19 +40,19 @@ def _robust(df: DataFrame, keys: list[str], tag: str) -> DataFrame:
         F.percentile_approx("m", 0.5, 1000).alias(f"med_{tag}"), F.count(F.lit(1)).alias(f"n_{tag}"),
         F.count_if(col("amount") > 0).alias(f"pos_{tag}"),
     )
-    dev = join_by(df.select(*keys, "m"), med, keys, "left")
+    dev = attach_small(df.select(*keys, "m"), med.select(*keys, f"med_{tag}"), keys, salt_by=["m"])
     mad = dev.groupBy(*keys).agg(F.percentile_approx(F.abs(col("m") - col(f"med_{tag}")), 0.5, 1000).alias(f"mad_{tag}"))
     return join_by(med, mad, keys, "left")
 
 
 def score_amounts(long: DataFrame) -> DataFrame:
     """Score every long row; returns its identity, amount, score and reason."""
-    base = long.withColumn("m", F.log10(F.abs(col("amount"))))
+    base = reliable_checkpoint(long.withColumn("m", F.log10(F.abs(col("amount")))))
     scored = base
     zs = []
     for tag, keys in PEERS.items():
         stats = _robust(base, keys, tag)
-        scored = join_by(scored, stats, keys, "left")
+        scored = attach_small(scored, stats, keys, salt_by=["source_file", "sheet_row", "Fiscal_year"])
         spread = F.greatest(col(f"mad_{tag}") * SCALE, F.lit(FLOOR))
         z = F.when(col(f"n_{tag}") >= 3, F.abs(col("m") - col(f"med_{tag}")) / spread)
         zs.append(F.coalesce(z, F.lit(0.0)))

@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 
 from ledgerline.functions.values import BAD_DISTRICT, NATIONWIDE, normalize_name
 from ledgerline.operators.columns import col
-from ledgerline.operators.joins import join_by
+from ledgerline.operators.joins import attach_small, join_by
 from ledgerline.operators.matching import nearest
 from ledgerline.session import reliable_checkpoint
 
@@ -61,8 +61,9 @@ def predict_level(rows: DataFrame, is_train: Column, label: str = "label") -> Da
     m_coarse = _majority(train, coarse, label, "p_coarse")
     top = train.groupBy(label).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), F.asc(label)).first()
     overall = top[label] if top is not None else LEVEL_LABELS[0]
-    out = join_by(feats, m_full, full, "left", null_safe=False)
-    out = join_by(out, m_coarse, coarse, "left", null_safe=False)
+    # A few dozen patterns meet all rows, so the rows stay where they are.
+    out = attach_small(feats, m_full, full, salt_by=rows.columns, null_safe=False)
+    out = attach_small(out, m_coarse, coarse, salt_by=rows.columns, null_safe=False)
     predicted = F.coalesce("p_full", "p_coarse", F.lit(overall))
     return out.withColumn("predicted", predicted).drop(*full, "p_full", "p_coarse")
 
@@ -113,5 +114,5 @@ def predict_codes(targets: DataFrame, train: DataFrame, layer: DataFrame) -> Dat
     fuzzy = nearest(unresolved, cands, ["np", "nn"]).select("np", "nn", col("code").alias("p_near"))
     names = join_by(names, fuzzy, ["np", "nn"], "left")
     names = names.select("np", "nn", F.coalesce("p_lookup", "p_near").alias("predicted"))
-    out = join_by(tg, names, ["np", "nn"], "left")
+    out = attach_small(tg, names, ["np", "nn"], salt_by=targets.columns)
     return out.drop("np", "nn", "cn")

@@ -102,12 +102,13 @@ def approx_top_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def granularity_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted level for held-out labelled rows and for rows whose level is missing or nonstandard."""
-    sheet = _sheet(spark, tables_dir).dropDuplicates(ROW_ID)
+    sheet = _sheet(spark, tables_dir)
     sheet_cols = [c for c in sheet.columns if c not in ROW_ID]
     blank = F.lit(True)
     for c in sheet_cols:
         blank = blank & col(c).isNull()
-    rows = sheet.filter(~blank)
+    rows = sheet.filter(~blank).select(*ROW_ID, "Province", "District", "KABKOT_ID", "Granularity")
+    rows = rows.dropDuplicates(ROW_ID)
     labels = [label for _, label in LEVELS]
     rows = rows.withColumn("label", F.when(col("Granularity").isin(*labels), col("Granularity")))
     held = (col("sheet_row") % HOLD_OUT_EVERY) == 0

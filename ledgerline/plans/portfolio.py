@@ -66,7 +66,7 @@ def order_long(df: DataFrame) -> DataFrame:
 
 
 def _export_ordered(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    ordered = reliable_checkpoint(order_long(df))
+    ordered = order_long(reliable_checkpoint(df))
     export_csv(ordered, f"{run_folder(spark, name)}/{name}.csv")
     return ordered
 

@@ -49,14 +49,16 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def reliable_checkpoint(df):
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as Parquet to the shared checkpoint folder and return the written table.
 
     Used where one result feeds several actions (for example four exports
     of one long table) so that it is computed once and survives the loss
-    of executors.
+    of executors. Readers get column pruning and a known size. Rows come
+    back in no particular order.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def local_session(app_name: str = "ledgerline", cores: str = "*") -> SparkSession:

@@ -7,7 +7,7 @@ import pytest
 
 from ledgerline import tables
 from ledgerline.operators.reconcile import key_totals
-from ledgerline.plans import portfolio, summaries
+from ledgerline.plans import analytics, portfolio, summaries
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -55,6 +55,15 @@ def test_no_single_partition_exchange_on_data(spark, folder):
         assert "SinglePartition" not in plan_of(job(spark, folder))
 
 
+def test_models_and_peer_summaries_do_not_move_the_rows(spark, folder):
+    """Only de-duplication and grouping shuffle sheet rows; what was learned is broadcast to them."""
+    inferred = plan_of(analytics.granularity_inference(spark, folder))
+    codes = plan_of(analytics.district_code_inference(spark, folder))
+    scores = plan_of(analytics.amount_anomaly_scoring(spark, folder))
+    assert all("SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan for plan in (inferred, codes, scores))
+    assert "Exchange hashpartitioning" not in scores and "Activity_Description" not in codes
+
+
 def test_totals_reports_scan_the_sheet_once(spark, folder):
     """Both uses of the grouped rows read one shuffle, and no totals are stored on the way."""
     for job in (portfolio.discrepancy_report, summaries.mechanism_reconciliation):
