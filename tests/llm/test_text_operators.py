@@ -199,10 +199,13 @@ def test_lines_of_many_documents_deplete_them(spark):
 def test_texts_lose_their_boilerplate_lines(spark):
     own = [" ".join(prose(i, 40)) for i in range(60)]
     texts = [f"{t}\n\n All  rights reserved \nend {i}" if i < 40 else t for i, t in enumerate(own)]
-    got = quality_rules.judge_quality(table(spark, texts, ("a",))).collect()
-    assert {r.doc_id: r.text for r in got} == {
-        i: f"{t}\n\nend {i}" if i < 40 else t for i, t in enumerate(own)
-    }
+    docs = table(spark, texts + texts[:1] + [None], ("a",))
+    judged = quality_rules.judge_quality(docs)
+    stripped = quality_rules.remove_lines(docs, judged)
+    assert stripped.columns == docs.columns
+    left = [f"{t}\n\nend {i}" if i < 40 else t for i, t in enumerate(own)]
+    assert {r.doc_id: r.text for r in stripped.collect()} == dict(enumerate(left + left[:1] + [None]))
+    got = [r for r in judged.collect() if r.doc_id < 60]
     assert {r.n_line_words for r in got if r.doc_id < 40} == {3} and all(r.kept for r in got)
 
 
