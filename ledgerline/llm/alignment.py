@@ -15,6 +15,7 @@ in a join.
 
 from __future__ import annotations
 
+import os
 import re
 import sys
 from collections.abc import Iterator
@@ -96,6 +97,8 @@ class Aligner:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
+        # Spark runs a worker for every core; each further thread would keep memory of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.a = Tokenizer.from_str(byte_level)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=pieces)
@@ -188,7 +191,7 @@ def _pairs(a_group, a_ids, b_group, b_ids, n_groups: int):
 class Seen(dict):
     """Numbers of the fragments a worker has met; forgets all after ``max_chars`` characters."""
 
-    def __init__(self, max_chars: int = 3_000_000):
+    def __init__(self, max_chars: int = 2_000_000):
         self.max_chars = max_chars
         self.chars = 0
 
