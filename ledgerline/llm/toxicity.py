@@ -1,23 +1,22 @@
 """Toxicity scores from the nearest labelled examples.
 
 Examples are TF-IDF vectors over all terms of their texts, in an inverted
-index. A term weighs more the more surely its texts carry the label, so
+index, and terms are known by 64-bit hashes. A term weighs more the more surely its texts carry the label, so
 that a few telling words decide over the rest of a long text. Every
 document is compared with every example that shares a term with it, so the
 neighbours are exact. Their votes, weighted by similarity, are calibrated
-on the examples themselves, each scored without its own vote.
+on the examples themselves, each scored in Spark tasks without its own vote.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
 from collections import Counter
 from collections.abc import Iterable
-from math import log
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,34 +29,38 @@ BATCH = 64
 
 
 class ExampleIndex:
-    """Labelled example vectors with exact nearest-neighbour search."""
+    """Labelled example vectors with exact nearest-neighbour search.
 
-    def __init__(self, examples: Iterable[tuple[int, dict[str, int], int]], weights: dict[str, float], k: int):
+    ``terms`` are the ascending keys of all terms of the examples, with
+    their ``weights``. ``examples`` gives id, term keys, counts and label.
+    """
+
+    def __init__(self, examples: Iterable[tuple], terms: np.ndarray, weights: np.ndarray, k: int):
         self.k = k
-        self.terms = {t: (i, w) for i, (t, w) in enumerate(weights.items())}
+        self.terms, self.weights = terms, weights.astype(np.float32)
         self.ids, labels, silent = [], [], []
-        sizes, terms, values = array("l"), array("i"), array("f")
-        for example, counts, label in examples:
-            if not counts:
+        sizes, rows, values = [0], [np.empty(0, np.int32)], [np.empty(0, np.float32)]
+        for example, keys, counts, label in examples:
+            if not len(keys):
                 silent.append(label)
                 continue
             self.ids.append(example)
             labels.append(label)
-            sizes.append(len(counts))
-            terms.extend(self.terms[t][0] for t in counts)
-            values.extend(self.vector(counts).values())
+            at, vector = self.vector(keys, counts)
+            sizes.append(len(at))
+            rows.append(at.astype(np.int32))
+            values.append(vector.astype(np.float32))
         self.silent_rate = float(np.mean(silent)) if silent else 0.0
         self.labels = np.array(labels, float)
-        self.rows = np.array(terms, np.int32), np.array(values, np.float32)
-        self.ends = np.concatenate([[0], np.cumsum(sizes)]).astype(int).tolist()
+        self.rows = np.concatenate(rows), np.concatenate(values)
+        self.ends = np.cumsum(sizes).tolist()
         self._invert()
         self.votes, self.rates = np.array([0.0, 1.0]), np.array([0.0, 1.0])
-        if self.ids:
-            own = [self._row(i) for i in range(len(self.ids))]
-            found = self._nearest(own, k + 1)
-            self._calibrate(
-                [self._vote(p[p != i][:k], c[p != i][:k])[0] for i, (p, c) in enumerate(found)]
-            )
+
+    def own_votes(self, places: np.ndarray) -> list[float]:
+        """The votes of the examples at ``places``, each without its own."""
+        found = self._nearest([self._row(i) for i in places], self.k + 1)
+        return [self._vote(p[p != i][: self.k], c[p != i][: self.k])[0] for i, (p, c) in zip(places, found)]
 
     def __getstate__(self) -> dict:
         """Only the rows are sent to executors; each inverts them again."""
@@ -87,18 +90,17 @@ class ExampleIndex:
         at = slice(self.ends[example], self.ends[example + 1])
         return self.rows[0][at], self.rows[1][at]
 
-    def vector(self, counts: dict[str, int]) -> dict[str, float]:
-        raw = {t: (1 + log(n)) * self.terms[t][1] for t, n in counts.items()}
-        length = sum(v * v for v in raw.values()) ** 0.5
-        return {t: v / length for t, v in raw.items()}
+    def vector(self, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of a text's known terms and their values, scaled to length 1."""
+        at = np.searchsorted(self.terms, keys)
+        known = at < len(self.terms)
+        known[known] = self.terms[at[known]] == keys[known]
+        values = (1 + np.log(counts[known])) * self.weights[at[known]]
+        return at[known], values / max(np.sqrt(values @ values), 1e-300)
 
-    def nearest(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the ``k`` nearest examples, ties by position."""
-        return next(self._nearest([self._query(counts)], self.k))
-
-    def _query(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-        vector = self.vector(counts)
-        return np.array([self.terms[t][0] for t in vector], np.int64), np.array(list(vector.values()))
+        return next(self._nearest([self.vector(keys, counts)], self.k))
 
     def _nearest(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int):
         """Sums in single precision find the candidates, sums in double precision rank them."""
@@ -128,7 +130,7 @@ class ExampleIndex:
         vote = float(np.average(self.labels[places], weights=cosines))
         return vote, [self.ids[p] for p in places[:3]]
 
-    def _calibrate(self, votes: list[float]) -> None:
+    def calibrate(self, votes: list[float]) -> None:
         """Rates of the label that rise with the vote (pooled adjacent violators)."""
         pools: list[list[float]] = []
         for vote, label in sorted(zip(votes, self.labels)):
@@ -141,41 +143,39 @@ class ExampleIndex:
         self.votes = np.array([p[2] for p in pools])
         self.rates = np.array([(p[0] + 0.5) / (p[1] + 1) for p in pools])
 
-    def scores(self, texts: list[dict[str, int]]) -> list[tuple[float, list[int]]]:
+    def scores(self, texts: list[str]) -> list[tuple[float, list[int]]]:
         """Per text: calibrated probability of the label, and the ids of the nearest examples."""
         found = [(self.silent_rate, [])] * len(texts)
-        spoken = [i for i, counts in enumerate(texts) if counts]
-        for i, near in zip(spoken, self._nearest([self._query(texts[i]) for i in spoken], self.k)):
+        # Terms of no example would only scale all cosines of a text alike.
+        vectors = [self.vector(*_term_counts(text)) for text in texts]
+        spoken = [i for i, (at, _) in enumerate(vectors) if len(at)]
+        for i, near in zip(spoken, self._nearest([vectors[i] for i in spoken], self.k)):
             vote, evidence = self._vote(*near)
             found[i] = float(np.interp(vote, self.votes, self.rates)), evidence
         return found
 
 
-def _terms(text: str) -> list[str]:
-    return TERM.findall(text.lower())
+def _term_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Keys (64-bit hashes) of a text's terms and how often each occurs."""
+    counts = Counter(TERM.findall(text.lower()))
+    keys = [xxhash.xxh64_intdigest(t) for t in counts]
+    return np.array(keys, np.uint64).view(np.int64), np.fromiter(counts.values(), np.int64, len(counts))
 
 
-def _term_counts(docs: DataFrame) -> DataFrame:
+def _counted(docs: DataFrame) -> DataFrame:
     def count(batches):
         for batch in batches:
-            counts = [Counter(_terms(t)) for t in batch["text"]]
-            yield pd.DataFrame(
-                {
-                    "id": batch["id"].array,
-                    "label": batch["label"].array,
-                    "content": batch["content"].array,
-                    "terms": [list(c) for c in counts],
-                    "counts": [list(c.values()) for c in counts],
-                }
-            )
-
-    return docs.mapInPandas(
-        count, "id long, label int, content long, terms array<string>, counts array<int>"
-    )
+            counts = [_term_counts(t) for t in batch["text"]]
+            frame = batch[["id", "label", "content"]].copy()
+            frame["terms"] = [keys for keys, _ in counts]
+            frame["counts"] = [n for _, n in counts]
+            yield frame
 
+    return docs.mapInPandas(count, "id long, label int, content long, terms array<long>, counts array<long>")
 
-def _term_weights(counted: DataFrame) -> dict[str, float]:
-    """Weight of every term: its IDF, times one plus the odds that a text with it has the label.
+
+def _term_weights(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all terms, ascending, and their weights: its IDF, times one plus the odds that a text with it has the label.
 
     The odds are those at the lower end of the rate's confidence interval,
     so they are near 0 for terms of few texts. Copies of a text count once.
@@ -193,7 +193,7 @@ def _term_weights(counted: DataFrame) -> dict[str, float]:
         .orderBy("term")
         .toArrow()
     )
-    return dict(zip(found["term"].to_pylist(), found["weight"].to_pylist()))
+    return found["term"].to_numpy(), found["weight"].to_numpy()
 
 
 def fit_examples(
@@ -215,19 +215,29 @@ def fit_examples(
         F.broadcast(chosen), "doc_id"
     )
     counted = staged(
-        _term_counts(
+        _counted(
             examples.select(F.col("doc_id").alias("id"), "label", F.xxhash64("text").alias("content"), "text")
         ),
         "toxicity-examples",
     )
-    weights = _term_weights(counted)
+    terms, weights = _term_weights(counted)
     rows = counted.orderBy("id", "label", "content").select("id", "label", "terms", "counts").toArrow()
-    spoken = (
-        (r["id"], dict(zip(r["terms"], r["counts"])), r["label"])
-        for batch in rows.to_batches(max_chunksize=100)
-        for r in batch.to_pylist()
+    read = (
+        (batch["id"][i].as_py(), batch["terms"][i].values.to_numpy(), batch["counts"][i].values.to_numpy(),
+         batch["label"][i].as_py())
+        for batch in rows.to_batches()
+        for i in range(batch.num_rows)
     )
-    return ExampleIndex(spoken, weights, k)
+    index = ExampleIndex(read, terms, weights, k)
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+
+    def vote(batches):
+        for batch in batches:
+            yield pd.DataFrame({"id": batch["id"], "vote": shared.value.own_votes(batch["id"].to_numpy())})
+
+    places = docs.sparkSession.range(len(index.ids)).mapInPandas(vote, "id long, vote double")
+    index.calibrate(places.orderBy("id").toArrow()["vote"].to_pylist())
+    return index
 
 
 def _scorer(docs: DataFrame, index: ExampleIndex):
@@ -237,9 +247,7 @@ def _scorer(docs: DataFrame, index: ExampleIndex):
     def score(texts: pd.Series) -> pd.DataFrame:
         examples = shared.value
         different = list(dict.fromkeys(texts))
-        # Terms of no example would only scale all cosines of a text alike.
-        counts = [Counter(t for t in _terms(text) if t in examples.terms) for text in different]
-        known = dict(zip(different, examples.scores(counts)))
+        known = dict(zip(different, examples.scores(different)))
         rows = [known[text] for text in texts]
         return pd.DataFrame(rows, columns=["score", "evidence"])
 

@@ -211,15 +211,28 @@ def test_texts_lose_their_boilerplate_lines(spark):
 
 def test_toxicity_neighbours_are_exact():
     rng = random.Random(3)
-    terms = [f"t{i}" for i in range(12)]
-    draw = lambda: {t: rng.randrange(1, 4) for t in rng.sample(terms, rng.randrange(1, 5))}
-    examples = [(i, draw(), rng.randrange(2)) for i in range(500)]
-    index = toxicity.ExampleIndex(examples, {t: 1 + i / 7 for i, t in enumerate(terms)}, 15)
+    terms = np.arange(12) * 7 - 30
+    weights = 1 + np.arange(12) / 7
+
+    def draw():
+        counts = np.zeros(12, int)
+        for i in rng.sample(range(12), rng.randrange(1, 5)):
+            counts[i] = rng.randrange(1, 4)
+        return counts
+
+    def unit(counts):
+        vector = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * weights
+        return vector / np.linalg.norm(vector)
+
+    examples = [draw() for _ in range(500)]
+    rows = [(i, terms[c > 0], c[c > 0], rng.randrange(2)) for i, c in enumerate(examples)]
+    index = toxicity.ExampleIndex(rows, terms, weights, 15)
     for _ in range(30):
         query = draw()
-        vector = index.vector(query)
-        cosines = [sum(vector.get(t, 0) * w for t, w in index.vector(e[1]).items()) for e in examples]
-        assert index.nearest(query)[1] == pytest.approx(sorted(cosines, reverse=True)[:15])
+        cosines = [unit(query) @ unit(e) for e in examples]
+        # A term that no example has changes nothing.
+        keys, counts = np.append(terms[query > 0], 999), np.append(query[query > 0], 5)
+        assert index.nearest(keys, counts)[1] == pytest.approx(sorted(cosines, reverse=True)[:15])
 
 
 def test_copies_of_a_long_toxic_text_leave_other_terms_known(spark):
