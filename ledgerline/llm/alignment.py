@@ -113,6 +113,9 @@ class Aligner:
             else self.b.id_to_piece(i).replace(SPACE_SYMBOL, " ").encode()
             for i in range(self.b.vocab_size())
         ]
+        # Every id with each mark that may follow it.
+        ids = range(max(len(self.a_bytes), len(self.b_bytes)))
+        self.marked = [f"{i}{mark}" for i in ids for mark in ",|;"]
         self.a_size = np.array(list(map(len, self.a_bytes)))
         self.b_size = np.array(list(map(len, self.b_bytes)))
 
@@ -162,10 +165,10 @@ class Aligner:
         a_group, a_ids, b_group, b_ids = found.tokens
         side = np.concatenate([a_group * 2, b_group * 2 + 1])
         order = np.argsort(side, kind="stable")
-        side, ids = side[order], np.concatenate([a_ids, b_ids])[order].tolist()
+        side, ids = side[order], np.concatenate([a_ids, b_ids])[order]
         ends_list = np.append(side[1:] != side[:-1], True)[: len(side)]
-        marks = np.where(ends_list, np.where(side % 2, 2, 1), 0).tolist()
-        parts = [f"{i}{',|;'[m]}" for i, m in zip(ids, marks)]
+        marks = np.where(ends_list, np.where(side % 2, 2, 1), 0)
+        parts = list(map(self.marked.__getitem__, (3 * ids + marks).tolist()))
         cuts = np.concatenate([[0], np.cumsum(found.sizes[:, 0] + found.sizes[:, 1])]).tolist()
         return ["".join(parts[i:j])[:-1] for i, j in zip(cuts, cuts[1:])]
 

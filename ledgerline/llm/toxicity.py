@@ -54,7 +54,7 @@ class ExampleIndex:
         self.labels = np.array(labels, float)
         self.rows = np.concatenate(rows), np.concatenate(values)
         self.ends = np.cumsum(sizes).tolist()
-        self._invert()
+        self.dense = None
         self.votes, self.rates = np.array([0.0, 1.0]), np.array([0.0, 1.0])
 
     def own_votes(self, places: np.ndarray) -> list[float]:
@@ -64,12 +64,8 @@ class ExampleIndex:
 
     def __getstate__(self) -> dict:
         """Only the rows are sent to executors; each inverts them again."""
-        inverted = {"column", "dense", "places", "values", "starts"}
-        return {name: value for name, value in self.__dict__.items() if name not in inverted}
-
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state)
-        self._invert()
+        inverted = {"column", "places", "values", "starts"}
+        return {name: value for name, value in self.__dict__.items() if name not in inverted} | {"dense": None}
 
     def _invert(self) -> None:
         terms, values = self.rows
@@ -104,6 +100,8 @@ class ExampleIndex:
 
     def _nearest(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int):
         """Sums in single precision find the candidates, sums in double precision rank them."""
+        if self.dense is None:  # on first use, so never on the driver
+            self._invert()
         full = np.zeros(len(self.terms))
         for first in range(0, len(queries), BATCH):
             batch = queries[first : first + BATCH]
@@ -229,6 +227,7 @@ def fit_examples(
         for i in range(batch.num_rows)
     )
     index = ExampleIndex(read, terms, weights, k)
+    del rows, read
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def vote(batches):
@@ -237,6 +236,7 @@ def fit_examples(
 
     places = docs.sparkSession.range(len(index.ids)).mapInPandas(vote, "id long, vote double")
     index.calibrate(places.orderBy("id").toArrow()["vote"].to_pylist())
+    shared.destroy()
     return index
 
 
