@@ -21,7 +21,7 @@ from ledgerline.operators import reconcile
 from ledgerline.operators.columns import col, move_to_front
 from ledgerline.operators.reconcile import add_reconciliation, declared_discrepancies, group_total
 from ledgerline.operators.reshape import long_rows
-from ledgerline.session import reliable_checkpoint, run_folder
+from ledgerline.session import ordered_checkpoint, reliable_checkpoint, run_folder
 from ledgerline.sources.csv_export import export_csv, export_named
 
 LONG_FRONT = ["IM", "amount", "TEC", "total_amt", "TEC_diff"]
@@ -66,7 +66,7 @@ def order_long(df: DataFrame) -> DataFrame:
 
 
 def _export_ordered(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    ordered = order_long(reliable_checkpoint(df))
+    ordered = ordered_checkpoint(order_long(df))
     export_csv(ordered, f"{run_folder(spark, name)}/{name}.csv")
     return ordered
 

@@ -61,6 +61,12 @@ def reliable_checkpoint(df):
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def ordered_checkpoint(df):
+    """Checkpoint a sorted ``df`` in the shared folder, keeping the order of its rows."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def local_session(app_name: str = "ledgerline", cores: str = "*") -> SparkSession:
     """A local session with the settings the library is tested with."""
     return (
