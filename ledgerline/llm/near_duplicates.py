@@ -9,10 +9,12 @@ The union of two sketches estimates their similarity and drops most
 false meetings; the exact similarity of the full shingle sets decides.
 
 Lists are never expanded into all pairs. Texts with equal sets are one
-node. Every node of a list is first compared with the list's least node
-only. After that, just the nodes of a list that are still in different
-components are compared with each other, without those that have too many
-shingles of their own to be similar to any other.
+node. Every node of a list is first compared with one hub only: the node
+whose runs most other nodes share. Edited copies of a text rarely resemble
+each other as much as they resemble the text itself, which is the hub. After
+that, just the nodes of a list that are still in different components are
+compared with each other, without those that have too many shingles of
+their own to be similar to any other.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from ledgerline.llm.staging import staged
 SKETCH = 32
 RUN = 3
 SALTS = 8  # parts into which the larger side of a list is split
+LONG_LIST = 10_000  # nodes from which a list is split when it meets its own summary
 SIGN = np.uint64(1 << 63)
 
 
@@ -70,8 +73,8 @@ def _plausible(threshold: int):
     """Whether sizes and sketches of two nodes allow a similarity of ``threshold`` percent."""
     union = F.slice(F.array_sort(F.array_union("a.sketch", "b.sketch")), 1, SKETCH)
     shared = F.size(F.array_intersect(F.array_intersect("a.sketch", "b.sketch"), union))
-    # Four standard deviations of the estimate below the threshold.
-    slack = 4 * (threshold / 100 * (1 - threshold / 100) / SKETCH) ** 0.5
+    # Six standard deviations of the estimate below the threshold.
+    slack = 6 * (threshold / 100 * (1 - threshold / 100) / SKETCH) ** 0.5
     return (
         (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * threshold)
         & (shared >= F.size(union) * (threshold / 100 - slack))
@@ -135,10 +138,33 @@ def components(edges: DataFrame) -> DataFrame:
         links = after
 
 
+def _with_summary(lists: DataFrame, *summary) -> DataFrame:
+    """Rows of ``lists`` (``run``, ``node``, ``size``) with aggregates of their list; long lists in parts."""
+    long = F.col("size") >= LONG_LIST
+    found = lists.groupBy("run").agg(F.max("size").alias("size"), *summary)
+    last = F.when(long, F.lit(SALTS - 1)).otherwise(F.lit(0))
+    found = found.withColumn("part", F.explode(F.sequence(F.lit(0), last))).drop("size")
+    part = F.when(long, F.pmod(F.xxhash64("node"), F.lit(SALTS)).cast("int")).otherwise(F.lit(0))
+    return lists.withColumn("part", part).join(found, ["run", "part"]).drop("part")
+
+
 def _mixed(lists: DataFrame) -> DataFrame:
     """The rows of those ``lists`` whose nodes have several labels, with the least label as ``first``."""
-    found = lists.groupBy("run").agg(F.min("label").alias("first"), F.max("label").alias("last"))
-    return lists.join(found.filter("first <> last").select("run", "first"), "run")
+    labels = F.min("label").alias("first"), F.max("label").alias("last")
+    return _with_summary(lists, *labels).filter("first <> last").drop("last")
+
+
+def _hub_pairs(lists: DataFrame) -> DataFrame:
+    """Every node with the hub of each of its lists: ``a``, ``b``, the larger id first, each pair once."""
+    weights = lists.groupBy("node").agg(F.sum("size").alias("weight"))
+    hub = F.min(F.struct(-F.col("weight"), F.col("node"))).alias("hub")
+    return (
+        _with_summary(lists.join(weights, "node"), hub)
+        .withColumn("hub", F.col("hub.node"))
+        .filter("node <> hub")
+        .select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b"))
+        .distinct()
+    )
 
 
 def _private_shingles(lists: DataFrame, texts: DataFrame, width: int) -> DataFrame:
@@ -172,9 +198,8 @@ def _open_pairs(lists: DataFrame, private: DataFrame, threshold: int) -> DataFra
     rows = lists.drop("first").join(private, ["node", "n"], "left").withColumn(
         "common", F.col("n") - F.coalesce("private", F.lit(0))
     )
-    least = rows.groupBy("run").agg(F.min("n").alias("low"))
     union = F.greatest(F.col("n"), F.col("n") + F.col("low") - F.col("common"))
-    able = rows.join(least, "run").filter(F.col("common") * 100 >= union * threshold)
+    able = _with_summary(rows, F.min("n").alias("low")).filter(F.col("common") * 100 >= union * threshold)
     able = staged(_mixed(able.drop("low", "private")), "able-nodes")
     # One side leaves out the list's first component, usually by far the largest.
     spread = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
@@ -213,16 +238,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> Dat
         "classes",
     )
     nodes = classes.select("node", "n", "sketch")
-    lists = classes.select("node", F.explode("runs").alias("run"))
-    heads = lists.groupBy("run").agg(F.min("node").alias("b"), F.max("node").alias("most"))
-    hubs = (
-        lists.join(heads.filter("b <> most").select("run", "b"), "run")
-        .select(F.col("node").alias("a"), "b")
-        .filter("a <> b")
-        .distinct()
-    )
+    every = classes.select("node", F.explode("runs").alias("run"))
+    sizes = every.groupBy("run").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    lists = staged(every.join(sizes, "run"), "lists")
     near_hubs = staged(
-        hubs.join(nodes.alias("a"), F.col("a") == F.col("a.node"))
+        _hub_pairs(lists).join(nodes.alias("a"), F.col("a") == F.col("a.node"))
         .join(nodes.alias("b"), F.col("b") == F.col("b.node"))
         .filter(_plausible(threshold))
         .select("a", "b"),
@@ -234,7 +254,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> Dat
 
     # Lists whose nodes are still in several components.
     labelled = lists.join(labels, "node", "left").select(
-        "run", "node", F.coalesce("label", "node").alias("label")
+        "run", "node", "size", F.coalesce("label", "node").alias("label")
     )
     open_lists = staged(
         _mixed(labelled).join(classes.select("node", "n", "sketch", "runs"), "node"), "open-lists"
