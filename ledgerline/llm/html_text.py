@@ -4,7 +4,8 @@ Every paragraph earns points for its length and its commas and passes
 them on to the elements around it, less with each level. An element's
 score is discounted by the share of its text inside links. The best
 element is kept together with those of its siblings that score well or
-are plain paragraphs; everything else on the page is dropped.
+hold headings, paragraphs, lists, quotes or code rather than links; so are
+further articles beside an article. Everything else on the page is dropped.
 
 Forms and elements named like page furniture are left out before scoring,
 unless they wrap the article.
@@ -13,6 +14,7 @@ unless they wrap the article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -44,15 +46,18 @@ ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"
          "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "option": {"option"}}
 LISTS = {"ul", "ol", "dl", "table"}
 WHOLE = {"article", "main"}
+PROSE = set("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure".split())
 LEVELS = 5
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "names", "dropped", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "block", "children", "names", "dropped", "prose", "points", "chars", "linked")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool, names: str = ""):
         self.tag, self.parent, self.dropped, self.names = tag, parent, dropped, names
+        self.block: Element = parent.block if parent is not None and tag in INLINE else self
         self.children: list = []
+        self.prose = tag in PROSE
         self.points, self.chars, self.linked = 0.0, 0, 0
 
 
@@ -62,12 +67,21 @@ class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("body", None, False)
+        self.open = Counter()  # open elements by tag, so that deep pages are not searched in vain
+
+    def _leave(self, node: Element) -> None:
+        """Close ``node`` and all that is open below it."""
+        while self.at is not node.parent:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
 
     def _close(self, tags: set[str], stop: set[str]) -> None:
+        if not any(self.open[t] for t in tags):
+            return
         node = self.at
         while node.parent is not None and node.tag not in stop:
             if node.tag in tags:
-                self.at = node.parent
+                self._leave(node)
                 return
             node = node.parent
 
@@ -79,30 +93,27 @@ class _Tree(HTMLParser):
         if tag in ITEMS:
             self._close(ITEMS[tag], LISTS)
         if self.at.tag == "head" and tag not in VOID | {"title", "style", "script", "noscript", "template"}:
-            self.at = self.at.parent
+            self._leave(self.at)
         values = dict(attrs)
         names = " ".join(values.get(k) or "" for k in ("class", "id", "role"))
-        outside = tag == "header" and not self._inside(WHOLE)
+        outside = tag == "header" and not any(self.open[t] for t in WHOLE)
         hidden = "hidden" in values or values.get("aria-hidden") == "true"
         node = Element(tag, self.at, self.at.dropped or tag in DROPPED or outside or hidden, names)
         self.at.children.append(node)
         if tag not in VOID:
             self.at = node
-
-    def _inside(self, tags: set[str]) -> bool:
-        node = self.at
-        while node is not None and node.tag not in tags:
-            node = node.parent
-        return node is not None
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
+        if not self.open[tag]:
+            return
         node = self.at
         while node.parent is not None:
             if node.tag == tag:
-                self.at = node.parent
+                self._leave(node)
                 return
             if tag in INLINE and node.tag not in INLINE:
                 return
@@ -190,9 +201,7 @@ def _score(root: Element) -> list[Element]:
                 continue
             state.chars += len(text)
             state.linked += len(text) if links else 0
-            block = state
-            while block.tag in INLINE and block.parent is not None:
-                block = block.parent
+            block = state.block
             holder = block.parent if block.tag in ("p", "pre", "blockquote", "li", "td") else block
             points = _text_points(text)
             for level in range(LEVELS):
@@ -210,6 +219,7 @@ def _score(root: Element) -> list[Element]:
         if node.parent is not None:
             node.parent.chars += node.chars
             node.parent.linked += node.linked
+            node.parent.prose |= node.prose and node.chars > 0
     return list(scored.values())
 
 
@@ -217,6 +227,17 @@ def _value(node: Element) -> float:
     return node.points * (1 - node.linked / node.chars) if node.chars else 0.0
 
 
+def _belongs(sibling: Element | str, best: Element) -> bool:
+    """Whether ``sibling`` is part of the text that ``best`` is the best element of."""
+    if sibling is best:
+        return True
+    if isinstance(sibling, str) or sibling.dropped or sibling.linked * 4 > sibling.chars:
+        return False
+    if best.tag in WHOLE:
+        return sibling.tag == "article"
+    return sibling.prose or _value(sibling) >= max(3.0, _value(best) / 5)
+
+
 def main_text(html: str | None) -> str:
     """The article text of one page, its blocks joined by one space; empty if it has none."""
     if not html:
@@ -228,28 +249,13 @@ def main_text(html: str | None) -> str:
     scored = _score(tree.root)
     if not scored:
         return ""
-    best = max(scored, key=_value)
-    node = best
+    best = node = max(scored, key=_value)
     while node is not None:  # an article is kept whole, whichever of its sections scores best
         if node.tag in WHOLE:
             best = node
             break
         node = node.parent
-    if best.parent is None or best.tag in WHOLE:
-        kept = [best]
-    else:
-        least = max(3.0, _value(best) / 5)
-        kept = [
-            s
-            for s in best.parent.children
-            if isinstance(s, Element)
-            and not s.dropped
-            and (
-                s is best
-                or _value(s) >= least
-                or (s.tag in ("p", "h1", "h2", "h3") and s.linked * 4 <= s.chars)
-            )
-        ]
+    kept = [best] if best.parent is None else [s for s in best.parent.children if _belongs(s, best)]
     return " ".join(text for part in kept for text in blocks(part))
 
 

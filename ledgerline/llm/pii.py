@@ -248,8 +248,10 @@ def tagged_spans(tags: np.ndarray, starts: list[int], length: int) -> list[tuple
             else:
                 at += 1
     kept: list[tuple[int, int, int]] = []
+    taken = np.zeros(length, bool)
     for _, start, end, kind in sorted(found):
-        if all(end <= s or start >= e for _, s, e in kept[-64:]):
+        if not taken[start:end].any():
+            taken[start:end] = True
             kept.append((kind, start, end))
     return sorted(kept)
 
@@ -265,18 +267,31 @@ def _plausible(kind: int, found: str) -> bool:
     return least <= digits <= most and found[-1].isdigit() and not re.search(r"[^\W\d_]", found)
 
 
-def fit_tagger(docs: DataFrame, max_texts: int = 2000, **training) -> Tagger:
-    """Train on windows of at most ``max_texts`` texts with rule spans, the first by hash of the text."""
+def _training_windows(starts: list[int], tags: np.ndarray, most: int) -> list[int]:
+    """Up to ``most`` windows from anywhere in a text: three in four with spans, if there are so many."""
+    order = np.random.default_rng(len(tags)).permutation(starts).tolist()
+    marked = [s for s in order if tags[s : s + WINDOW].any()]
+    plain = [s for s in order if not tags[s : s + WINDOW].any()]
+    first = marked[: max(most * 3 // 4, most - len(plain))]
+    return sorted(first + plain[: most - len(first)])
+
+
+def fit_tagger(docs: DataFrame, max_texts: int = 2000, max_windows: int = 8, **training) -> Tagger:
+    """Train on a bounded sample: ``max_windows`` windows of each of ``max_texts`` texts with rule spans.
+
+    The texts are the first by hash, their windows come from anywhere in them.
+    """
 
     @F.pandas_udf("array<array<long>>")
     def labelled(texts: pd.Series) -> pd.Series:
         rows = []
         for text in texts:
-            starts, spans = windows(text)[:8], rule_spans(text)
+            spans = rule_spans(text)
             tags = np.zeros(len(text) + WINDOW, np.int64)
             for kind, a, b in spans:
                 tags[a:b] = 2 * kind + 2
                 tags[a] = 2 * kind + 1
+            starts = _training_windows(windows(text), tags, max_windows)
             rows.append(
                 [np.concatenate([c, tags[s : s + WINDOW]]) for s, c in zip(starts, _window_codes(text, starts))]
                 if spans

@@ -281,3 +281,56 @@ def test_odd_and_empty_tables(spark, odd):
         ]
         assert [r.count() for r in results] == [n] * len(results)
         assert decontamination.contamination_report(docs, items).count() == 0
+
+
+STORY = "This sentence belongs to the story, as its commas show, and is long enough to count. " * 5
+
+
+@pytest.mark.parametrize(
+    ("html", "want"),
+    [
+        # Short parts beside the main section of a page built from plain containers.
+        (f"<div><a href=/>Home</a></div><div><div><p>{STORY}<p>{STORY}</div><ul><li>one<li>two</ul><blockquote>quote"
+         "</blockquote><pre>code</pre><h4>head</h4><div><p>The end.</p></div><ul><li><a href=b>more</a></ul>"
+         "<div>Copyright</div></div>", f"{STORY}{STORY}one two quote code head The end."),
+        (f"<main><article><p>{STORY}</article><article><p>Second.</article></main>", f"{STORY}Second."),
+        ("<p>a &amp;\n b<br>c</p></section></b>", "a & b c"),
+        (None, ""),
+        ("", ""),
+        ("<script>x</script>", ""),
+    ],
+)
+def test_whole_articles_are_kept(html, want):
+    assert html_text.main_text(html) == want
+
+
+def test_deeply_nested_pages_take_linear_time():
+    assert html_text.main_text("<div>" * 200_000 + "<p>a, b</p>" + "</section>" * 200_000) == "a, b"
+
+
+def test_extraction_of_a_table_of_pages(spark):
+    rows = [(1, "u", "<p>x</p>", "t"), (1, "u", "<p>x</p>", "t"), (None, None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    got = [tuple(r) for r in html_text.extract_text(pages).collect()]
+    assert sorted(got, key=str) == sorted([(1, "u", "x", 1), (1, "u", "x", 1), (None, None, "", 0)], key=str)
+    assert html_text.extract_text(pages.limit(0)).collect() == []
+
+
+def test_overlapping_windows_give_each_of_many_spans_once():
+    phone = 1 + 2 * pii.KINDS.index("phone")
+    length = 40 * 300
+    tags = np.zeros(length + pii.WINDOW, np.int64)
+    for start in range(5, length, 40):
+        tags[start : start + 12] = phone + 1
+        tags[start] = phone
+    starts = list(range(0, length, pii.STEP))
+    found = pii.tagged_spans(np.stack([tags[s : s + pii.WINDOW] for s in starts]), starts, length)
+    assert found == [(pii.KINDS.index("phone"), s, s + 12) for s in range(5, length, 40)]
+
+
+def test_training_windows_come_from_the_whole_text():
+    tags = np.zeros(100_000, np.int64)
+    tags[90_000:90_010] = 1
+    chosen = pii._training_windows(list(range(0, 99_000, pii.STEP)), tags, 8)
+    assert len(chosen) == 8 and sum(tags[s : s + pii.WINDOW].any() for s in chosen) == 2
+    assert max(chosen) - min(chosen) > 30_000
