@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from ledgerline.plans import (
-    analytics, boundary_jobs, delivery_jobs, geography, portfolio, profiling, quality, summaries, workbook_jobs,
+    analytics, boundary_jobs, delivery_jobs, geography, place_repair, portfolio, profiling, quality, summaries,
+    workbook_jobs,
 )
 from ledgerline.streaming import jobs as streaming_jobs
 
@@ -52,6 +53,7 @@ JOBS = {
     "province_funding_map": geography.province_funding_map,
     "region_year_funding": geography.region_year_funding,
     "layer_vintage_diff": geography.layer_vintage_diff,
+    "place_repair": place_repair.place_repair,
     # Sheet quality and profiles.
     "dedup_sheet_rows": quality.dedup_sheet_rows,
     "year_columns": quality.year_columns_job,
@@ -72,6 +74,7 @@ JOBS = {
     "start_date_repair": workbook_jobs.start_date_repair,
     "delivery_amount_changes": delivery_jobs.delivery_amount_changes,
     "workbook_header_drift": delivery_jobs.workbook_header_drift,
+    "harmonized_portfolio": delivery_jobs.harmonized_portfolio,
     "ingest_boundaries": boundary_jobs.ingest_boundaries,
     "boundary_set_inventory": boundary_jobs.boundary_set_inventory,
     "boundary_release_impact": boundary_jobs.boundary_release_impact,

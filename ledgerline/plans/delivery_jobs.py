@@ -1,4 +1,4 @@
-"""Jobs that compare successive deliveries of the same workbook, to review them before publishing."""
+"""Jobs over all deliveries of the workbooks: what each changed, and one table of what is current."""
 
 from __future__ import annotations
 
@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from ledgerline import tables
 from ledgerline.functions.values import decimal_sum
 from ledgerline.operators.joins import join_by
+from ledgerline.operators.reconcile import add_reconciliation, group_total
 from ledgerline.operators.reshape import drop_empty_amounts
 from ledgerline.operators.versions import header_changes, total_changes
 from ledgerline.session import reliable_checkpoint, run_folder
-from ledgerline.sources.workbooks import VERSION, decode_workbooks, workbook_inventory
+from ledgerline.sources.csv_export import export_csv
+from ledgerline.sources.workbooks import (
+    ROW_KEY, ROW_SCHEMA, VERSION, current_rows, decode_workbooks, standard_column, workbook_inventory, workbook_rows,
+)
 
 # A fiscal year's header once spaces are taken out: FY and two digits.
 YEAR_HEADER = re.compile(r"fy\d\d", re.IGNORECASE | re.ASCII)
@@ -73,3 +77,20 @@ def workbook_header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     usable = F.col("status") == "ok"
     _write_skipped(inventory, usable, "workbook_header_drift")
     return header_changes(inventory.filter(usable))
+
+
+def harmonized_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All current funding in the standard columns, however its workbooks spell or order them.
+
+    Per workbook the newest version with a mechanism column counts; the others
+    that can't be used are reported. Totals per mechanism span all workbooks.
+    The table is also written as CSV.
+    """
+    decoded = reliable_checkpoint(decode_workbooks(all_deliveries(spark, tables_dir), column_of=standard_column))
+    inventory = reliable_checkpoint(workbook_inventory(decoded))
+    usable = (F.col("status") == "ok") & F.coalesce(F.array_contains("headers", "IM"), F.lit(False))
+    _write_skipped(inventory, usable, "harmonized_portfolio")
+    rows = drop_empty_amounts(current_rows(workbook_rows(decoded), inventory.filter(usable)))
+    rows = add_reconciliation(group_total(rows, salt_by=ROW_KEY))
+    table = reliable_checkpoint(rows.select(*ROW_SCHEMA.names, "total_amt", "TEC_diff"))
+    return export_csv(table, f"{run_folder(spark, 'harmonized_portfolio')}/portfolio.csv")

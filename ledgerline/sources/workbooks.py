@@ -11,6 +11,7 @@ version are decoded alike and removed afterwards by key.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Callable, Sequence
 
@@ -40,6 +41,12 @@ TARGET_SHEET = "Location Coded"
 YEAR_PREFIX = "fy"
 # Sheet headers that differ from the column names they fill.
 HEADER_ALIASES = {"Mechanism Name": "Mechanism_Name", "Activity Description": "Activity_Description"}
+# Other headers seen for the same columns.
+RESPELLED_HEADERS = {
+    "IM Number": "IM", "Name of Mechanism": "Mechanism_Name", "Implementing Partner": "Partner",
+    "Sector Name": "Sector", "Provinsi": "Province", "Kabupaten/Kota": "District", "District Code": "KABKOT_ID",
+    "Level": "Granularity", "Total Estimated Cost": "TEC", "Description of Activity": "Activity_Description",
+}
 ROW_FIELDS = [
     ("IM", StringType()), ("Mechanism_Name", StringType()), ("Partner", StringType()),
     ("Sector", StringType()), ("Province", StringType()), ("District", StringType()),
@@ -68,7 +75,26 @@ def is_year_header(header: str) -> bool:
     return header.lower().startswith(YEAR_PREFIX)
 
 
-def _decode_file(path, mtime, content, sheet_name, fields, is_year):
+def _letters_and_digits(header: str) -> str:
+    return "".join(c for c in header.lower() if c.isalnum())
+
+
+STANDARD_COLUMNS = {_letters_and_digits(n): n for n, _ in ROW_FIELDS} | {
+    _letters_and_digits(h): n for h, n in RESPELLED_HEADERS.items()
+}
+
+
+def standard_column(header: str) -> str | None:
+    """The column that a header means in any known spelling (``fy 16`` is ``FY16``), if any."""
+    name = _letters_and_digits(header)
+    return name.upper() if re.fullmatch(r"fy[0-9][0-9]", name) else STANDARD_COLUMNS.get(name)
+
+
+def _first_value(cells, places, read):
+    return next((v for v in (read(cells.get(i)) for i in places) if v is not None), None)
+
+
+def _decode_file(path, mtime, content, sheet_name, fields, is_year, column_of):
     """Inventory record and long rows of one workbook version, as column lists."""
     cols = {f.name: [] for f in DECODED_SCHEMA.fields}
 
@@ -85,6 +111,8 @@ def _decode_file(path, mtime, content, sheet_name, fields, is_year):
         emit(kind="file", path=path, modificationTime=mtime, status="no_sheet", date1904=date1904)
         return cols
     header = sheet.header()
+    if column_of is not None:
+        header = [(i, column_of(h)) for i, h in header if column_of(h) is not None]
     names = [h for _, h in header]
     fy = [h for h in names if is_year(h)]
     data = sheet.data_rows()
@@ -97,28 +125,36 @@ def _decode_file(path, mtime, content, sheet_name, fields, is_year):
     for idx, h in header:
         target = HEADER_ALIASES.get(h, h)
         if is_year(h):
-            year_at.append((idx, h))
+            same = [places for places, name in year_at if name == h and column_of is not None]
+            if same:
+                same[0].append(idx)
+            else:
+                year_at.append(([idx], h))
         elif target in dict(ROW_FIELDS) and (fields is None or target in fields):
-            field_at[target] = idx
+            field_at[target] = [*(field_at.get(target, []) if column_of is not None else []), idx]
+
+    def as_timestamp(value):
+        return xlsx.as_timestamp(value, sheet.epoch)
+
     for number, cells in data:
         base = {}
         for name, _ in ROW_FIELDS:
-            v = cells.get(field_at[name]) if name in field_at else None
             if name == "KABKOT_ID":
-                base[name] = xlsx.as_int(v)
+                read = xlsx.as_int
             elif name == "TEC":
-                base[name] = xlsx.as_float(v)
+                read = xlsx.as_float
             elif name == "StartDate":
-                base[name] = xlsx.as_timestamp(v, sheet.epoch)
+                read = as_timestamp
             else:
-                base[name] = xlsx.as_text(v)
-        for idx, h in year_at:
+                read = xlsx.as_text
+            base[name] = _first_value(cells, field_at.get(name, []), read)
+        for places, h in year_at:
             emit(kind="row", path=path, modificationTime=mtime, sheet_row=number, Fiscal_year=h,
-                 amount=xlsx.as_float(cells.get(idx)), **base)
+                 amount=_first_value(cells, places, xlsx.as_float), **base)
     return cols
 
 
-def _decoder(sheet_name, fields, is_year):
+def _decoder(sheet_name, fields, is_year, column_of):
     arrow_schema = pa.schema([
         pa.field(f.name, {
             "string": pa.string(), "bigint": pa.int64(), "double": pa.float64(),
@@ -133,7 +169,7 @@ def _decoder(sheet_name, fields, is_year):
             mtimes = batch.column("modificationTime").to_pylist()
             contents = batch.column("content")
             for i in range(batch.num_rows):
-                cols = _decode_file(paths[i], mtimes[i], contents[i].as_py(), sheet_name, fields, is_year)
+                cols = _decode_file(paths[i], mtimes[i], contents[i].as_py(), sheet_name, fields, is_year, column_of)
                 yield pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
 
     return decode
@@ -144,15 +180,18 @@ def decode_workbooks(
     sheet_name: str = TARGET_SHEET,
     fields: Sequence[str] | None = None,
     is_year: Callable[[str], bool] = is_year_header,
+    column_of: Callable[[str], str | None] | None = None,
 ) -> DataFrame:
     """Decode every listed workbook: ``kind='file'`` inventory records and ``kind='row'`` long rows.
 
     ``fields`` limits the row fields that are filled; with an empty list
     only the inventory is read. ``is_year`` tells which headers are amount
-    columns.
+    columns. With ``column_of`` a header stands for the column that this
+    returns, or for none; of several headers for one column, a row takes the
+    leftmost value.
     """
     files = listing.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modificationTime"), "content")
-    return files.mapInArrow(_decoder(sheet_name, fields, is_year), DECODED_SCHEMA)
+    return files.mapInArrow(_decoder(sheet_name, fields, is_year, column_of), DECODED_SCHEMA)
 
 
 def workbook_inventory(decoded: DataFrame) -> DataFrame:

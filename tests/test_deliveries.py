@@ -113,3 +113,32 @@ def test_skipped_versions_are_reported(spark, deliveries, monkeypatch, scratch):
         want = {(*version, reasons[kind]) for version, (kind, _, _) in sheets.items() if kind not in usable}
         assert {tuple(r)[:3] for r in got} == want and len(got) == len(want)
     assert any((r["old_header"], r["new_header"]) == ("IM", "Mechanism") for r in drift)
+
+
+def test_respelled_headers_fill_the_standard_columns(spark, tmp_path, monkeypatch, scratch):
+    monkeypatch.setattr(delivery_jobs, "run_folder", lambda _, job: f"{scratch}/{job}")
+    old = [["IM", "FY16"], ["A", 1000]]
+    moved = [
+        ["fy 16", "im number", "Kabupaten/Kota", "FY17", "Remarks", "FY16", "DISTRICT CODE", "Total estimated cost", "T.E.C."],
+        [None, "A", "X", 0, "n", 5, 1101, None, 12.5],
+        [7, "A", None, None, "n", 6, None, 12.0, 99],
+        [3, None, None, 4, None, None, None, 7, None],
+    ]
+    other = [["TEC", "IM", "FY2016", "FY-18"], [12, "A", 50, 0.5]]
+    keyless = [["Partner", "FY16"], ["P", 5]]
+    first = [listing_row("a", DAY[0], workbook_bytes({SHEET: old})), listing_row("b", DAY[0], workbook_bytes({SHEET: other}))]
+    later = [listing_row("a", DAY[1], workbook_bytes({SHEET: moved})), listing_row("a", DAY[2], b"not a workbook"),
+             listing_row("b", DAY[3], workbook_bytes({SHEET: keyless})), first[1]]
+    for name, part in (("workbook_files", first), ("workbook_revisions", later)):
+        spark.createDataFrame(part, LISTING).write.parquet(f"{tmp_path}/{name}.parquet")
+    table = delivery_jobs.harmonized_portfolio(spark, str(tmp_path))
+    columns = ["path", "sheet_row", "IM", "District", "KABKOT_ID", "TEC", "Fiscal_year", "amount", "total_amt", "TEC_diff"]
+    assert sorted((tuple(r) for r in table.select(*columns).collect()), key=str) == sorted([
+        ("a", 2, "A", "X", 1101, 12.5, "FY16", 5.0, 12.5, 1),
+        ("a", 3, "A", None, None, 12.0, "FY16", 7.0, 12.5, 1),
+        ("a", 4, None, None, None, 7.0, "FY16", 3.0, 7.0, 1),
+        ("a", 4, None, None, None, 7.0, "FY17", 4.0, 7.0, 1),
+        ("b", 2, "A", None, None, 12.0, "FY18", 0.5, 12.5, 1),
+    ], key=str)
+    skipped = spark.read.parquet(f"{scratch}/harmonized_portfolio/skipped_versions.parquet").collect()
+    assert {(r["path"], r["reason"]) for r in skipped} == {("a", "corrupt"), ("b", "no_key_column")}

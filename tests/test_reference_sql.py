@@ -4,13 +4,13 @@ import pytest
 
 from compare import diff_rows, duck
 from ledgerline.plans import (
-    analytics, boundary_jobs, geography, portfolio, profiling, quality, reference_sql, reference_sql_names,
-    summaries, workbook_jobs,
+    analytics, boundary_jobs, geography, place_repair, portfolio, profiling, quality, reference_sql,
+    reference_sql_names, summaries, workbook_jobs,
 )
 from ledgerline.streaming import jobs as streaming_jobs
 from ledgerline.streaming import reference_sql as stream_sql
 
-MODULES = [portfolio, summaries, geography, quality, profiling, analytics, workbook_jobs, boundary_jobs]
+MODULES = [portfolio, summaries, geography, quality, profiling, analytics, workbook_jobs, boundary_jobs, place_repair]
 RENAMED = {"year_columns": quality.year_columns_job, "export_csv": quality.export_sheet_csv}
 STREAMED = ["streaming_long_append", "streaming_mechanism_totals", "load_volume_by_month"]
 
