@@ -12,7 +12,9 @@ Lists are never expanded into all pairs. Texts with equal sets are one
 node. Every node of a list is first compared with the list's least node
 only. After that, just the nodes of a list that are still in different
 components are compared with each other, without those that have too many
-shingles of their own to be similar to any other.
+shingles of their own to be similar to any other. Bitmaps of their shingles
+bound what two nodes can share, so that texts are only read for pairs that
+can be similar.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from ledgerline.llm.staging import staged
 SKETCH = 32
 RUN = 3
 SALTS = 8  # parts into which the larger side of a list is split
+BITS = 2048  # size of a node's bitmap of shingles
 SIGN = np.uint64(1 << 63)
 
 
@@ -162,7 +165,38 @@ def _private_shingles(lists: DataFrame, texts: DataFrame, width: int) -> DataFra
     )
 
 
-def _open_pairs(lists: DataFrame, private: DataFrame, threshold: int) -> DataFrame:
+def _bitmaps(lists: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """For every node of the ``lists`` a bitmap of its shingles: ``node``, ``bits``."""
+
+    @F.pandas_udf("array<long>")
+    def bitmap(found: pd.Series) -> pd.Series:
+        hashes, maps = WordHashes(), []
+        for text in found:
+            marked = np.zeros(BITS, bool)
+            marked[shingle_hashes(words(text), width, hashes) % np.uint64(BITS)] = True
+            maps.append(np.packbits(marked).view(np.int64))
+        return pd.Series(maps)
+
+    nodes = lists.select(F.col("node").alias("doc_id")).distinct()
+    return nodes.join(texts, "doc_id").select(F.col("doc_id").alias("node"), bitmap("text").alias("bits"))
+
+
+def _may_share_enough(threshold: int):
+    """Whether the bitmaps of two nodes allow the similarity. It never rules out a similar pair.
+
+    Each bit that only one node has set stands for at least one shingle that
+    the other lacks.
+    """
+
+    def lacking(own: str, other: str):
+        only = F.zip_with(f"{own}.bits", f"{other}.bits", lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y))))
+        return F.aggregate(only, F.lit(0), lambda total, n: total + n)
+
+    shared = F.least(F.col("a.n") - lacking("a", "b"), F.col("b.n") - lacking("b", "a"))
+    return shared * 100 >= (F.col("a.n") + F.col("b.n") - shared) * threshold
+
+
+def _open_pairs(lists: DataFrame, private: DataFrame, bitmaps: DataFrame, threshold: int) -> DataFrame:
     """Pairs of a list that have different labels and may be similar, each pair once.
 
     A node shares at most its shingles that are not private. Those that
@@ -175,7 +209,7 @@ def _open_pairs(lists: DataFrame, private: DataFrame, threshold: int) -> DataFra
     least = rows.groupBy("run").agg(F.min("n").alias("low"))
     union = F.greatest(F.col("n"), F.col("n") + F.col("low") - F.col("common"))
     able = rows.join(least, "run").filter(F.col("common") * 100 >= union * threshold)
-    able = staged(_mixed(able.drop("low", "private")), "able-nodes")
+    able = staged(_mixed(able.drop("low", "private")).join(bitmaps, "node"), "able-nodes")
     # One side leaves out the list's first component, usually by far the largest.
     spread = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
     a = able.filter("label <> first").withColumn("salt", spread).alias("a")
@@ -190,7 +224,8 @@ def _open_pairs(lists: DataFrame, private: DataFrame, threshold: int) -> DataFra
         & (shared * 100 >= (F.col("a.n") + F.col("b.n") - shared) * threshold)
         # Runs are sorted: of all lists with both nodes, only the first compares them.
         & (F.get(F.array_intersect("a.runs", "b.runs"), F.lit(0)) == F.col("a.run"))
-        & _plausible(threshold),
+        & _plausible(threshold)
+        & _may_share_enough(threshold),
     ).select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b"))
 
 
@@ -239,9 +274,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> Dat
     open_lists = staged(
         _mixed(labelled).join(classes.select("node", "n", "sketch", "runs"), "node"), "open-lists"
     )
-    rest = _open_pairs(open_lists, _private_shingles(open_lists, texts, width), threshold).join(
-        near_hubs, ["a", "b"], "left_anti"
-    )
+    private, bitmaps = (found(open_lists, texts, width) for found in (_private_shingles, _bitmaps))
+    rest = _open_pairs(open_lists, private, bitmaps, threshold).join(near_hubs, ["a", "b"], "left_anti")
     more = staged(_verified(staged(rest, "open-pairs"), texts, width, threshold), "open-links")
 
     # Ids of equal texts join through their class.
