@@ -6,7 +6,8 @@ sketch values meet in an inverted list. A run is far rarer than a single
 value among texts that only share a passage, yet two sets with a
 similarity of 0.8 miss each other with a probability of about 1e-5.
 The union of two sketches estimates their similarity and drops most
-false meetings; the exact similarity of the full shingle sets decides.
+false meetings, and about 1.4e-4 of the pairs at exactly 0.8; the exact
+similarity of the full shingle sets decides.
 
 Lists are never expanded into all pairs. Texts with equal sets are one
 node. Every node of a list is first compared with the list's least node

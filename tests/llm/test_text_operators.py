@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.llm import (
     chat,
@@ -66,6 +67,27 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id: r.n_shingles for r in got} == {i: len(s) for i, s in enumerate(sets)}
 
 
+def test_bitmaps_rule_out_no_similar_pair(spark):
+    base = prose(3, 400)
+    texts = ["one", "one", " ".join(base), " ".join(prose(4, 20_000))]
+    for n in range(1, 40, 2):
+        changed = [f"new{i}" if i % 400 < 10 * n and i % 10 == 0 else w for i, w in enumerate(base)]
+        texts.append(" ".join(changed[: 400 - n]))
+    sets = []
+    for text in texts:
+        w = text.split()
+        sets.append({tuple(w[i : i + 4]) for i in range(max(1, len(w) - 3))})
+    docs = table(spark, texts).select("doc_id", "text").withColumn("text", F.col("text").cast("binary"))
+    bits = near_duplicates._bitmaps(docs.select(F.col("doc_id").alias("node")), docs, 4)
+    sizes = spark.createDataFrame([(i, len(s)) for i, s in enumerate(sets)], "node long, n long")
+    nodes = bits.join(sizes, "node")
+    pairs = nodes.alias("a").join(nodes.alias("b"), near_duplicates._may_share_enough(80))
+    found = {tuple(r) for r in pairs.select("a.node", "b.node").collect()}
+    every = [(i, j) for i in range(len(sets)) for j in range(len(sets))]
+    similar = {(i, j) for i, j in every if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])}
+    assert similar <= found and len(similar) <= len(found) < len(every)
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 41)], "a long, b long")
     labels = {r.node: r.label for r in near_duplicates.components(edges).collect()}
