@@ -15,7 +15,7 @@ from ledgerline.plans.portfolio import long_amounts
 from ledgerline.plans.workbook_jobs import current_portfolio
 from ledgerline.session import reliable_checkpoint, run_folder
 from ledgerline.sources import boundaries
-from ledgerline.sources.csv_export import export_named
+from ledgerline.sources.csv_export import LONG_COMPRESSION, export_named
 
 
 def _decoded(spark: SparkSession, tables_dir: str, listing: str = tables.BOUNDARY_FILES):
@@ -113,5 +113,5 @@ def raw_portfolio_geojoin(spark: SparkSession, tables_dir: str) -> DataFrame:
         "portfolio_geojoin": joined,
         "discrepancy_report": discrepancies(long),
     }
-    export_named(exports, folder)
+    export_named(exports, folder, LONG_COMPRESSION)
     return joined

@@ -14,7 +14,7 @@ from ledgerline.operators.reconcile import add_reconciliation, group_total
 from ledgerline.operators.reshape import drop_empty_amounts
 from ledgerline.operators.versions import header_changes, total_changes
 from ledgerline.session import reliable_checkpoint, run_folder
-from ledgerline.sources.csv_export import export_csv
+from ledgerline.sources.csv_export import LONG_COMPRESSION, export_csv
 from ledgerline.sources.workbooks import (
     ROW_KEY, ROW_SCHEMA, VERSION, current_rows, decode_workbooks, standard_column, workbook_inventory, workbook_rows,
 )
@@ -93,4 +93,4 @@ def harmonized_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = drop_empty_amounts(current_rows(workbook_rows(decoded), inventory.filter(usable)))
     rows = add_reconciliation(group_total(rows, salt_by=ROW_KEY))
     table = reliable_checkpoint(rows.select(*ROW_SCHEMA.names, "total_amt", "TEC_diff"))
-    return export_csv(table, f"{run_folder(spark, 'harmonized_portfolio')}/portfolio.csv")
+    return export_csv(table, f"{run_folder(spark, 'harmonized_portfolio')}/portfolio.csv", LONG_COMPRESSION)

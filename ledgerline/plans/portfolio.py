@@ -22,7 +22,7 @@ from ledgerline.operators.columns import col, move_to_front
 from ledgerline.operators.reconcile import add_reconciliation, declared_discrepancies, group_total
 from ledgerline.operators.reshape import long_rows
 from ledgerline.session import ordered_checkpoint, reliable_checkpoint, run_folder
-from ledgerline.sources.csv_export import export_csv, export_named
+from ledgerline.sources.csv_export import LONG_COMPRESSION, export_csv, export_named
 
 LONG_FRONT = ["IM", "amount", "TEC", "total_amt", "TEC_diff"]
 ROW_ID = ["source_file", "sheet_row", "loaded_at"]
@@ -113,7 +113,7 @@ def geography_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
     long = reliable_checkpoint(build_long_table(sheet))
     cuts = cuts_of(long)
     folder = run_folder(spark, "geography_cuts")
-    export_named({f"investments_{k}": v for k, v in cuts.items()}, folder)
+    export_named({f"investments_{k}": v for k, v in cuts.items()}, folder, LONG_COMPRESSION)
     tagged = [df.select(F.lit(name).alias("cut"), *[col(c) for c in long.columns]) for name, df in cuts.items()]
     out = tagged[0]
     for t in tagged[1:]:

@@ -18,7 +18,7 @@ from ledgerline.operators.columns import col
 from ledgerline.operators.reconcile import add_reconciliation, discrepancies, group_total
 from ledgerline.operators.reshape import drop_empty_amounts
 from ledgerline.session import reliable_checkpoint, run_folder
-from ledgerline.sources.csv_export import export_csv, export_named
+from ledgerline.sources.csv_export import LONG_COMPRESSION, export_csv, export_named
 from ledgerline.sources.workbooks import (
     current_rows,
     decode_workbooks,
@@ -119,7 +119,7 @@ def workbook_portfolio_export(spark: SparkSession, tables_dir: str) -> DataFrame
     long = reliable_checkpoint(rows.select(*EXPORT_COLUMNS))
     cuts = {"dist": long.filter(col("dist") == 1), "prov": long.filter(col("prov") == 1),
             "natl": long.filter(col("national") == 1), "all": long}
-    export_named({f"portfolio_{k}": v for k, v in cuts.items()}, folder)
+    export_named({f"portfolio_{k}": v for k, v in cuts.items()}, folder, LONG_COMPRESSION)
     export_csv(discrepancies(long), f"{folder}/discrepancy_report.csv")
     tagged = [v.select(F.lit(k).alias("cut"), *EXPORT_COLUMNS) for k, v in cuts.items()]
     out = tagged[0]

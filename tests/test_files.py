@@ -1,6 +1,7 @@
 """Round trips through the file formats: workbooks, shapefiles and CSV exports."""
 
 import datetime as dt
+import gzip
 import os
 import struct
 
@@ -217,3 +218,14 @@ def test_empty_cut_still_has_header(spark, scratch):
     files = [f for f in os.listdir(paths["empty"]) if f.endswith(".csv")]
     assert files
     assert open(os.path.join(paths["empty"], files[0])).read().startswith("name,note,amount,loaded,n")
+
+
+def test_compressed_export_has_the_same_text(spark, scratch):
+    df = spark.createDataFrame([("a,b", None, 1.5, None, 1), ("", "NA", None, None, 2)] * 50, CSV_SCHEMA).coalesce(1)
+    texts = []
+    for name, compression, opened in (("plain", None, open), ("small", "gzip", gzip.open)):
+        path = export_named({name: df}, scratch, compression)[name]
+        part = next(f for f in os.listdir(path) if f.startswith("part-"))
+        texts.append(opened(os.path.join(path, part), "rt").read())
+        assert len(read_csv_export(spark, path, df.schema).collect()) == 100
+    assert texts[0] == texts[1]

@@ -1,6 +1,9 @@
 """Physical plans: JVM-only core, pruned and filtered scans, no single-task windows or joins on hot keys."""
 
 import contextlib
+import datetime as dt
+import glob
+import gzip
 import io
 
 import pytest
@@ -71,3 +74,36 @@ def test_totals_reports_scan_the_sheet_once(spark, folder):
         df.collect()
         final = plan_of(df).split("== Initial Plan ==")[0]
         assert "ReusedExchange" in final and "ExistingRDD" not in final
+
+
+def exported_parts(folder):
+    """Sizes of the part files below ``folder``, as written and as text, by dataset."""
+    sizes = {}
+    for path in glob.glob(f"{folder}/*.csv/part-*"):
+        with open(path, "rb") as file:
+            stored = file.read()
+        text = gzip.decompress(stored) if path.endswith(".gz") else stored
+        written, long = sizes.get(path.split("/")[-2], (0, 0))
+        sizes[path.split("/")[-2]] = written + len(stored), long + len(text)
+    return sizes
+
+
+@pytest.mark.parametrize(("job", "datasets"), [
+    ("geography_cuts", {f"investments_{cut}.csv" for cut in ("dist", "prov", "natl", "all")}),
+])
+def test_long_exports_take_a_fraction_of_their_text(spark, scratch, monkeypatch, job, datasets):
+    row = ("M1", "Care " * 30, "Partner", "Health", "ACEH", "PIDIE", 1107, "District", 90.0, None, *[10.0] * 9,
+           "Text " * 40, "a.xlsx")
+    loaded = dt.datetime(2018, 7, 1)
+    schema = ("IM string, Mechanism_Name string, Partner string, Sector string, Province string, District string, "
+              "KABKOT_ID long, Granularity string, TEC double, StartDate timestamp_ntz, "
+              + "".join(f"FY{y} double, " for y in range(13, 21)) + "fy21 double, Activity_Description string, "
+              "source_file string, sheet_row long, loaded_at timestamp_ntz")
+    sheet = spark.createDataFrame([(*row, i, loaded) for i in range(200)], schema)
+    sheet.write.parquet(f"{scratch}/funding_sheet.parquet")
+    monkeypatch.setattr(portfolio, "run_folder", lambda _, purpose: f"{scratch}/out")
+    getattr(portfolio, job)(spark, scratch)
+    sizes = exported_parts(f"{scratch}/out")
+    assert set(sizes) == datasets
+    written, text = map(sum, zip(*sizes.values()))
+    assert text > 1800 * 350 and written < text / 3
