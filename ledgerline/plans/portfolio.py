@@ -67,7 +67,7 @@ def order_long(df: DataFrame) -> DataFrame:
 
 def _export_ordered(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     ordered = ordered_checkpoint(order_long(df))
-    export_csv(ordered, f"{run_folder(spark, name)}/{name}.csv")
+    export_csv(ordered, f"{run_folder(spark, name)}/{name}.csv", LONG_COMPRESSION)
     return ordered
 
 
