@@ -91,6 +91,7 @@ def exported_parts(folder):
 @pytest.mark.parametrize(("job", "datasets"), [
     ("geography_cuts", {f"investments_{cut}.csv" for cut in ("dist", "prov", "natl", "all")}),
     ("funding_long", {"funding_long.csv"}),
+    ("legacy_funding_long", {"legacy_funding_long.csv"}),
 ])
 def test_long_exports_take_a_fraction_of_their_text(spark, scratch, monkeypatch, job, datasets):
     row = ("M1", "Care " * 30, "Partner", "Health", "ACEH", "PIDIE", 1107, "District", 90.0, None, *[10.0] * 9,
