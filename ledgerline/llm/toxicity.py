@@ -16,6 +16,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +24,11 @@ from pyspark.sql import functions as F
 from ledgerline.llm.staging import staged
 
 TERM = re.compile(r"[^\W\d_]+")
+# The same terms in lower-case ASCII text, found several times faster.
+ASCII_TERM = re.compile("[a-z]+")
 # So many of the commonest terms are held as a dense matrix, the others as lists.
 COMMON = 1024
-BATCH = 64
+BATCH = 256
 
 
 class ExampleIndex:
@@ -38,24 +41,24 @@ class ExampleIndex:
     def __init__(self, examples: Iterable[tuple], terms: np.ndarray, weights: np.ndarray, k: int):
         self.k = k
         self.terms, self.weights = terms, weights.astype(np.float32)
-        self.ids, labels, silent = [], [], []
-        sizes, rows, values = [0], [np.empty(0, np.int32)], [np.empty(0, np.float32)]
-        for example, keys, counts, label in examples:
-            if not len(keys):
-                silent.append(label)
-                continue
-            self.ids.append(example)
-            labels.append(label)
-            at, vector = self.vector(keys, counts)
-            sizes.append(len(at))
-            rows.append(at.astype(np.int32))
-            values.append(vector.astype(np.float32))
-        self.silent_rate = float(np.mean(silent)) if silent else 0.0
-        self.labels = np.array(labels, float)
-        self.rows = np.concatenate(rows), np.concatenate(values)
-        self.ends = np.cumsum(sizes).tolist()
-        self.dense = None
         self.votes, self.rates = np.array([0.0, 1.0]), np.array([0.0, 1.0])
+        rows = [(example, label, *self.vector(keys, counts)) for example, keys, counts, label in examples]
+        ids, labels, places, values = zip(*rows) if rows else [()] * 4
+        self.hold(
+            np.array(ids, np.int64), np.array(labels, float), np.array([len(at) for at in places], np.int64),
+            np.concatenate([np.empty(0, np.int32), *places]), np.concatenate([np.empty(0, np.float32), *values]),
+        )
+
+    def hold(
+        self, ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray, places: np.ndarray, values: np.ndarray
+    ) -> None:
+        """Take examples given as vectors of ``sizes`` entries that lie end to end; they replace those held before."""
+        spoken = sizes > 0
+        self.silent_rate = 0.0 if spoken.all() else float(labels[~spoken].mean())
+        self.ids, self.labels = ids[spoken].tolist(), labels[spoken]
+        self.rows = places.astype(np.int32, copy=False), values.astype(np.float32, copy=False)
+        self.ends = np.concatenate([[0], np.cumsum(sizes[spoken])]).tolist()
+        self.dense = None
 
     def own_votes(self, places: np.ndarray) -> list[float]:
         """The votes of the examples at ``places``, each without its own."""
@@ -68,19 +71,27 @@ class ExampleIndex:
         return {name: value for name, value in self.__dict__.items() if name not in inverted} | {"dense": None}
 
     def _invert(self) -> None:
-        terms, values = self.rows
-        places = np.repeat(np.arange(len(self.ids), dtype=np.int32), np.diff(self.ends))
-        found = np.bincount(terms, minlength=len(self.terms))
+        found = np.zeros(len(self.terms), np.int64)
+        for i in range(len(self.ids)):
+            found[self._row(i)[0]] += 1
         common = np.argsort(-found, kind="stable")[:COMMON]
-        self.column = np.full(len(found), -1)
+        self.column = np.full(len(found), -1, np.int32)
         self.column[common] = np.arange(len(common))
-        dense = self.column[terms] >= 0
         self.dense = np.zeros((len(common), len(self.ids)), np.float32)
-        self.dense[self.column[terms[dense]], places[dense]] = values[dense]
-        terms, places, values = terms[~dense], places[~dense], values[~dense]
-        order = np.argsort(terms, kind="stable")
-        self.places, self.values = places[order], values[order]
-        self.starts = np.concatenate([[0], np.cumsum(np.bincount(terms, minlength=len(found)))])
+        found[common] = 0
+        self.starts = np.concatenate([[0], np.cumsum(found)])
+        self.places = np.empty(self.starts[-1], np.min_scalar_type(len(self.ids)))
+        self.values = np.empty(self.starts[-1], np.float32)
+        # Example by example, so that no second copy of all entries is ever held.
+        free = self.starts[:-1].copy()
+        for i in range(len(self.ids)):
+            terms, values = self._row(i)
+            columns = self.column[terms]
+            listed = columns < 0
+            self.dense[columns[~listed], i] = values[~listed]
+            at = free[terms[listed]]
+            self.places[at], self.values[at] = i, values[listed]
+            free[terms[listed]] += 1
 
     def _row(self, example: int) -> tuple[np.ndarray, np.ndarray]:
         at = slice(self.ends[example], self.ends[example + 1])
@@ -144,18 +155,20 @@ class ExampleIndex:
     def scores(self, texts: list[str]) -> list[tuple[float, list[int]]]:
         """Per text: calibrated probability of the label, and the ids of the nearest examples."""
         found = [(self.silent_rate, [])] * len(texts)
-        # Terms of no example would only scale all cosines of a text alike.
-        vectors = [self.vector(*_term_counts(text)) for text in texts]
-        spoken = [i for i, (at, _) in enumerate(vectors) if len(at)]
-        for i, near in zip(spoken, self._nearest([vectors[i] for i in spoken], self.k)):
-            vote, evidence = self._vote(*near)
-            found[i] = float(np.interp(vote, self.votes, self.rates)), evidence
+        for first in range(0, len(texts), BATCH):
+            # Terms of no example would only scale all cosines of a text alike.
+            vectors = [self.vector(*_term_counts(text)) for text in texts[first : first + BATCH]]
+            spoken = [i for i, (at, _) in enumerate(vectors) if len(at)]
+            for i, near in zip(spoken, self._nearest([vectors[i] for i in spoken], self.k)):
+                vote, evidence = self._vote(*near)
+                found[first + i] = float(np.interp(vote, self.votes, self.rates)), evidence
         return found
 
 
 def _term_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Keys (64-bit hashes) of a text's terms and how often each occurs."""
-    counts = Counter(TERM.findall(text.lower()))
+    term = ASCII_TERM if text.isascii() else TERM
+    counts = Counter(term.findall(text.lower()))
     keys = [xxhash.xxh64_intdigest(t) for t in counts]
     return np.array(keys, np.uint64).view(np.int64), np.fromiter(counts.values(), np.int64, len(counts))
 
@@ -219,15 +232,26 @@ def fit_examples(
         "toxicity-examples",
     )
     terms, weights = _term_weights(counted)
-    rows = counted.orderBy("id", "label", "content").select("id", "label", "terms", "counts").toArrow()
-    read = (
-        (batch["id"][i].as_py(), batch["terms"][i].values.to_numpy(), batch["counts"][i].values.to_numpy(),
-         batch["label"][i].as_py())
-        for batch in rows.to_batches()
-        for i in range(batch.num_rows)
+    index = ExampleIndex([], terms, weights, k)
+    known = docs.sparkSession.sparkContext.broadcast(index)
+
+    def weigh(batches):
+        for batch in batches:
+            vectors = [known.value.vector(*row) for row in zip(batch["terms"], batch["counts"])]
+            frame = batch[["id", "label", "content"]].copy()
+            frame["places"] = [at.astype(np.int32) for at, _ in vectors]
+            frame["values"] = [values.astype(np.float32) for _, values in vectors]
+            yield frame
+
+    # Vectors are made in tasks: the driver only lays them end to end, at half the size of keys and counts.
+    vectors = counted.mapInPandas(weigh, "id long, label int, content long, places array<int>, values array<float>")
+    rows = vectors.orderBy("id", "label", "content").drop("content").toArrow()
+    known.destroy()
+    index.hold(
+        rows["id"].to_numpy(), rows["label"].to_numpy().astype(float), pc.list_value_length(rows["places"]).to_numpy(),
+        pc.list_flatten(rows["places"]).to_numpy(), pc.list_flatten(rows["values"]).to_numpy(),
     )
-    index = ExampleIndex(read, terms, weights, k)
-    del rows, read
+    del rows
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def vote(batches):

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -257,6 +258,18 @@ def test_toxicity_neighbours_are_exact():
         assert index.nearest(keys, counts)[1] == pytest.approx(sorted(cosines, reverse=True)[:15])
 
 
+def test_inverting_examples_needs_no_second_copy_of_them():
+    rng = np.random.default_rng(4)
+    terms = np.arange(5000)
+    rows = [(i, np.sort(rng.choice(5000, 200, replace=False)), np.ones(200, int), i % 2) for i in range(2000)]
+    index = toxicity.ExampleIndex(rows, terms, np.ones(5000), 15)
+    tracemalloc.start()
+    index.nearest(*rows[0][1:3])
+    held, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak - held < sum(part.nbytes for part in index.rows) / 2
+
+
 def test_copies_of_a_long_toxic_text_leave_other_terms_known(spark):
     # Made-up texts: an insult marks the toxic ones, apart from one long text with many copies.
     long = " ".join(f"own{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300))
