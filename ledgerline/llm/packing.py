@@ -39,34 +39,38 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 END_ID = 0
 # Control characters that Python takes for white space and tokenizers do not.
 NOT_SPACE = "\x1c\x1d\x1e\x1f"
-# Words whose characters are all visible ASCII or Latin-1 letters: these need no composing.
-PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+# Words whose characters are all visible ASCII or Latin-1 letters, as the letters they begin with and the
+# rest: these need no composing.
+PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-~À-ÖØ-öø-ÿ]*)")
 # How special tokens begin; they must be found before anything is split.
 SPECIAL = "<|"
 RANK_BITS = 44
 
 
 class PartIds(dict):
-    """Token ids of a tokenizer's pre-tokens as little-endian bytes, computed on demand."""
+    """Token ids of a tokenizer's pre-tokens as little-endian bytes, computed on demand; forgotten beyond ``max_parts``."""
 
-    def __init__(self, model):
+    def __init__(self, model, max_parts: int):
         self.model = model
+        self.max_parts = max_parts
         self.chars = {value: char for char, value in byte_level_values().items()}
 
     def __missing__(self, part: str) -> bytes:
+        if len(self) >= self.max_parts:
+            self.clear()
         written = part if part.isascii() else "".join(map(self.chars.__getitem__, part.encode()))
-        ids = self[part] = b"".join(t.id.to_bytes(4, "little") for t in self.model.tokenize(written))
+        ids = self[part] = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(written)])
         return ids
 
 
 class WordIds(dict):
     """Token ids of white-space-free words as little-endian bytes, computed on demand.
 
-    For a byte-level BPE that lower-cases, splits by a pattern and drops
-    white space. Words of plain Latin letters, digits and punctuation are
-    split here, so that their parts are encoded once; the tokenizer takes
-    all others whole. Long words are never kept, and all are forgotten once
-    ``max_words`` are held.
+    For a byte-level BPE that lower-cases, splits by a pattern that keeps
+    runs of letters whole, and drops white space. Words of plain Latin
+    letters, digits and punctuation are split here, so that their parts are
+    encoded once; the tokenizer takes all others whole. Long words are never
+    kept, and all are forgotten once ``max_words`` are held.
     """
 
     def __init__(self, tokenizer: str, max_words: int = 400_000):
@@ -75,7 +79,7 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         steps = json.loads(tokenizer)["pre_tokenizer"]["pretokenizers"]
         self.parts = regex.compile(steps[0]["pattern"]["Regex"])
-        self.part_ids = PartIds(self.tokenizer.model)
+        self.part_ids = PartIds(self.tokenizer.model, max_words)
         self.max_words = max_words
 
     def encode(self, text: str) -> bytes:
@@ -86,11 +90,15 @@ class WordIds(dict):
             return self.encode(word)
         if len(self) >= self.max_words:
             self.clear()
-            self.part_ids.clear()
-        if PLAIN.fullmatch(word) and SPECIAL not in word:
-            ids = b"".join(map(self.part_ids.__getitem__, self.parts.findall(word.lower())))
-        else:
+        plain = PLAIN.fullmatch(word)
+        if not plain or SPECIAL in word:
             ids = self.encode(word)
+        elif plain[1]:
+            ids = self.part_ids[plain[1].lower()]
+            if plain[2]:
+                ids += self[plain[2]]
+        else:
+            ids = b"".join(map(self.part_ids.__getitem__, self.parts.findall(word.lower())))
         self[word] = ids
         return ids
 

@@ -129,3 +129,16 @@ def test_pieces_hold_the_tokenizers_ids(spark):
     for r in packed.collect():
         held = sequences[r["sequence_id"]]
         assert held[r["offset"] : r["offset"] + r["length"]] == r["ids"]
+
+
+def test_parts_stay_known_when_words_are_forgotten():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
+        words = packing.WordIds(file.read(), max_words=4)
+    texts = ["Stem, stem. Don't DON'T's l'été's été!été 'll x'llé", "a1b22 ×÷ <|x STEM<|endoftext|>stem 'S''s, ß.ÿ", "stem? stem;"]
+    for text in texts * 2:
+        assert words.of_text(text) == words.encode(text)
+    words.part_ids.clear()
+    words.of_text("stem")
+    known = words.part_ids["stem"]
+    words.of_text("Stem sTem stEm steM STem stEM")
+    assert len(words) < 7 and words.part_ids["stem"] is known
