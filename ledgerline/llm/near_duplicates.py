@@ -16,6 +16,9 @@ components are compared with each other, without those that have too many
 shingles of their own to be similar to any other. Bitmaps of their shingles
 bound what two nodes can share, so that texts are only read for pairs that
 can be similar.
+
+Most texts meet no other. They are left out as soon as the lists are known,
+so that only the texts of nodes that met another one are shuffled.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.selection import maybe_listed
 from ledgerline.llm.shingles import WordHashes, shingle_hashes, words
 from ledgerline.llm.staging import staged
 
@@ -44,32 +48,36 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
             rows = []
             for text in batch["text"]:
                 found = shingle_hashes(words(text), width, hashes)
-                least = found[:SKETCH]
-                runs = {
-                    hashlib.blake2b(least[i : i + r].tobytes(), digest_size=8).digest()
-                    # Sets of up to five shingles may differ in the middle one.
-                    for r in ((RUN, 2) if len(found) <= 5 else (RUN,))
-                    for i in range(len(least) - r + 1)
-                }
                 rows.append(
                     (
                         hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
                         len(found),
-                        (least ^ SIGN).view(np.int64),
-                        np.sort(np.frombuffer(b"".join(runs), np.int64)),
+                        (found[:SKETCH] ^ SIGN).view(np.int64),
                     )
                 )
-            frame = pd.DataFrame(rows, columns=["content", "n", "sketch", "runs"])
+            frame = pd.DataFrame(rows, columns=["content", "n", "sketch"])
             frame.insert(0, "doc_id", batch["doc_id"].array)
             yield frame
 
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(
         sketch,
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, content binary, n long,"
-        " sketch array<long>, runs array<long>",
+        " sketch array<long>",
     )
 
 
+def _runs():
+    """Sorted hashes of all runs of neighbouring values in ``sketch``."""
+
+    def of(length: int):
+        starts = F.sequence(F.lit(1), F.size("sketch") - (length - 1))
+        hashes = F.transform(starts, lambda i: F.xxhash64(F.slice("sketch", i, length)))
+        return F.when(F.size("sketch") >= length, hashes).otherwise(F.array().cast("array<long>"))
+
+    # Sets of up to five shingles may differ in the middle one.
+    return F.array_sort(F.when(F.col("n") <= 5, F.array_union(of(RUN), of(2))).otherwise(F.array_distinct(of(RUN))))
+
+
 def _plausible(threshold: int):
     """Whether sizes and sketches of two nodes allow a similarity of ``threshold`` percent."""
     union = F.slice(F.array_sort(F.array_union("a.sketch", "b.sketch")), 1, SKETCH)
@@ -94,6 +102,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, threshold: int) ->
             found.append(100 * both >= threshold * (len(x) + len(y) - both) > 0)
         return pd.Series(found, dtype=bool)
 
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    texts = maybe_listed(texts, "doc_id", compared)
     return (
         pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left")), "a")
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right")), "b")
@@ -154,6 +164,7 @@ def _private_shingles(lists: DataFrame, texts: DataFrame, width: int) -> DataFra
         return pd.Series([shingle_hashes(words(t), width, hashes).view(np.int64) for t in found])
 
     nodes = lists.select("node", "n").distinct()
+    texts = maybe_listed(texts, "doc_id", lists.select("node"))
     return (
         nodes.join(texts.withColumnRenamed("doc_id", "node"), "node")
         .select("node", "n", F.explode(shingles("text")).alias("shingle"))
@@ -166,8 +177,8 @@ def _private_shingles(lists: DataFrame, texts: DataFrame, width: int) -> DataFra
     )
 
 
-def _bitmaps(lists: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """For every node of the ``lists`` a bitmap of its shingles: ``node``, ``bits``."""
+def _bitmaps(texts: DataFrame, width: int) -> DataFrame:
+    """For every text a bitmap of its shingles: ``node``, ``bits``."""
 
     @F.pandas_udf("array<long>")
     def bitmap(found: pd.Series) -> pd.Series:
@@ -178,8 +189,7 @@ def _bitmaps(lists: DataFrame, texts: DataFrame, width: int) -> DataFrame:
             maps.append(np.packbits(marked).view(np.int64))
         return pd.Series(maps)
 
-    nodes = lists.select(F.col("node").alias("doc_id")).distinct()
-    return nodes.join(texts, "doc_id").select(F.col("doc_id").alias("node"), bitmap("text").alias("bits"))
+    return texts.select(F.col("doc_id").alias("node"), bitmap("text").alias("bits"))
 
 
 def _may_share_enough(threshold: int):
@@ -197,20 +207,27 @@ def _may_share_enough(threshold: int):
     return shared * 100 >= (F.col("a.n") + F.col("b.n") - shared) * threshold
 
 
-def _open_pairs(lists: DataFrame, private: DataFrame, bitmaps: DataFrame, threshold: int) -> DataFrame:
+def _open_pairs(
+    lists: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, threshold: int
+) -> DataFrame:
     """Pairs of a list that have different labels and may be similar, each pair once.
 
     A node shares at most its shingles that are not private. Those that
     cannot reach the threshold with any size in their list leave it first,
     such as the copies that were edited most.
     """
+    private = _private_shingles(lists, texts, width)
     rows = lists.drop("first").join(private, ["node", "n"], "left").withColumn(
         "common", F.col("n") - F.coalesce("private", F.lit(0))
     )
     least = rows.groupBy("run").agg(F.min("n").alias("low"))
     union = F.greatest(F.col("n"), F.col("n") + F.col("low") - F.col("common"))
     able = rows.join(least, "run").filter(F.col("common") * 100 >= union * threshold)
-    able = staged(_mixed(able.drop("low", "private")).join(bitmaps, "node"), "able-nodes")
+    able = staged(_mixed(able.drop("low", "private")), "able-nodes")
+    # Sketches and bitmaps are large, so only the nodes that are left get theirs.
+    sketches = maybe_listed(nodes, "node", able.select("node")).withColumn("runs", _runs())
+    bitmaps = _bitmaps(maybe_listed(texts, "doc_id", able.select("node")), width)
+    able = staged(able.join(sketches, ["node", "n"]).join(bitmaps, "node"), "able-sketches")
     # One side leaves out the list's first component, usually by far the largest.
     spread = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
     a = able.filter("label <> first").withColumn("salt", spread).alias("a")
@@ -244,19 +261,29 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> Dat
     classes = staged(
         compared.groupBy("content").agg(
             F.min("doc_id").alias("node"),
-            *(F.first(c).alias(c) for c in ("n", "sketch", "runs")),
+            *(F.first(c).alias(c) for c in ("n", "sketch")),
         ),
         "classes",
     )
-    nodes = classes.select("node", "n", "sketch")
-    lists = classes.select("node", F.explode("runs").alias("run"))
-    heads = lists.groupBy("run").agg(F.min("node").alias("b"), F.max("node").alias("most"))
-    hubs = (
-        lists.join(heads.filter("b <> most").select("run", "b"), "run")
-        .select(F.col("node").alias("a"), "b")
-        .filter("a <> b")
-        .distinct()
+    every_list = classes.select("node", F.explode(_runs()).alias("run"))
+    heads = staged(
+        every_list.groupBy("run")
+        .agg(F.min("node").alias("head"), F.max("node").alias("last"))
+        .filter("head <> last")
+        .select("run", "head"),
+        "list-heads",
     )
+    # Only lists with several nodes, and only those nodes and their texts, matter from here on.
+    lists = staged(maybe_listed(every_list, "run", heads.select("run")).join(heads, "run"), "lists")
+    met = staged(lists.select("node").distinct(), "met-nodes")
+    nodes = staged(maybe_listed(classes.select("node", "n", "sketch"), "node", met).join(met, "node"), "nodes")
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    texts = staged(
+        maybe_listed(texts, "doc_id", met).join(met.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi"),
+        "met-texts",
+    )
+
+    hubs = lists.select(F.col("node").alias("a"), F.col("head").alias("b")).filter("a <> b").distinct()
     near_hubs = staged(
         hubs.join(nodes.alias("a"), F.col("a") == F.col("a.node"))
         .join(nodes.alias("b"), F.col("b") == F.col("b.node"))
@@ -264,7 +291,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> Dat
         .select("a", "b"),
         "hub-pairs",
     )
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     linked = staged(_verified(near_hubs, texts, width, threshold), "hub-links")
     labels = components(linked)
 
@@ -272,11 +298,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> Dat
     labelled = lists.join(labels, "node", "left").select(
         "run", "node", F.coalesce("label", "node").alias("label")
     )
-    open_lists = staged(
-        _mixed(labelled).join(classes.select("node", "n", "sketch", "runs"), "node"), "open-lists"
-    )
-    private, bitmaps = (found(open_lists, texts, width) for found in (_private_shingles, _bitmaps))
-    rest = _open_pairs(open_lists, private, bitmaps, threshold).join(near_hubs, ["a", "b"], "left_anti")
+    open_lists = staged(_mixed(labelled).join(nodes.select("node", "n"), "node"), "open-lists")
+    rest = _open_pairs(open_lists, nodes, texts, width, threshold).join(near_hubs, ["a", "b"], "left_anti")
     more = staged(_verified(staged(rest, "open-pairs"), texts, width, threshold), "open-links")
 
     # Ids of equal texts join through their class.
