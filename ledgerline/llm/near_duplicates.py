@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.selection import maybe_listed
+from ledgerline.llm.selection import maybe_listed, surely_unlisted
 from ledgerline.llm.shingles import WordHashes, shingle_hashes, words
 from ledgerline.llm.staging import staged
 
@@ -322,11 +322,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> Dat
 def one_per_group(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates and of each repeated id."""
     dropped = staged(near_duplicates(docs, **options).filter("NOT kept").select("doc_id"), "dropped")
-    rest = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
     repeated = staged(
         docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id"),
         "repeated-ids",
     )
+    # Most documents are neither dropped nor repeated and need no shuffle.
+    special = dropped.unionByName(repeated)
+    rest = maybe_listed(docs, "doc_id", special).join(dropped, "doc_id", "left_anti").select(*docs.columns)
     single = rest.join(repeated, "doc_id", "left_anti").select(*docs.columns)
     several = rest.join(repeated, "doc_id", "left_semi").select(*docs.columns)
-    return single.unionByName(several.dropDuplicates(["doc_id"]))
+    return (
+        surely_unlisted(docs, "doc_id", special)
+        .unionByName(single)
+        .unionByName(several.dropDuplicates(["doc_id"]))
+    )

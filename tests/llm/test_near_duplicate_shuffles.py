@@ -37,7 +37,7 @@ spark.stop()
 """
 
 
-@pytest.mark.parametrize("job, rows", [("near_duplicates", 301)])
+@pytest.mark.parametrize("job, rows", [("near_duplicates", 301), ("one_per_group", 300)])
 def test_texts_that_meet_no_other_are_not_shuffled(spark, scratch, job, rows):
     # Made-up texts of random words; only the last one is a near copy.
     rng = random.Random(5)
@@ -52,7 +52,10 @@ def test_texts_that_meet_no_other_are_not_shuffled(spark, scratch, job, rows):
 
     out = spark.read.parquet(f"{scratch}/out")
     assert out.count() == rows
-    assert [tuple(r) for r in out.filter("NOT kept").select("doc_id", "component_id").collect()] == [(300, 7)]
+    if job == "near_duplicates":
+        assert [tuple(r) for r in out.filter("NOT kept").select("doc_id", "component_id").collect()] == [(300, 7)]
+    else:
+        assert out.filter("doc_id = 300").isEmpty()
     shuffled = 0
     for path in Path(scratch, "events").iterdir():
         for event in map(json.loads, path.read_text().splitlines()):
