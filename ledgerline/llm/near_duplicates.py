@@ -177,8 +177,8 @@ def _private_shingles(lists: DataFrame, texts: DataFrame, width: int) -> DataFra
     )
 
 
-def _bitmaps(texts: DataFrame, width: int) -> DataFrame:
-    """For every text a bitmap of its shingles: ``node``, ``bits``."""
+def _bitmaps(lists: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """For every node of the ``lists`` a bitmap of its shingles: ``node``, ``bits``."""
 
     @F.pandas_udf("array<long>")
     def bitmap(found: pd.Series) -> pd.Series:
@@ -189,6 +189,8 @@ def _bitmaps(texts: DataFrame, width: int) -> DataFrame:
             maps.append(np.packbits(marked).view(np.int64))
         return pd.Series(maps)
 
+    nodes = lists.select(F.col("node").alias("doc_id")).distinct()
+    texts = maybe_listed(texts, "doc_id", nodes).join(nodes, "doc_id")
     return texts.select(F.col("doc_id").alias("node"), bitmap("text").alias("bits"))
 
 
@@ -226,7 +228,7 @@ def _open_pairs(
     able = staged(_mixed(able.drop("low", "private")), "able-nodes")
     # Sketches and bitmaps are large, so only the nodes that are left get theirs.
     sketches = maybe_listed(nodes, "node", able.select("node")).withColumn("runs", _runs())
-    bitmaps = _bitmaps(maybe_listed(texts, "doc_id", able.select("node")), width)
+    bitmaps = _bitmaps(able, texts, width)
     able = staged(able.join(sketches, ["node", "n"]).join(bitmaps, "node"), "able-sketches")
     # One side leaves out the list's first component, usually by far the largest.
     spread = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
